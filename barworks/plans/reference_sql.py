@@ -1,0 +1,8 @@
+"""DuckDB SQL stating what some reports return, over the landed tables.
+
+Each constant is a complete query over views named after the tables
+(``price_lines``, ``price_files``, ``symbol_profiles``, ``profile_updates``).
+The tests run it in DuckDB and compare with the Spark report.
+"""
+
+BY_QUERY: dict[str, str] = {}
