@@ -1,8 +1,354 @@
-"""DuckDB SQL stating what some reports return, over the landed tables.
+"""DuckDB SQL stating what the price and profile reports return.
 
-Each constant is a complete query over views named after the tables
+Each constant is a complete query over views named after the landed tables
 (``price_lines``, ``price_files``, ``symbol_profiles``, ``profile_updates``).
-The tests run it in DuckDB and compare with the Spark report.
+The tests run it in DuckDB and compare its rows with the Spark report.  The
+SQL states each rule directly and independently of the Spark code: windows
+where the reports aggregate, explicit position arithmetic where they look
+names up.
 """
 
-BY_QUERY: dict[str, str] = {}
+# -- shared steps -----------------------------------------------------------------
+
+# Lines split into fields: a field in double quotes may hold commas and
+# doubled quotes; an odd number of quotes makes the fields null.
+_SPLIT = r"""
+lines AS (
+  SELECT line_id, file_id, symbol, line_no, line_text,
+         (length(line_text) - length(replace(line_text, '"', ''))) % 2 = 1 AS odd_quotes
+  FROM price_lines
+),
+split AS (
+  SELECT *,
+    CASE WHEN odd_quotes THEN NULL
+         WHEN strpos(line_text, '"') = 0 THEN string_split(line_text, ',')
+         ELSE list_transform(
+                regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END)
+    END AS fields
+  FROM lines
+)"""
+
+# Lenient Y-M-D date of a text: 1 January of Y plus M-1 months plus D-1 days.
+def _lenient(text: str) -> str:
+    return rf"""CASE WHEN regexp_matches({text}, '^\d{{1,4}}-\d{{1,2}}-\d{{1,2}}(\D|$)') THEN
+      CAST(make_date(CAST(regexp_extract({text}, '^(\d+)-(\d+)-(\d+)', 1) AS INTEGER), 1, 1)
+           + to_months(CAST(regexp_extract({text}, '^(\d+)-(\d+)-(\d+)', 2) AS INTEGER) - 1)
+           + to_days(CAST(regexp_extract({text}, '^(\d+)-(\d+)-(\d+)', 3) AS INTEGER) - 1) AS DATE)
+    END"""
+
+
+# Price text read as a double: trimmed, a strict decimal, NaN or Infinity.
+def _number(text: str) -> str:
+    return rf"""CASE WHEN regexp_full_match(trim({text}), '[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)')
+      THEN TRY_CAST(trim({text}) AS DOUBLE) END"""
+
+
+def _name_pos(name: str) -> str:
+    """1-based position of the last header element equal to ``name``."""
+    return (f"CASE WHEN list_contains(header, '{name}') "
+            f"THEN len(header) + 1 - list_position(list_reverse(header), '{name}') END")
+
+
+_DATED = _SPLIT + f""",
+dated AS (
+  SELECT *, fields[1] AS first_field, {_lenient('fields[1]')} AS trade_date FROM split
+)"""
+
+_CHECKED = _DATED + f""",
+headers AS (
+  SELECT file_id, fields AS header FROM split WHERE line_no = 0
+),
+positioned AS (
+  SELECT file_id, header, len(header) AS n_columns,
+         {_name_pos('Date')} AS p_date, {_name_pos('High')} AS p_high, {_name_pos('Low')} AS p_low,
+         {_name_pos('Close')} AS p_close
+  FROM headers
+),
+checked AS (
+  SELECT d.*, p.header, p.n_columns, p.p_date, p.p_high, p.p_low, p.p_close,
+         coalesce(p.header IS NOT NULL AND d.fields IS NOT NULL AND d.fields = p.header, false) AS is_header,
+         coalesce(d.line_text <> '' AND d.fields IS NOT NULL AND len(d.fields) = p.n_columns, false) AS arity_ok
+  FROM dated d LEFT JOIN positioned p USING (file_id)
+),
+judged AS (
+  SELECT *,
+    CASE WHEN odd_quotes THEN 'quote'
+         WHEN is_header THEN 'header'
+         WHEN NOT arity_ok THEN 'arity'
+         WHEN trade_date IS NULL THEN 'date' END AS reason
+  FROM checked
+)"""
+
+_CLOSES = _CHECKED + f""",
+closes AS (
+  SELECT line_id, file_id, symbol, first_field, trade_date,
+         CAST(year(trade_date) AS VARCHAR) AS year,
+         fields[p_close] AS close_text, {_number('fields[p_close]')} AS close
+  FROM judged WHERE reason IS NULL
+)"""
+
+_PARSED = _CHECKED + f""",
+parsed AS (
+  SELECT line_id, file_id, symbol, fields[p_date] AS date_text,
+         {_lenient('fields[p_date]')} AS trade_date,
+         substring(fields[p_date], 1, 4) AS year_key,
+         {_number('fields[p_high]')} AS high, {_number('fields[p_low]')} AS low,
+         {_number('fields[p_close]')} AS close
+  FROM checked WHERE NOT is_header AND arity_ok
+),
+bars AS (
+  SELECT *, high - low AS swing,
+         (high - low) IS NOT NULL AND NOT isnan(high - low) AS valid
+  FROM parsed WHERE trade_date IS NOT NULL
+)"""
+
+# -- line checks -------------------------------------------------------------------------
+
+SPLIT_CSV_LINES = f"WITH {_SPLIT} SELECT line_id, fields FROM split"
+
+SCAN_CSV_WITH_HEADER = f"""WITH {_SPLIT},
+files AS (SELECT DISTINCT file_id FROM price_lines),
+headers AS (SELECT file_id, fields AS header FROM split WHERE line_no = 0)
+SELECT f.file_id, h.header, CAST(len(h.header) AS INTEGER) AS n_columns,
+       CAST(CASE WHEN list_contains(h.header, 'Date')
+            THEN len(h.header) - list_position(list_reverse(h.header), 'Date') END AS INTEGER) AS date_pos,
+       CAST(CASE WHEN list_contains(h.header, 'Close')
+            THEN len(h.header) - list_position(list_reverse(h.header), 'Close') END AS INTEGER) AS close_pos
+FROM files f LEFT JOIN headers h USING (file_id)"""
+
+DROP_UNPARSEABLE_LINES = f"""WITH {_SPLIT}
+SELECT line_id, file_id, line_no, line_text FROM lines WHERE NOT odd_quotes"""
+
+DROP_HEADER_ROWS = f"""WITH {_CHECKED}
+SELECT line_id, file_id, line_no, line_text FROM checked WHERE NOT is_header"""
+
+DROP_WRONG_ARITY = f"""WITH {_CHECKED}
+SELECT line_id, file_id, line_no, line_text FROM checked WHERE arity_ok"""
+
+PARSE_DATE_LENIENT = f"WITH {_DATED} SELECT line_id, first_field, trade_date FROM dated"
+
+DROP_BAD_DATES = f"""WITH {_DATED}
+SELECT line_id, file_id, line_no, line_text FROM dated WHERE trade_date IS NOT NULL"""
+
+FILTER_BAD_RECORDS = f"""WITH {_CHECKED}
+SELECT line_id, file_id, line_no, line_text FROM judged WHERE reason IS NULL"""
+
+REJECTED_RECORDS = f"""WITH {_CHECKED}
+SELECT line_id, file_id, line_no, line_text, reason FROM judged WHERE reason IS NOT NULL"""
+
+CALENDAR_YEAR = f"""WITH {_DATED}
+SELECT line_id, trade_date, CAST(year(trade_date) AS VARCHAR) AS year FROM dated WHERE trade_date IS NOT NULL"""
+
+YEAR_PREFIX = f"""WITH {_DATED}
+SELECT line_id, first_field, substring(first_field, 1, 4) AS prefix FROM dated WHERE fields IS NOT NULL"""
+
+TO_DOUBLE = f"WITH {_CLOSES} SELECT line_id, close_text, close FROM closes"
+
+# -- typed rows ------------------------------------------------------------------------------
+
+PARSE_KEYED_BY_YEAR_PREFIX = f"""WITH {_PARSED}
+SELECT line_id, symbol, year_key, date_text, high, low, close FROM parsed"""
+
+DAILY_SWING = f"WITH {_PARSED} SELECT line_id, high - low AS swing FROM parsed"
+
+PRICE_MIDPOINT = f"WITH {_PARSED} SELECT line_id, (high + low) / 2 AS mid FROM parsed"
+
+# -- yearly figures ----------------------------------------------------------------------------
+
+YEARLY_AVG_CLOSE = f"""WITH {_CLOSES}
+SELECT symbol, year, count(*) AS n, count(close) AS n_close, avg(close) AS avg_close
+FROM closes GROUP BY symbol, year"""
+
+YEARLY_ENDPOINT_CLOSE = f"""WITH {_CLOSES},
+ordered AS (
+  SELECT symbol, year, line_id, close,
+         row_number() OVER (PARTITION BY symbol, year ORDER BY line_id) AS up,
+         row_number() OVER (PARTITION BY symbol, year ORDER BY line_id DESC) AS down,
+         count(*) OVER (PARTITION BY symbol, year) AS n
+  FROM closes
+)
+SELECT f.symbol, f.year, f.n, f.line_id AS first_line_id, f.close AS first_close,
+       CASE WHEN f.n >= 2 THEN (f.close + l.close) / 2 END AS endpoint_close
+FROM ordered f JOIN ordered l ON f.symbol = l.symbol AND f.year = l.year AND l.down = 1
+WHERE f.up = 1"""
+
+_PREFIX_ORDERED = _PARSED + """,
+ordered AS (
+  SELECT symbol, year_key AS year, line_id, close,
+         row_number() OVER (PARTITION BY symbol, year_key ORDER BY line_id) AS up,
+         row_number() OVER (PARTITION BY symbol, year_key ORDER BY line_id DESC) AS down,
+         count(*) OVER (PARTITION BY symbol, year_key) AS n
+  FROM parsed WHERE year_key IS NOT NULL
+)"""
+
+YEARLY_ENDPOINT_CLOSE_BY_PREFIX = f"""WITH {_PREFIX_ORDERED}
+SELECT f.symbol, f.year, f.n, f.line_id AS first_line_id, f.close AS first_close,
+       CASE WHEN f.n >= 2 THEN (f.close + l.close) / 2 END AS endpoint_close
+FROM ordered f JOIN ordered l ON f.symbol = l.symbol AND f.year = l.year AND l.down = 1
+WHERE f.up = 1"""
+
+# -- swings ----------------------------------------------------------------------------------------
+
+_PER_DATE = _PARSED + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_date
+                               ORDER BY valid DESC, CASE WHEN valid THEN swing END DESC, line_id) AS r,
+            count(*) OVER (PARTITION BY symbol, trade_date) AS n_bars
+  FROM bars
+)"""
+
+MAX_SWING_PER_DATE = f"""WITH {_PER_DATE}
+SELECT symbol, trade_date, line_id, high, low, close, swing, n_bars FROM ranked WHERE r = 1"""
+
+MAX_SWING_PER_YEAR = f"""WITH {_PARSED},
+keyed AS (
+  SELECT *, high - low AS swing, (high - low) IS NOT NULL AND NOT isnan(high - low) AS valid
+  FROM parsed WHERE year_key IS NOT NULL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, year_key
+                               ORDER BY valid DESC, CASE WHEN valid THEN swing END DESC, line_id) AS r
+  FROM keyed
+)
+SELECT symbol, year_key AS year, line_id, date_text, high, low, close, swing FROM ranked WHERE r = 1"""
+
+MAX_SWING_OVERALL = f"""WITH {_PARSED},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol
+                               ORDER BY valid DESC, CASE WHEN valid THEN swing END DESC, trade_date, line_id) AS r
+  FROM bars
+)
+SELECT symbol, trade_date, line_id, high, low, close, swing FROM ranked WHERE r = 1"""
+
+RECORD_COUNTS = f"""WITH {_PARSED}
+SELECT p.symbol, count(*) AS n_parsed, count(p.trade_date) AS n_kept,
+       count(DISTINCT p.trade_date) AS n_dates
+FROM parsed p GROUP BY p.symbol"""
+
+SWING_AT_LEAST = f"""WITH {_PARSED}
+SELECT line_id, symbol, trade_date, high, low, swing FROM bars"""
+
+SWING_SPIKE_DAYS_5 = f"""WITH {_PER_DATE}
+SELECT symbol, CAST(year(trade_date) AS VARCHAR) AS year, count(*) AS n_days, max(swing) AS max_swing,
+       min(trade_date) AS first_day
+FROM ranked WHERE r = 1 AND valid AND swing >= 5.0
+GROUP BY symbol, year(trade_date)"""
+
+REVISED_BARS = f"""WITH {_PARSED}
+SELECT symbol, trade_date, count(*) AS n_bars,
+       count(DISTINCT CASE WHEN close IS NOT NULL AND NOT isnan(close) THEN close END) AS n_closes,
+       min(CASE WHEN NOT isnan(close) THEN close END) AS min_close,
+       max(CASE WHEN NOT isnan(close) THEN close END) AS max_close,
+       max(CASE WHEN close IS NOT NULL AND NOT isnan(close) THEN line_id END) AS latest_line_id
+FROM bars GROUP BY symbol, trade_date
+HAVING count(DISTINCT CASE WHEN close IS NOT NULL AND NOT isnan(close) THEN close END) >= 2"""
+
+ROLLED_OVER_DATES = f"""WITH {_CHECKED}
+SELECT line_id, symbol, first_field, trade_date, CAST(year(trade_date) AS VARCHAR) AS year,
+       substring(first_field, 1, 4) AS prefix,
+       CAST(year(trade_date) AS VARCHAR) <> substring(first_field, 1, 4) AS year_differs
+FROM judged WHERE reason IS NULL AND first_field <> strftime(trade_date, '%Y-%m-%d')"""
+
+SORT_BY_DATE = f"""WITH {_PARSED}
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY trade_date, line_id) AS pos, line_id, trade_date
+FROM bars"""
+
+SORT_BY_YEAR = f"""WITH {_PREFIX_ORDERED},
+yearly AS (
+  SELECT f.symbol, f.year, CASE WHEN f.n >= 2 THEN (f.close + l.close) / 2 END AS endpoint_close
+  FROM ordered f JOIN ordered l ON f.symbol = l.symbol AND f.year = l.year AND l.down = 1
+  WHERE f.up = 1
+)
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY year COLLATE "C") AS pos, year, endpoint_close
+FROM yearly"""
+
+# -- data quality ------------------------------------------------------------------------------------
+
+FILE_COMPLETENESS_CHECK = """
+SELECT f.file_id, f.symbol, f.declared_lines, coalesce(l.n, 0) AS received_lines,
+       CASE WHEN f.declared_lines IS NULL THEN 'unknown'
+            WHEN coalesce(l.n, 0) = f.declared_lines THEN 'complete'
+            WHEN coalesce(l.n, 0) < f.declared_lines THEN 'short'
+            ELSE 'long' END AS status
+FROM price_files f LEFT JOIN (SELECT file_id, count(*) AS n FROM price_lines GROUP BY file_id) l USING (file_id)"""
+
+REJECT_SUMMARY_BY_FILE = f"""WITH {_CHECKED},
+sizes AS (SELECT file_id, count(*) AS total FROM price_lines GROUP BY file_id)
+SELECT j.file_id, j.reason, f.symbol, f.feed, count(*) AS n_lines, min(j.line_no) AS first_line_no,
+       count(*) / max(s.total) AS share
+FROM judged j JOIN sizes s USING (file_id) LEFT JOIN price_files f USING (file_id)
+WHERE j.reason IS NOT NULL
+GROUP BY j.file_id, j.reason, f.symbol, f.feed"""
+
+HEADER_LAYOUTS = f"""WITH {_SPLIT},
+per_file AS (
+  SELECT file_id, any_value(symbol) AS symbol, count(*) AS n,
+         max(CASE WHEN line_no = 0 THEN line_text END) AS layout,
+         max(CASE WHEN line_no = 0 THEN list_contains(fields, 'Date') END) AS has_date,
+         max(CASE WHEN line_no = 0 THEN list_contains(fields, 'Close') END) AS has_close
+  FROM split GROUP BY file_id
+)
+SELECT layout, count(*) AS n_files, count(DISTINCT symbol) AS n_symbols, sum(n) AS n_lines,
+       min(file_id) AS first_file_id, coalesce(bool_or(has_date), false) AS has_date,
+       coalesce(bool_or(has_close), false) AS has_close
+FROM per_file WHERE layout IS NOT NULL GROUP BY layout"""
+
+# -- keyed records -------------------------------------------------------------------------------------
+
+JOIN_INNER = """
+SELECT l.symbol, l.rec_id, r.upd_id, l.attrs AS left_attrs, r.attrs AS right_attrs
+FROM symbol_profiles l JOIN profile_updates r ON l.symbol = r.symbol"""
+
+JOIN_LEFT_OUTER = """
+SELECT l.symbol, l.rec_id, r.upd_id, l.attrs AS left_attrs, r.attrs AS right_attrs
+FROM symbol_profiles l LEFT JOIN profile_updates r ON l.symbol = r.symbol"""
+
+CONCAT_LABELS = """
+SELECT rec_id, symbol || ':' || CAST(rec_id AS VARCHAR) AS label, symbol || CAST(rec_id AS VARCHAR) AS tag,
+       'tupe-' || CAST(rec_id AS VARCHAR) AS pair_key
+FROM symbol_profiles"""
+
+MAP_GET_PUT = """
+SELECT rec_id, attrs['sector'] AS sector, cardinality(attrs) = 0 AS is_empty,
+       map_concat(map_from_entries(list_filter(map_entries(attrs), lambda e: e.key <> 'checked')),
+                  MAP {'checked': 'yes'}) AS stamped
+FROM symbol_profiles"""
+
+BY_QUERY: dict[str, str] = {
+    "split_csv_lines": SPLIT_CSV_LINES,
+    "scan_csv_with_header": SCAN_CSV_WITH_HEADER,
+    "drop_unparseable_lines": DROP_UNPARSEABLE_LINES,
+    "drop_header_rows": DROP_HEADER_ROWS,
+    "drop_wrong_arity": DROP_WRONG_ARITY,
+    "parse_date_lenient": PARSE_DATE_LENIENT,
+    "drop_bad_dates": DROP_BAD_DATES,
+    "filter_bad_records": FILTER_BAD_RECORDS,
+    "rejected_records": REJECTED_RECORDS,
+    "calendar_year": CALENDAR_YEAR,
+    "year_prefix": YEAR_PREFIX,
+    "to_double": TO_DOUBLE,
+    "parse_keyed_by_year_prefix": PARSE_KEYED_BY_YEAR_PREFIX,
+    "daily_swing": DAILY_SWING,
+    "price_midpoint": PRICE_MIDPOINT,
+    "yearly_avg_close": YEARLY_AVG_CLOSE,
+    "yearly_endpoint_close": YEARLY_ENDPOINT_CLOSE,
+    "yearly_endpoint_close_by_prefix": YEARLY_ENDPOINT_CLOSE_BY_PREFIX,
+    "max_swing_per_date": MAX_SWING_PER_DATE,
+    "max_swing_per_year": MAX_SWING_PER_YEAR,
+    "max_swing_overall": MAX_SWING_OVERALL,
+    "record_counts": RECORD_COUNTS,
+    "swing_at_least": SWING_AT_LEAST,
+    "swing_spike_days": SWING_SPIKE_DAYS_5,
+    "revised_bars": REVISED_BARS,
+    "rolled_over_dates": ROLLED_OVER_DATES,
+    "sort_by_date": SORT_BY_DATE,
+    "sort_by_year": SORT_BY_YEAR,
+    "file_completeness_check": FILE_COMPLETENESS_CHECK,
+    "reject_summary_by_file": REJECT_SUMMARY_BY_FILE,
+    "header_layouts": HEADER_LAYOUTS,
+    "join_inner": JOIN_INNER,
+    "join_left_outer": JOIN_LEFT_OUTER,
+    "concat_labels": CONCAT_LABELS,
+    "map_get_put": MAP_GET_PUT,
+}
