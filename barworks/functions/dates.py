@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Year of 1 to 4 digits, month and day of 1 or 2 digits, separated by '-',
 # and not followed by a further digit.  Anything after the day is ignored.
-_LENIENT_DATE = r"^(\d{1,4})-(\d{1,2})-(\d{1,2})(?!\d)"
+_LENIENT_DATE = r"^\d{1,4}-\d{1,2}-\d{1,2}(?!\d)"
 
 
 def parse_date_lenient(text: Column) -> Column:
@@ -18,12 +18,11 @@ def parse_date_lenient(text: Column) -> Column:
     year, plus ``month - 1`` months, plus ``day - 1`` days, so '2015-02-30' is
     2015-03-02 and '2014-13-01' is 2015-01-01.  Anything else is null.
     """
-    y = F.regexp_extract(text, _LENIENT_DATE, 1)
-    m = F.regexp_extract(text, _LENIENT_DATE, 2)
-    d = F.regexp_extract(text, _LENIENT_DATE, 3)
-    start = F.make_date(y.cast("int"), F.lit(1), F.lit(1))
-    value = F.date_add(F.add_months(start, m.cast("int") - 1), d.cast("int") - 1)
-    return F.when(y != "", value)
+    parts = F.split(F.regexp_extract(text, _LENIENT_DATE, 0), "-", 3)
+    y, m, d = (F.get(parts, i).try_cast("int") for i in range(3))
+    start = F.make_date(y, F.lit(1), F.lit(1))
+    value = F.date_add(F.add_months(start, m - 1), d - 1)
+    return F.when(F.size(parts) == 3, value)
 
 
 def calendar_year(date: Column) -> Column:

@@ -15,7 +15,7 @@ whether such a value stops them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.dates import calendar_year, parse_date_lenient, year_prefix
@@ -72,10 +72,26 @@ def keyed_by_date(checked: DataFrame) -> DataFrame:
         daily_swing(high, low).alias("swing"),
         record().alias("rec"),
         F.col("first_field"),
+        F.col("rec_names"),
     )
 
 
+def has_record() -> Column:
+    """True when a date-keyed row's record is non-null and has an entry.
+
+    Rows of the bar loader have as many fields as their header, so their
+    record is never null and has one entry per distinct header name; the
+    test is stated on the header so that no record is built just to count
+    its entries.
+    """
+    return F.coalesce(F.size(F.col("rec_names")) > 0, F.lit(False))
+
+
+def is_bar() -> Column:
+    """A date-keyed row with a date and a non-empty record."""
+    return F.col("trade_date").isNotNull() & has_record()
+
+
 def bars(parsed: DataFrame) -> DataFrame:
     """Date-keyed rows with a date and a non-empty record."""
-    rec = F.col("rec")
-    return parsed.filter(F.col("trade_date").isNotNull() & rec.isNotNull() & (F.size(rec) > 0))
+    return parsed.filter(is_bar())

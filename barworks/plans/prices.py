@@ -24,7 +24,8 @@ from barworks.sources import tables
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines: line_id, file_id, symbol, line_no, line_text."""
-    return tables.price_lines(spark, data_dir).select("line_id", "file_id", "symbol", "line_no", "line_text")
+    raw = tables.price_lines(spark, data_dir).select("line_id", "file_id", "symbol", "line_no", "line_text")
+    return tables.spread(raw, "line_id")
 
 
 def checked(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -234,11 +235,10 @@ def max_swing_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: rows parsed, bars kept and distinct bar dates."""
     parsed = parsed_by_date(spark, data_dir)
-    is_bar = F.col("trade_date").isNotNull() & F.col("rec").isNotNull() & (F.size(F.col("rec")) > 0)
     return parsed.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("n_parsed"),
-        F.count(F.when(is_bar, F.lit(1))).alias("n_kept"),
-        F.count_distinct(F.when(is_bar, F.col("trade_date"))).alias("n_dates"),
+        F.count(F.when(parse.is_bar(), F.lit(1))).alias("n_kept"),
+        F.count_distinct(F.when(parse.is_bar(), F.col("trade_date"))).alias("n_dates"),
     )
 
 
