@@ -35,3 +35,30 @@ def midpoint(a: Column, b: Column) -> Column:
 def is_number(x: Column) -> Column:
     """True for a double that is neither null nor NaN."""
     return x.isNotNull() & ~F.isnan(x)
+
+
+def exact_mean(x: Column) -> Column:
+    """Aggregate: the arithmetic mean of the non-null values of ``x``.
+
+    Finite values are summed as DECIMAL(38,12), which is exact for prices
+    written with up to twelve decimals, so the mean does not depend on how
+    rows are split over tasks or in which order they are added.  The sum is
+    turned into a double once and divided by the count.  NaN, or both
+    infinities, give NaN; one infinity gives that infinity; a sum too large
+    for the decimal falls back to a double sum.  No value gives null.
+    """
+    inf = float("inf")
+    finite = is_number(x) & (F.abs(x) != F.lit(inf))
+    n_nan = F.count(F.when(F.isnan(x), F.lit(1)))
+    n_pos = F.count(F.when(x == F.lit(inf), F.lit(1)))
+    n_neg = F.count(F.when(x == F.lit(-inf), F.lit(1)))
+    n_finite = F.count(F.when(finite, F.lit(1)))
+    exact = F.try_sum(F.when(finite, x.try_cast("decimal(38,12)")))
+    approx = F.sum(F.when(finite, x))
+    total = F.coalesce(exact.cast("double"), approx)
+    return (
+        F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
+        .when(n_pos > 0, F.lit(inf))
+        .when(n_neg > 0, F.lit(-inf))
+        .when(n_finite > 0, total / n_finite)
+    )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barworks.functions.numbers import midpoint
+from barworks.functions.numbers import exact_mean, midpoint
 
 
 def mean_close_aggs(close: str = "close") -> list[Column]:
@@ -22,7 +22,7 @@ def mean_close_aggs(close: str = "close") -> list[Column]:
     return [
         F.count(F.lit(1)).alias("n"),
         F.count(F.col(close)).alias("n_close"),
-        F.avg(F.col(close)).alias("avg_close"),
+        exact_mean(F.col(close)).alias("avg_close"),
     ]
 
 
@@ -43,7 +43,8 @@ def endpoint_close(n: Column, first_close: Column, last_close: Column) -> Column
 def yearly_avg_close(rows: DataFrame, keys: Sequence[str] = ("symbol", "year")) -> DataFrame:
     """Per group: n, n_close and the arithmetic mean of the non-null closes.
 
-    The mean is NaN when any close is NaN and null when no close is present.
+    The mean is exact (see ``exact_mean``): NaN when any close is NaN and
+    null when no close is present.
     """
     return rows.groupBy(*keys).agg(*mean_close_aggs())
 

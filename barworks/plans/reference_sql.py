@@ -156,8 +156,12 @@ PRICE_MIDPOINT = f"WITH {_PARSED} SELECT line_id, (high + low) / 2 AS mid FROM p
 
 # -- yearly figures ----------------------------------------------------------------------------
 
+# The mean of decimal prices: an exact decimal sum divided by the count.
 YEARLY_AVG_CLOSE = f"""WITH {_CLOSES}
-SELECT symbol, year, count(*) AS n, count(close) AS n_close, avg(close) AS avg_close
+SELECT symbol, year, count(*) AS n, count(close) AS n_close,
+       CASE WHEN bool_or(isnan(close)) THEN 'NaN'::DOUBLE
+            ELSE CAST(sum(CAST(CASE WHEN NOT isnan(close) THEN close END AS DECIMAL(38, 12))) AS DOUBLE)
+                 / count(close) END AS avg_close
 FROM closes GROUP BY symbol, year"""
 
 YEARLY_ENDPOINT_CLOSE = f"""WITH {_CLOSES},
