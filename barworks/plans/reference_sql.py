@@ -68,7 +68,13 @@ positioned AS (
 checked AS (
   SELECT d.*, p.header, p.n_columns, p.p_date, p.p_high, p.p_low, p.p_close,
          coalesce(p.header IS NOT NULL AND d.fields IS NOT NULL AND d.fields = p.header, false) AS is_header,
-         coalesce(d.line_text <> '' AND d.fields IS NOT NULL AND len(d.fields) = p.n_columns, false) AS arity_ok
+         coalesce(d.line_text <> '' AND d.fields IS NOT NULL AND len(d.fields) = p.n_columns, false) AS arity_ok,
+         CASE WHEN len(d.fields) = p.n_columns THEN
+           map_from_entries(list_transform(
+             list_filter(list_zip(p.header, d.fields),
+                         lambda e, i: len(p.header) + 1 - list_position(list_reverse(p.header), e[1]) = i),
+             lambda e: {{'key': e[1], 'value': e[2]}}))
+         END AS rec
   FROM dated d LEFT JOIN positioned p USING (file_id)
 ),
 judged AS (
@@ -82,7 +88,7 @@ judged AS (
 
 _CLOSES = _CHECKED + f""",
 closes AS (
-  SELECT line_id, file_id, symbol, first_field, trade_date,
+  SELECT line_id, file_id, symbol, first_field, trade_date, rec,
          CAST(year(trade_date) AS VARCHAR) AS year,
          fields[p_close] AS close_text, {_number('fields[p_close]')} AS close
   FROM judged WHERE reason IS NULL
@@ -94,7 +100,7 @@ parsed AS (
          {_lenient('fields[p_date]')} AS trade_date,
          substring(fields[p_date], 1, 4) AS year_key,
          {_number('fields[p_high]')} AS high, {_number('fields[p_low]')} AS low,
-         {_number('fields[p_close]')} AS close
+         {_number('fields[p_close]')} AS close, rec
   FROM checked WHERE NOT is_header AND arity_ok
 ),
 bars AS (
@@ -319,6 +325,146 @@ SELECT rec_id, attrs['sector'] AS sector, cardinality(attrs) = 0 AS is_empty,
                   MAP {'checked': 'yes'}) AS stamped
 FROM symbol_profiles"""
 
+# -- records of lines ------------------------------------------------------------------------
+
+RECORD_TO_MAP = f"WITH {_CHECKED} SELECT line_id, rec FROM checked"
+
+PARSE_CLOSE_RECORDS = f"WITH {_CLOSES} SELECT line_id, file_id, symbol, rec, close FROM closes"
+
+KEY_BY_YEAR = f"WITH {_CLOSES} SELECT line_id, symbol, year, close, rec FROM closes"
+
+KEY_BY_YEAR_NESTED = f"""WITH {_CLOSES}
+SELECT year, {{'year': year, 'record': {{'line_id': line_id, 'symbol': symbol, 'close': close, 'rec': rec}}}} AS value
+FROM closes"""
+
+PARSE_KEYED_BY_DATE = f"""WITH {_PARSED}
+SELECT line_id, symbol, trade_date, high, low, close, rec FROM parsed"""
+
+DROP_NULL_OR_EMPTY = f"""WITH {_PARSED}
+SELECT line_id, symbol, trade_date, high, low, close, rec FROM bars"""
+
+PROJECT_VALUES = f"WITH {_PARSED} SELECT line_id, symbol, high, low, close, rec FROM parsed"
+
+YEARLY_ENDPOINT_CLOSE_NESTED = f"""WITH {_CLOSES},
+ordered AS (
+  SELECT symbol, year, line_id, close,
+         row_number() OVER (PARTITION BY symbol, year ORDER BY line_id) AS up,
+         row_number() OVER (PARTITION BY symbol, year ORDER BY line_id DESC) AS down,
+         count(*) OVER (PARTITION BY symbol, year) AS n
+  FROM closes
+)
+SELECT f.year, {{'year': f.year, 'record': {{'symbol': f.symbol, 'n': f.n, 'first_line_id': f.line_id,
+       'first_close': f.close, 'endpoint_close': CASE WHEN f.n >= 2 THEN (f.close + l.close) / 2 END}}}} AS value
+FROM ordered f JOIN ordered l ON f.symbol = l.symbol AND f.year = l.year AND l.down = 1
+WHERE f.up = 1"""
+
+# -- merges of keyed records ------------------------------------------------------------------
+
+
+def _merge(a: str, b: str) -> str:
+    """Map ``a`` merged with map ``b``: b's keys win, null values included."""
+    return (f"map_concat(map_from_entries(list_filter(map_entries({a}), "
+            f"lambda e: NOT list_contains(map_keys({b}), e.key))), {b})")
+
+
+JOIN_LEFT_MERGE = f"""
+SELECT l.symbol, l.rec_id, r.upd_id,
+       CASE WHEN r.upd_id IS NULL THEN l.attrs ELSE {_merge('l.attrs', 'r.attrs')} END AS merged
+FROM symbol_profiles l LEFT JOIN profile_updates r ON l.symbol = r.symbol"""
+
+MERGE_MAPS = """
+WITH entries AS (
+  SELECT symbol, rec_id, unnest(map_entries(attrs)) AS e FROM symbol_profiles
+),
+carried AS (
+  SELECT p.rec_id, e.e.key AS k, arg_max_null(e.e.value, e.rec_id) AS v
+  FROM symbol_profiles p JOIN entries e ON e.symbol = p.symbol AND e.rec_id <= p.rec_id
+  GROUP BY p.rec_id, e.e.key
+),
+maps AS (
+  SELECT rec_id, map_from_entries(list({'key': k, 'value': v})) AS carried FROM carried GROUP BY rec_id
+)
+SELECT p.rec_id, p.symbol, coalesce(m.carried, MAP {}::MAP(VARCHAR, VARCHAR)) AS carried
+FROM symbol_profiles p LEFT JOIN maps m USING (rec_id)"""
+
+# Pairs of the inner join in fold order, numbered within each group; the fold
+# keeps the last pair apart and lets later maps win field by field.
+def _fold(group_cols: str, order_cols: str) -> str:
+    return f"""
+WITH joined AS (
+  SELECT 0 AS g, l.symbol, l.rec_id, r.upd_id, l.attrs AS la, r.attrs AS ra
+  FROM symbol_profiles l JOIN profile_updates r ON l.symbol = r.symbol
+),
+pairs AS (
+  SELECT *, row_number() OVER (PARTITION BY {group_cols} ORDER BY {order_cols}) AS i,
+            count(*) OVER (PARTITION BY {group_cols}) AS k
+  FROM joined
+),
+sides AS (
+  SELECT {group_cols}, i, 0 AS side, unnest(map_entries(la)) AS e FROM pairs WHERE i < k
+  UNION ALL
+  SELECT {group_cols}, i, 1 AS side, unnest(map_entries(ra)) AS e FROM pairs WHERE i < k
+),
+fields AS (
+  SELECT {group_cols}, e.key AS f, arg_max_null(e.value, i * 2 + side) AS v FROM sides GROUP BY {group_cols}, e.key
+),
+folded AS (
+  SELECT {group_cols}, map_from_entries(list({{'key': f, 'value': v}})) AS m FROM fields GROUP BY {group_cols}
+),
+last_pair AS (SELECT * FROM pairs WHERE i = k)
+"""
+
+
+FOLD_JOINED_BY_KEY = _fold("symbol", "rec_id, upd_id") + f"""
+SELECT p.symbol, p.k AS n_pairs,
+       CASE WHEN p.k = 1 THEN p.la ELSE coalesce(f.m, MAP {{}}::MAP(VARCHAR, VARCHAR)) END AS "left",
+       CASE WHEN p.k = 1 THEN p.ra ELSE {_merge('p.la', 'p.ra')} END AS "right"
+FROM last_pair p LEFT JOIN folded f USING (symbol)"""
+
+FOLD_JOINED_OVERALL = _fold("g", "symbol COLLATE \"C\", rec_id, upd_id") + f"""
+SELECT (SELECT string_agg(symbol, '-' ORDER BY symbol COLLATE "C", rec_id, upd_id) FROM pairs) AS keys,
+       p.k AS n_pairs,
+       CASE WHEN p.k = 1 THEN p.la ELSE coalesce(f.m, MAP {{}}::MAP(VARCHAR, VARCHAR)) END AS "left",
+       CASE WHEN p.k = 1 THEN p.ra ELSE {_merge('p.la', 'p.ra')} END AS "right"
+FROM last_pair p LEFT JOIN folded f USING (g)"""
+
+_MERGED_PROFILES = """
+base AS (
+  SELECT symbol, arg_max(rec_id, (loaded_at, rec_id)) AS base_rec_id FROM symbol_profiles GROUP BY symbol
+),
+base_attrs AS (
+  SELECT b.symbol, b.base_rec_id, p.attrs FROM base b JOIN symbol_profiles p ON p.rec_id = b.base_rec_id
+),
+matched AS (
+  SELECT u.* FROM profile_updates u WHERE u.symbol IN (SELECT symbol FROM base)
+),
+counts AS (
+  SELECT symbol, count(*) AS n_updates, arg_max(upd_id, (updated_at, upd_id)) AS last_upd_id
+  FROM matched GROUP BY symbol
+),
+changes AS (
+  SELECT symbol, map_from_entries(list({'key': f, 'value': v})) AS m FROM (
+    SELECT symbol, e.key AS f, arg_max_null(e.value, (updated_at, upd_id)) AS v
+    FROM (SELECT symbol, updated_at, upd_id, unnest(map_entries(attrs)) AS e FROM matched)
+    GROUP BY symbol, e.key)
+  GROUP BY symbol
+),
+merged AS (
+  SELECT b.symbol, b.base_rec_id,
+         CASE WHEN c.m IS NULL THEN b.attrs ELSE """ + _merge("b.attrs", "c.m") + """ END AS attrs,
+         coalesce(n.n_updates, 0) AS n_updates, n.last_upd_id
+  FROM base_attrs b LEFT JOIN changes c USING (symbol) LEFT JOIN counts n USING (symbol)
+)"""
+
+MERGE_PROFILE_UPDATES = f"WITH {_MERGED_PROFILES} SELECT * FROM merged"
+
+ENRICH_BARS_WITH_PROFILES = f"""WITH {_PARSED}, {_MERGED_PROFILES}
+SELECT b.line_id, b.symbol, b.trade_date, b.close,
+       m.attrs['exchange'] AS exchange, m.attrs['currency'] AS currency, m.attrs['sector'] AS sector
+FROM bars b LEFT JOIN merged m USING (symbol)"""
+
+JOIN_MERGE_JOB = JOIN_LEFT_MERGE
+
 BY_QUERY: dict[str, str] = {
     "split_csv_lines": SPLIT_CSV_LINES,
     "scan_csv_with_header": SCAN_CSV_WITH_HEADER,
@@ -355,4 +501,19 @@ BY_QUERY: dict[str, str] = {
     "join_left_outer": JOIN_LEFT_OUTER,
     "concat_labels": CONCAT_LABELS,
     "map_get_put": MAP_GET_PUT,
+    "record_to_map": RECORD_TO_MAP,
+    "parse_close_records": PARSE_CLOSE_RECORDS,
+    "key_by_year": KEY_BY_YEAR,
+    "key_by_year_nested": KEY_BY_YEAR_NESTED,
+    "parse_keyed_by_date": PARSE_KEYED_BY_DATE,
+    "drop_null_or_empty": DROP_NULL_OR_EMPTY,
+    "project_values": PROJECT_VALUES,
+    "yearly_endpoint_close_nested": YEARLY_ENDPOINT_CLOSE_NESTED,
+    "join_left_merge": JOIN_LEFT_MERGE,
+    "merge_maps": MERGE_MAPS,
+    "fold_joined_by_key": FOLD_JOINED_BY_KEY,
+    "fold_joined_overall": FOLD_JOINED_OVERALL,
+    "merge_profile_updates": MERGE_PROFILE_UPDATES,
+    "enrich_bars_with_profiles": ENRICH_BARS_WITH_PROFILES,
+    "join_merge_job": JOIN_MERGE_JOB,
 }
