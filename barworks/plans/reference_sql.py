@@ -62,11 +62,12 @@ headers AS (
 positioned AS (
   SELECT file_id, header, len(header) AS n_columns,
          {_name_pos('Date')} AS p_date, {_name_pos('High')} AS p_high, {_name_pos('Low')} AS p_low,
-         {_name_pos('Close')} AS p_close
+         {_name_pos('Close')} AS p_close, {_name_pos('Open')} AS p_open,
+         {_name_pos('Adj Close')} AS p_adj, {_name_pos('Volume')} AS p_volume
   FROM headers
 ),
 checked AS (
-  SELECT d.*, p.header, p.n_columns, p.p_date, p.p_high, p.p_low, p.p_close,
+  SELECT d.*, p.header, p.n_columns, p.p_date, p.p_high, p.p_low, p.p_close, p.p_open, p.p_adj, p.p_volume,
          coalesce(p.header IS NOT NULL AND d.fields IS NOT NULL AND d.fields = p.header, false) AS is_header,
          coalesce(d.line_text <> '' AND d.fields IS NOT NULL AND len(d.fields) = p.n_columns, false) AS arity_ok,
          CASE WHEN len(d.fields) = p.n_columns THEN
@@ -465,6 +466,167 @@ FROM bars b LEFT JOIN merged m USING (symbol)"""
 
 JOIN_MERGE_JOB = JOIN_LEFT_MERGE
 
+# -- jobs ------------------------------------------------------------------------------------------
+
+YEARLY_AVERAGES_JOB = f"""WITH {_CLOSES},
+ordered AS (
+  SELECT symbol, year, line_id, close,
+         row_number() OVER (PARTITION BY symbol, year ORDER BY line_id) AS up,
+         row_number() OVER (PARTITION BY symbol, year ORDER BY line_id DESC) AS down
+  FROM closes
+),
+ends AS (
+  SELECT f.symbol, f.year, f.line_id AS first_line_id, (f.close + l.close) / 2 AS mid
+  FROM ordered f JOIN ordered l ON f.symbol = l.symbol AND f.year = l.year AND l.down = 1
+  WHERE f.up = 1
+),
+means AS (
+  SELECT symbol, year, count(*) AS n,
+         CASE WHEN bool_or(isnan(close)) THEN 'NaN'::DOUBLE
+              ELSE CAST(sum(CAST(CASE WHEN NOT isnan(close) THEN close END AS DECIMAL(38, 12))) AS DOUBLE)
+                   / count(close) END AS avg_close
+  FROM closes GROUP BY symbol, year
+)
+SELECT m.symbol, m.year, m.n, m.avg_close, e.first_line_id, CASE WHEN m.n >= 2 THEN e.mid END AS endpoint_close
+FROM means m JOIN ends e USING (symbol, year)"""
+
+SWING_REPORT_JOB = f"""WITH {_PARSED},
+widest AS (
+  SELECT symbol, trade_date, line_id, swing,
+         row_number() OVER (PARTITION BY symbol
+                            ORDER BY valid DESC, CASE WHEN valid THEN swing END DESC, trade_date, line_id) AS r
+  FROM bars
+),
+counts AS (
+  SELECT symbol, count(*) AS n_parsed, count(trade_date) AS n_kept, count(DISTINCT trade_date) AS n_dates
+  FROM parsed GROUP BY symbol
+)
+SELECT c.symbol, c.n_parsed, c.n_kept, c.n_dates, w.trade_date AS widest_date, w.line_id AS widest_line_id,
+       w.swing AS widest_swing
+FROM counts c LEFT JOIN (SELECT * FROM widest WHERE r = 1) w USING (symbol)"""
+
+_LOADED = _CHECKED + f""",
+typed AS (
+  SELECT line_id, file_id, symbol, trade_date, reason,
+         {_number('fields[p_open]')} AS open, {_number('fields[p_high]')} AS high,
+         {_number('fields[p_low]')} AS low, {_number('fields[p_close]')} AS close,
+         {_number('fields[p_adj]')} AS adj_close, fields[p_volume] AS volume
+  FROM judged
+),
+loaded AS (
+  SELECT t.line_id, t.file_id, t.symbol, t.trade_date, t.open, t.high, t.low, t.close, t.adj_close, t.volume,
+         f.landed_at
+  FROM typed t LEFT JOIN price_files f USING (file_id)
+  WHERE t.reason IS NULL AND t.high IS NOT NULL AND t.low IS NOT NULL AND t.close IS NOT NULL
+)"""
+
+INGEST_PRICE_FILES = f"WITH {_LOADED} SELECT * FROM loaded"
+
+UPSERT_DAILY_BARS = f"""WITH {_LOADED},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, line_id DESC) AS r,
+            count(*) OVER (PARTITION BY symbol, trade_date) AS n_versions
+  FROM loaded
+)
+SELECT symbol, trade_date, line_id, file_id, open, high, low, close, adj_close, volume, n_versions
+FROM ranked WHERE r = 1"""
+
+SCAN_TEXT_LINES = """
+SELECT f.file_path, l.line_no, l.line_text FROM price_lines l JOIN price_files f USING (file_id)"""
+
+STREAM_LANDED_FILES = INGEST_PRICE_FILES
+
+WRITE_RECORDS_TEXT = f"""WITH {_PARSED}
+SELECT line_id,
+       '{{' || array_to_string(list_transform(map_entries(rec), lambda e: e.key || '=' ||
+           CASE WHEN e.key = 'Date' THEN strftime(trade_date, '%Y-%m-%d') ELSE coalesce(e.value, 'null') END),
+         ', ') || '}}' AS line_out
+FROM bars"""
+
+WRITE_PAIRS_TEXT = f"""WITH {_CLOSES},
+ordered AS (
+  SELECT symbol, year, line_id, close, rec,
+         row_number() OVER (PARTITION BY symbol, year ORDER BY line_id) AS up,
+         row_number() OVER (PARTITION BY symbol, year ORDER BY line_id DESC) AS down,
+         count(*) OVER (PARTITION BY symbol, year) AS n
+  FROM closes
+),
+firsts AS (
+  SELECT f.symbol, f.year, f.rec, CASE WHEN f.n >= 2 THEN (f.close + l.close) / 2 END AS endpoint_close
+  FROM ordered f JOIN ordered l ON f.symbol = l.symbol AND f.year = l.year AND l.down = 1
+  WHERE f.up = 1
+)
+SELECT symbol, year,
+       '(' || year || ',{{' ||
+       array_to_string(list_transform(map_entries(rec), lambda e: e.key || '=' || coalesce(e.value, 'null')), ', ')
+       || CASE WHEN endpoint_close IS NULL THEN ''
+               WHEN isnan(endpoint_close) THEN ', Avg Close=NaN'
+               ELSE ', Avg Close=' || CAST(endpoint_close AS VARCHAR) END
+       || '}})' AS line_out
+FROM firsts"""
+
+# -- streams over the quote topic ---------------------------------------------------------------
+
+_QUOTES = r"""
+msgs AS (
+  SELECT *, msg_value IS NOT NULL AND (length(msg_value) - length(replace(msg_value, '"', ''))) % 2 = 1 AS odd,
+         CASE WHEN msg_value IS NULL THEN NULL
+              WHEN (length(msg_value) - length(replace(msg_value, '"', ''))) % 2 = 1 THEN NULL
+              WHEN strpos(msg_value, '"') = 0 THEN string_split(msg_value, ',')
+              ELSE list_transform(
+                regexp_extract_all(',' || msg_value, ',("(?:[^"]|"")*"|[^,]*)', 1),
+                lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END)
+         END AS fields
+  FROM quote_messages
+),""" + f"""
+typed AS (
+  SELECT *, {_lenient('fields[1]')} AS trade_date,
+         {_number('fields[3]')} AS high, {_number('fields[4]')} AS low, {_number('fields[5]')} AS close,
+         fields[6] AS volume
+  FROM msgs
+),
+judged AS (
+  SELECT *, CASE WHEN msg_value IS NULL THEN 'tombstone'
+                 WHEN odd THEN 'quote'
+                 WHEN fields = ['Date', 'Open', 'High', 'Low', 'Close', 'Volume'] THEN 'header'
+                 WHEN msg_value = '' OR len(fields) <> 6 THEN 'arity'
+                 WHEN trade_date IS NULL THEN 'date'
+                 WHEN high IS NULL OR low IS NULL OR close IS NULL THEN 'number' END AS reason
+  FROM typed
+),
+accepted AS (
+  SELECT topic_part, msg_offset, msg_key AS symbol, trade_date, high, low, close, volume, arrived_at,
+         high - low AS swing, (high - low) IS NOT NULL AND NOT isnan(high - low) AS valid
+  FROM judged WHERE reason IS NULL
+)"""
+
+STREAM_INGEST_QUOTES = f"""WITH {_QUOTES}
+SELECT topic_part, msg_offset, symbol, trade_date, high, low, close, volume, arrived_at FROM accepted"""
+
+STREAM_SPIKE_ALERTS_5 = f"""WITH {_QUOTES}
+SELECT topic_part, msg_offset, symbol, trade_date, swing, arrived_at FROM accepted WHERE valid AND swing >= 5.0"""
+
+STREAM_YEARLY_STATS = f"""WITH {_QUOTES},
+keyed AS (SELECT *, CAST(year(trade_date) AS VARCHAR) AS year FROM accepted WHERE symbol IS NOT NULL),
+widest AS (
+  SELECT symbol, year, trade_date, swing,
+         row_number() OVER (PARTITION BY symbol, year
+             ORDER BY valid DESC, CASE WHEN valid THEN swing END DESC, trade_date, topic_part, msg_offset) AS r
+  FROM keyed
+),
+means AS (
+  SELECT symbol, year, count(*) AS n,
+         CASE WHEN bool_or(isnan(close)) THEN 'NaN'::DOUBLE
+              WHEN bool_or(close = 'inf'::DOUBLE) AND bool_or(close = '-inf'::DOUBLE) THEN 'NaN'::DOUBLE
+              WHEN bool_or(close = 'inf'::DOUBLE) THEN 'inf'::DOUBLE
+              WHEN bool_or(close = '-inf'::DOUBLE) THEN '-inf'::DOUBLE
+              ELSE CAST(sum(CAST(CASE WHEN NOT isnan(close) THEN close END AS DECIMAL(38, 12))) AS DOUBLE)
+                   / count(close) END AS avg_close
+  FROM keyed GROUP BY symbol, year
+)
+SELECT m.symbol, m.year, m.n, m.avg_close, w.trade_date AS widest_date, w.swing AS widest_swing
+FROM means m JOIN widest w ON m.symbol = w.symbol AND m.year = w.year AND w.r = 1"""
+
 BY_QUERY: dict[str, str] = {
     "split_csv_lines": SPLIT_CSV_LINES,
     "scan_csv_with_header": SCAN_CSV_WITH_HEADER,
@@ -516,4 +678,15 @@ BY_QUERY: dict[str, str] = {
     "merge_profile_updates": MERGE_PROFILE_UPDATES,
     "enrich_bars_with_profiles": ENRICH_BARS_WITH_PROFILES,
     "join_merge_job": JOIN_MERGE_JOB,
+    "yearly_averages_job": YEARLY_AVERAGES_JOB,
+    "swing_report_job": SWING_REPORT_JOB,
+    "ingest_price_files": INGEST_PRICE_FILES,
+    "upsert_daily_bars": UPSERT_DAILY_BARS,
+    "scan_text_lines": SCAN_TEXT_LINES,
+    "stream_landed_files": STREAM_LANDED_FILES,
+    "write_records_text": WRITE_RECORDS_TEXT,
+    "write_pairs_text": WRITE_PAIRS_TEXT,
+    "stream_ingest_quotes": STREAM_INGEST_QUOTES,
+    "stream_spike_alerts": STREAM_SPIKE_ALERTS_5,
+    "stream_yearly_stats": STREAM_YEARLY_STATS,
 }

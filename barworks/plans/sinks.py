@@ -89,6 +89,7 @@ def write_pairs_text(
     out = output_dir or new_folder(spark, "pairs_text")
     lines = pairs_text(yearly_first_records(spark, data_dir), nested)
     text_files.write_text(lines.select("line_out", "symbol"), out, partition_by=["symbol"])
-    back = spark.read.schema("line_out string, symbol string").text(out)
+    # values may hold carriage returns, so lines end at line feeds only
+    back = spark.read.schema("line_out string, symbol string").text(out, lineSep="\n")
     year = F.regexp_extract(F.col("line_out"), r"^\(([^,]*),", 1)
     return back.select("symbol", year.alias("year"), "line_out")

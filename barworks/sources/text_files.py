@@ -1,18 +1,18 @@
 """Text folders: read landed CSV files as numbered lines, write text reports.
 
-Reading keeps each line's file path and 0-based position in its file.  Spark
-splits a large file into several input splits; within a split the lines come
-in file order, so a line's position is the number of lines in earlier splits
-of the same file plus its index inside its own split.  The per-split line
-counts form a small table (one row per split), so no line is shuffled to
-number it.
+A landed file is read whole, as one row, and split at line feeds with
+``posexplode``, which numbers the lines in file order without any shuffle.
+Reading whole files keeps what a line reader would drop or change: a
+byte-order mark at the start of the first line and a carriage return before
+each line feed.  A landed price file is small (one symbol's daily bars), so a
+file fits one task; it is also the unit of loading, never half read.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -24,34 +24,22 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     stays at the start of the first line; a blank line is a row with empty
     text; the final line feed adds no row.
     """
-    raw = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(root)
-        .select(
-            F.col("value").alias("line_text"),
-            F.col("_metadata.file_path").alias("_path"),
-            F.col("_metadata.file_block_start").alias("_block"),
-            F.monotonically_increasing_id().alias("_row"),
-        )
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True).select(
+        F.col("value").alias("content"), F.col("_metadata.file_path").alias("_path")
     )
-    return number_lines(raw, root)
-
-
-def number_lines(raw: DataFrame, root: str) -> DataFrame:
-    """Turn split-local row ids into positions within each file.
-
-    ``raw`` has line_text, _path, _block (the split's start offset) and _row
-    (a row id that rises by one from line to line inside a split).
-    """
-    per_split = raw.groupBy("_path", "_block").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    per_split = per_split.select(
-        "_path", "_block", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")
-    )
-    numbered = raw.join(per_split, ["_path", "_block"])
-    line_no = (F.col("_before") + F.col("_row") - F.col("_first")).cast("int")
-    return numbered.select(relative_path(F.col("_path"), root).alias("file_path"), line_no.alias("line_no"), "line_text")
+    return split_files(files, root)
+
+
+def split_files(files: DataFrame, root: str) -> DataFrame:
+    """One row per line of each whole file in ``files`` (content, _path)."""
+    content = F.col("content")
+    parts = F.split(content, "\n", -1)
+    ends_with_feed = (content == "") | content.endswith("\n")
+    lines = F.when(ends_with_feed, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+    return files.select(
+        relative_path(F.col("_path"), root).alias("file_path"),
+        F.posexplode(lines).alias("line_no", "line_text"),
+    ).withColumn("line_no", F.col("line_no").cast("int"))
 
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"

@@ -1,8 +1,8 @@
 """Load price files as a stream while they land in a folder.
 
-The file source hands each new file to exactly one micro-batch, whole, so
-every file is judged with its own header (its first line) exactly as the
-batch load judges it.  Each micro-batch numbers its lines, looks up each
+The file source hands each new file to exactly one micro-batch and reads it
+whole, so every file is judged with its own header (its first line) exactly
+as the batch load judges it.  Each micro-batch numbers its lines, looks up each
 file in the landing manifest (file id, symbol, landing time) and each line in
 the landing sequence (line id), then writes loaded bars and quarantined
 lines into folders named by the batch id.  A replayed batch overwrites its
@@ -16,28 +16,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barworks.plans.jobs import INGEST_COLUMNS, loaded_and_quarantined
-from barworks.sources.text_files import number_lines
+from barworks.sources.text_files import split_files
 
 
 def watch_folder(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files under ``root`` as a stream of raw lines with their split.
-
-    Lines end at a line feed only, so carriage returns stay in the text.
-    """
-    reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
+    """New files under ``root`` as a stream of whole files (content, _path)."""
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    raw = reader.load(root)
-    return raw.select(
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_path").alias("_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-    )
+    raw = reader.text(root, wholetext=True)
+    return raw.select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("_path"))
 
 
 def load_batch(batch: DataFrame, root: str, files: DataFrame, line_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Loaded bars and quarantined lines of one micro-batch of raw lines."""
-    numbered = number_lines(batch.withColumn("_row", F.monotonically_increasing_id()), root)
+    """Loaded bars and quarantined lines of one micro-batch of whole files."""
+    numbered = split_files(batch, root)
     manifest = files.select("file_path", "file_id", "symbol", "landed_at")
     lines = (
         numbered.join(manifest, "file_path")
