@@ -16,10 +16,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.maps import merge_right_wins
+from barworks.operators import ranking
 
 
 def join_records(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -73,33 +74,25 @@ def carry_forward(profiles: DataFrame) -> DataFrame:
     for each field seen in loads up to ``r``, the value of the latest of them
     that holds it.  Columns: rec_id, symbol, carried.
 
-    Every load is matched with the fields its symbol has seen so far (an
-    equi-join on symbol and field, then a window per symbol and field that
-    runs ``last`` over the load order), so the work is proportional to the
-    size of the output.
+    Every load is paired with the fields its symbol has seen so far; each
+    pair asks for the last value of its field at or before the load, which
+    ``ranking.last_known`` answers with a sliced scan, so a symbol with very
+    many loads is spread over many tasks.
     """
     loads = profiles.select("symbol", "rec_id")
     entries = _entries(profiles, "attrs", ["symbol", "rec_id"])
     first_seen = entries.groupBy("symbol", "field").agg(F.min("rec_id").alias("since"))
-    # one marker per (load, field the symbol has seen by then)
-    markers = (
+    asks = (
         loads.join(first_seen, "symbol")
         .filter(F.col("rec_id") >= F.col("since"))
-        .select("symbol", "rec_id", "field", F.lit(None).cast("string").alias("value"), F.lit(1).alias("_marker"))
+        .select("symbol", "rec_id", "field", F.lit(None).cast("string").alias("value"), F.lit(False).alias("_event"))
     )
-    events = entries.select("symbol", "rec_id", "field", "value", F.lit(0).alias("_marker"))
-    both = events.unionByName(markers)
-    w = (
-        Window.partitionBy("symbol", "field")
-        .orderBy("rec_id", "_marker")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    last_event = F.last(F.when(F.col("_marker") == 0, F.struct(F.col("value").alias("v"))), ignorenulls=True).over(w)
-    carried_entries = both.select("symbol", "rec_id", "field", "_marker", last_event.alias("_e")).filter(
-        F.col("_marker") == 1
-    )
-    carried = carried_entries.groupBy("symbol", "rec_id").agg(
-        F.map_from_entries(F.collect_list(F.struct(F.col("field"), F.col("_e.v")))).alias("carried")
+    events = entries.select("symbol", "rec_id", "field", "value", F.lit(True).alias("_event"))
+    # at equal rec_id the event sorts before the ask, so a load sees its own fields
+    both = events.unionByName(asks).withColumn("_asks", (~F.col("_event")).cast("int"))
+    answered = ranking.last_known(both, ["symbol", "field"], ["rec_id", "_asks"], "value", "_event")
+    carried = answered.filter(~F.col("_event")).groupBy("symbol", "rec_id").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("field"), F.col("known.v")))).alias("carried")
     )
     # a load with an empty map and no earlier fields still gets a row
     out = loads.join(carried, ["symbol", "rec_id"], "left")

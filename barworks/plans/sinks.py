@@ -88,7 +88,9 @@ def write_pairs_text(
     """Write yearly results as '(key,{record})' lines into one folder per symbol."""
     out = output_dir or new_folder(spark, "pairs_text")
     lines = pairs_text(yearly_first_records(spark, data_dir), nested)
-    text_files.write_text(lines.select("line_out", "symbol"), out, partition_by=["symbol"])
+    # one task per symbol writes its folder; a symbol has one row per year
+    by_symbol = lines.select("line_out", "symbol").repartition("symbol")
+    text_files.write_text(by_symbol, out, partition_by=["symbol"])
     # values may hold carriage returns, so lines end at line feeds only
     back = spark.read.schema("line_out string, symbol string").text(out, lineSep="\n")
     year = F.regexp_extract(F.col("line_out"), r"^\(([^,]*),", 1)

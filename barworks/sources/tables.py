@@ -31,8 +31,13 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     into as many partitions as the cluster has cores.  A large table already
     arrives in many splits, and then nothing changes.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # sessions without RDD access (Spark Connect) plan the scan as it is
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)
 
