@@ -230,25 +230,36 @@ def merge_bars(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     Per (symbol, trade_date) the row with the latest landed_at wins, ties to
     the largest line_id; ``n_versions`` adds up every row ever loaded for the
     key.  Merging is associative, so any split of the input into batches in
-    landing order gives the same table as one load.
+    landing order gives the same table as one load.  The result carries
+    ``year``, the trade date's year, by which the table is partitioned.
     """
     order = F.struct("landed_at", "line_id")
+    values = [F.col(f"_bar.{c}").alias(c) for c in BAR_VALUES]
     batch = incoming.groupBy("symbol", "trade_date").agg(
         F.max_by(F.struct(*BAR_VALUES), order).alias("_bar"), F.count(F.lit(1)).alias("n_versions")
-    ).select("symbol", "trade_date", *[F.col(f"_bar.{c}").alias(c) for c in BAR_VALUES], "n_versions")
-    if current is None:
-        return batch
-    both = current.select(*batch.columns).unionByName(batch)
-    return both.groupBy("symbol", "trade_date").agg(
-        F.max_by(F.struct(*BAR_VALUES), order).alias("_bar"), F.sum("n_versions").alias("n_versions")
-    ).select("symbol", "trade_date", *[F.col(f"_bar.{c}").alias(c) for c in BAR_VALUES], "n_versions")
+    ).select("symbol", "trade_date", *values, "n_versions")
+    if current is not None:
+        both = current.select(*batch.columns).unionByName(batch)
+        batch = both.groupBy("symbol", "trade_date").agg(
+            F.max_by(F.struct(*BAR_VALUES), order).alias("_bar"), F.sum("n_versions").alias("n_versions")
+        ).select("symbol", "trade_date", *values, "n_versions")
+    return batch.withColumn("year", F.year("trade_date"))
 
 
 def upsert(spark: SparkSession, incoming: DataFrame, table_dir: str) -> DataFrame:
-    """Merge ``incoming`` bars into the current-bar table and commit a new version."""
-    merged = merge_bars(committed.current_version(spark, table_dir), incoming)
-    committed.write_version(merged, table_dir)
-    return committed.current_version(spark, table_dir)
+    """Merge ``incoming`` bars into the current-bar table at ``table_dir``.
+
+    The table is partitioned by trade year.  Only the years ``incoming``
+    touches are read, merged and written as a new version; the others keep
+    their latest committed version.  Returns the whole current table.
+    """
+    touched = [r[0] for r in incoming.select(F.year("trade_date")).distinct().collect()]
+    current = committed.current_partitions(spark, table_dir, "year")
+    if current is not None:
+        current = current.filter(F.col("year").isin(touched))
+    merged = merge_bars(current, incoming)
+    committed.write_partitions(merged, table_dir, "year", touched)
+    return committed.current_partitions(spark, table_dir, "year")
 
 
 def landing_batches(files: DataFrame, n_batches: int) -> list[tuple[object, object]]:
