@@ -627,6 +627,45 @@ means AS (
 SELECT m.symbol, m.year, m.n, m.avg_close, w.trade_date AS widest_date, w.swing AS widest_swing
 FROM means m JOIN widest w ON m.symbol = w.symbol AND m.year = w.year AND w.r = 1"""
 
+# -- price-history reports ---------------------------------------------------------------------------
+
+MONTHLY_BARS = f"""WITH {_LOADED},
+current_days AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, line_id DESC) AS r
+    FROM loaded) WHERE r = 1
+)
+SELECT symbol, CAST(date_trunc('month', trade_date) AS DATE) AS month, count(*) AS n_days,
+       min(trade_date) AS first_day, max(trade_date) AS last_day,
+       arg_min_null(open, trade_date) AS open,
+       max(CASE WHEN NOT isnan(high) THEN high END) AS high,
+       min(CASE WHEN NOT isnan(low) THEN low END) AS low,
+       arg_max_null(close, trade_date) AS close
+FROM current_days GROUP BY symbol, date_trunc('month', trade_date)"""
+
+MISSING_TRADING_DAYS = f"""WITH {_PARSED},
+dates AS (SELECT DISTINCT symbol, trade_date FROM bars),
+spans AS (SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date FROM dates GROUP BY symbol),
+calendar AS (
+  SELECT s.symbol, CAST(d.d AS DATE) AS trade_date
+  FROM spans s, LATERAL generate_series(s.first_date, s.last_date, INTERVAL 1 DAY) AS d(d)
+  WHERE isodow(d.d) <= 5
+),
+missing AS (
+  SELECT c.symbol, c.trade_date FROM calendar c
+  WHERE NOT EXISTS (SELECT 1 FROM dates x WHERE x.symbol = c.symbol AND x.trade_date = c.trade_date)
+)
+SELECT s.symbol, s.first_date, s.last_date,
+       (SELECT count(*) FROM calendar c WHERE c.symbol = s.symbol) AS n_weekdays,
+       (SELECT count(*) FROM missing m WHERE m.symbol = s.symbol) AS n_missing,
+       (SELECT min(trade_date) FROM missing m WHERE m.symbol = s.symbol) AS first_missing
+FROM spans s"""
+
+DUPLICATE_LINES = """
+SELECT file_id, min(symbol) AS symbol, line_text, count(*) AS n_copies, min(line_no) AS first_line_no,
+       max(line_no) AS last_line_no
+FROM price_lines GROUP BY file_id, line_text HAVING count(*) > 1"""
+
 BY_QUERY: dict[str, str] = {
     "split_csv_lines": SPLIT_CSV_LINES,
     "scan_csv_with_header": SCAN_CSV_WITH_HEADER,
@@ -689,4 +728,7 @@ BY_QUERY: dict[str, str] = {
     "stream_ingest_quotes": STREAM_INGEST_QUOTES,
     "stream_spike_alerts": STREAM_SPIKE_ALERTS_5,
     "stream_yearly_stats": STREAM_YEARLY_STATS,
+    "monthly_bars": MONTHLY_BARS,
+    "missing_trading_days": MISSING_TRADING_DAYS,
+    "duplicate_lines": DUPLICATE_LINES,
 }
