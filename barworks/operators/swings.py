@@ -67,7 +67,9 @@ def max_swing_per_date(bars: DataFrame) -> DataFrame:
 
 def max_swing_per_year(rows: DataFrame) -> DataFrame:
     """For each symbol and year (the Date text's first four characters)."""
-    keyed = rows.filter(F.col("year_key").isNotNull()).withColumnRenamed("year_key", "year")
+    keyed = rows.filter(F.col("year_key").isNotNull()).select(
+        "symbol", F.col("year_key").alias("year"), "line_id", "date_text", "high", "low", "close", "swing"
+    )
     return widest(
         keyed,
         ["symbol", "year"],
