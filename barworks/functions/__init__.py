@@ -4,7 +4,7 @@ from barworks.functions.csv import has_unclosed_quote, quote_count, split_csv
 from barworks.functions.dates import calendar_year, iso_date, parse_date_lenient, year_prefix
 from barworks.functions.maps import get, is_empty, merge_right_wins, put, zip_to_map
 from barworks.functions.numbers import daily_swing, is_number, midpoint, to_double
-from barworks.functions.text import label, prefixed, render_entries, shortest_double
+from barworks.functions.text import label, prefixed, shortest_double
 
 __all__ = [
     "calendar_year",
@@ -21,7 +21,6 @@ __all__ = [
     "prefixed",
     "put",
     "quote_count",
-    "render_entries",
     "shortest_double",
     "split_csv",
     "to_double",

@@ -16,18 +16,6 @@ def prefixed(prefix: str, number: Column) -> Column:
     return F.concat(F.lit(prefix), number.cast("string"))
 
 
-def render_entries(entries: Column) -> Column:
-    """``{name=value, name=value}`` from an array of (name, value) structs.
-
-    The entries are written in array order; a null value is written as
-    'null'.
-    """
-    parts = F.transform(
-        entries, lambda e: F.concat(e.getField("name"), F.lit("="), F.coalesce(e.getField("value"), F.lit("null")))
-    )
-    return F.concat(F.lit("{"), F.array_join(parts, ", "), F.lit("}"))
-
-
 def shortest_double(x: Column) -> Column:
     """A double as the shortest decimal that reads back to the same value.
 

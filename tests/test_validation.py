@@ -45,6 +45,12 @@ def test_each_line_has_its_reason(spark, dirty):
         assert reasons.get(offset) == expected, text
 
 
+def test_reasons_are_the_four_checks(spark, dirty):
+    from barworks.operators.validate import REASONS
+
+    assert {r["reason"] for r in prices.rejected_records(spark, dirty).collect()} == set(REASONS)
+
+
 def test_kept_and_rejected_partition_the_lines(spark, dirty):
     kept = {r[0] for r in prices.filter_bad_records(spark, dirty).select("line_id").collect()}
     rejected = {r[0] for r in prices.rejected_records(spark, dirty).select("line_id").collect()}
