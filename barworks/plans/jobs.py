@@ -89,8 +89,8 @@ def run_swing_report(
 
     Writes ``parsed`` (all date-keyed rows), ``bars`` (rows with a date),
     ``bars_by_date`` (sorted by symbol, date, line), ``widest_per_date``,
-    ``widest_per_year`` (sorted by year text), ``endpoint_by_year`` (sorted)
-    and ``summary``.  With ``strict_values`` a Date that is not a date or a
+    ``widest_per_year`` (sorted by year text), ``endpoint_by_year`` (sorted),
+    ``summary`` (per symbol) and ``overall`` (totals and the widest day).  With ``strict_values`` a Date that is not a date or a
     High, Low or Close that is missing or not a number stops the job before
     anything is written.  Returns the per-symbol summary.
     """
@@ -129,7 +129,20 @@ def run_swing_report(
     )
     summary = counts.join(widest, "symbol", "left")
     _parquet(summary, f"{output_dir}/summary")
-    return spark.read.parquet(f"{output_dir}/summary").select(
+    summary = spark.read.parquet(f"{output_dir}/summary")
+    # one row: totals over symbols and the widest day of all (same ranking)
+    overall_rank = swings.swing_rank(
+        F.col("widest_swing"), [F.unix_date(F.col("widest_date")), F.col("widest_line_id")]
+    )
+    overall = summary.agg(
+        F.sum("n_parsed").alias("n_parsed"),
+        F.sum("n_kept").alias("n_kept"),
+        F.sum("n_dates").alias("n_symbol_dates"),
+        F.max_by(F.struct("symbol", "widest_date", "widest_line_id", "widest_swing"),
+                 F.when(F.col("widest_date").isNotNull(), overall_rank)).alias("widest"),
+    ).select("n_parsed", "n_kept", "n_symbol_dates", "widest.*")
+    _parquet(overall, f"{output_dir}/overall")
+    return summary.select(
         "symbol", "n_parsed", "n_kept", "n_dates", "widest_date", "widest_line_id", "widest_swing"
     )
 

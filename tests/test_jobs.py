@@ -61,6 +61,9 @@ def test_swing_report_outputs_and_strict(spark, landed, scratch):
     assert summary["ABC"]["n_parsed"] == 9 and summary["ABC"]["widest_date"] == dt.date(2015, 6, 1)
     for part in ("parsed", "bars", "bars_by_date", "widest_per_date", "widest_per_year", "endpoint_by_year"):
         assert spark.read.parquet(f"{out}/{part}").count() > 0
+    (overall,) = spark.read.parquet(f"{out}/overall").collect()
+    assert overall["n_parsed"] == sum(r["n_parsed"] for r in summary.values())
+    assert overall["symbol"] == "ABC" and overall["widest_swing"] == 5.0
     with pytest.raises(jobs.StrictValueError):
         jobs.run_swing_report(spark, landed, os.path.join(scratch, "swing_strict"), strict_values=True)
 
@@ -95,6 +98,17 @@ def test_upsert_in_batches_equals_one_load(spark, landed, scratch):
     assert rows[("XYZ", "2015-01-05")]["close"] == 1.75  # same landing time: the larger line id wins
 
 
+def test_an_uncommitted_version_is_not_read(spark, landed, scratch):
+    lines, files = prices.lines(spark, landed), tables.price_files(spark, landed)
+    root = os.path.join(scratch, "current")
+    before = jobs.upsert_batches(spark, lines, files, root, 1)
+    expected = spark_rows(before)
+    # a merge that stopped after writing its version but before committing it
+    before.withColumn("close", F.lit(-1.0)).write.partitionBy("year").parquet(
+        f"{root}/current/versions/version=stopped")
+    assert spark_rows(committed.current_partitions(spark, f"{root}/current", "year")) == expected
+
+
 def test_approx_dates_within_bound(spark):
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
