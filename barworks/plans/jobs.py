@@ -325,13 +325,13 @@ def run_merge_profile_updates(spark: SparkSession, input_dir: str, output_dir: s
 
     Writes the merged profiles as a new version of ``profiles`` (the previous
     version stays readable until the new one commits) and the updates that
-    matched no profile to ``unmatched_updates``.  The same input gives the
-    same table.
+    matched no profile as a new version of ``unmatched_updates``.  The same
+    input gives the same table.
     """
     _require(input_dir=input_dir, output_dir=output_dir)
     merged = profiles.merged_profiles(spark, input_dir)
     committed.write_version(merged, f"{output_dir}/profiles")
-    profiles.unmatched_updates(spark, input_dir).write.mode("overwrite").parquet(f"{output_dir}/unmatched_updates")
+    committed.write_version(profiles.unmatched_updates(spark, input_dir), f"{output_dir}/unmatched_updates")
     return committed.current_version(spark, f"{output_dir}/profiles")
 
 

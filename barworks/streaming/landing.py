@@ -4,9 +4,10 @@ The file source hands each new file to exactly one micro-batch and reads it
 whole, so every file is judged with its own header (its first line) exactly
 as the batch load judges it.  Each micro-batch numbers its lines, looks up each
 file in the landing manifest (file id, symbol, landing time) and each line in
-the landing sequence (line id), then writes loaded bars and quarantined
-lines into folders named by the batch id.  A replayed batch overwrites its
-own folders, so a restart from the checkpoint loads every file exactly once.
+the landing sequence (line id), then appends loaded bars and quarantined
+lines under a fresh attempt id and commits them with the batch id.  Readers
+take the latest committed attempt of each batch, so a replayed batch counts
+once and a restart from the checkpoint loads every file exactly once.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barworks.plans.jobs import INGEST_COLUMNS, loaded_and_quarantined
+from barworks.sources import committed
 from barworks.sources.text_files import split_files
 
 
@@ -28,14 +30,24 @@ def watch_folder(spark: SparkSession, root: str, max_files_per_trigger: int | No
     return raw.select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("_path"))
 
 
-def load_batch(batch: DataFrame, root: str, files: DataFrame, line_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def line_registry(line_ids: DataFrame) -> DataFrame:
+    """One row per file: its line ids in line order (file_id, ids).
+
+    A file's lines are few, so its ids fit one row; a micro-batch then joins
+    a table with one row per file instead of one per line.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line_id")))
+    return line_ids.groupBy("file_id").agg(F.transform(ordered, lambda e: e["line_id"]).alias("ids"))
+
+
+def load_batch(batch: DataFrame, root: str, files: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Loaded bars and quarantined lines of one micro-batch of whole files."""
     numbered = split_files(batch, root)
     manifest = files.select("file_path", "file_id", "symbol", "landed_at")
     lines = (
         numbered.join(manifest, "file_path")
-        .join(line_ids.select("file_id", "line_no", "line_id"), ["file_id", "line_no"], "left")
-        .select("line_id", "file_id", "symbol", "line_no", "line_text")
+        .join(registry, "file_id", "left")
+        .select(F.get(F.col("ids"), F.col("line_no")).alias("line_id"), "file_id", "symbol", "line_no", "line_text")
     )
     return loaded_and_quarantined(lines, manifest)
 
@@ -50,13 +62,22 @@ def start_landed_files(
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Watch ``root`` and load each new file into ``out_dir``/bars and /quarantine."""
+    """Watch ``root`` and load each new file into ``out_dir``/bars and /quarantine.
+
+    ``line_ids`` (file_id, line_no, line_id) is the landing sequence; it is
+    folded to one row per file and written once under ``out_dir`` before the
+    stream starts.
+    """
+    registry_path = f"{out_dir}/_line_registry/{committed.new_load_id()}"
+    line_registry(line_ids).write.mode("errorifexists").parquet(registry_path)
+    registry = spark.read.parquet(registry_path)
     stream = watch_folder(spark, root, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded, quarantined = load_batch(batch, root, files, line_ids)
-        loaded.select(*INGEST_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/bars/batch_id={batch_id}")
-        quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch_id={batch_id}")
+        loaded, quarantined = load_batch(batch, root, files, registry)
+        committed.write_batch_once(
+            {"bars": loaded.select(*INGEST_COLUMNS), "quarantine": quarantined}, out_dir, batch_id
+        )
 
     return (
         stream.writeStream.foreachBatch(write_batch)
@@ -67,5 +88,8 @@ def start_landed_files(
 
 
 def read_loaded(spark: SparkSession, out_dir: str, part: str = "bars") -> DataFrame:
-    """What ``start_landed_files`` wrote: ``bars`` or ``quarantine``."""
-    return spark.read.parquet(f"{out_dir}/{part}").drop("batch_id")
+    """What ``start_landed_files`` committed: ``bars`` or ``quarantine``."""
+    rows = committed.committed_batches(spark, out_dir, part)
+    if rows is None:
+        raise FileNotFoundError(f"nothing committed under {out_dir}")
+    return rows
