@@ -40,7 +40,7 @@ def write_records(spark, folder: str, profiles: list[tuple], updates: list[tuple
     spark.createDataFrame(updates, UPDATES_SCHEMA).write.parquet(f"{folder}/profile_updates.parquet")
 
 
-# Seven daily bars, newest first, as a price file lists them.  Prices are exact
+# Seven made-up daily bars, newest first, as a price file lists them.  Prices are exact
 # in binary, so ties are real ties.
 SEVEN_BARS = [
     "Date,Open,High,Low,Close,Volume",

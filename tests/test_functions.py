@@ -16,6 +16,7 @@ def one_col(spark, values, type_="string"):
 
 
 def test_to_double_accepts_numbers_only(spark):
+    # made-up price texts, some deliberately spoiled
     values = [" 27.83 ", "NaN", "-Infinity", "1e5", "n/a", "", "null", "-", "12,5", "1d", "inf", "0x10", None]
     got = [r[0] for r in one_col(spark, values).select(to_double(F.col("x"))).collect()]
     assert got[0] == 27.83 and math.isnan(got[1]) and got[2] == -math.inf and got[3] == 1e5
@@ -23,6 +24,7 @@ def test_to_double_accepts_numbers_only(spark):
 
 
 def test_split_rules(spark):
+    # made-up CSV lines, one with an unclosed quote
     values = ['a,"b,c",d', '"x""y"', "a,,", "", "﻿Date,Close\r", 'a,"b']
     got = [r[0] for r in one_col(spark, values).select(split_csv(F.col("x"))).collect()]
     assert got == [["a", "b,c", "d"], ['x"y'], ["a", "", ""], [""], ["﻿Date", "Close\r"], None]

@@ -11,6 +11,7 @@ from barworks.sources import committed, tables
 from tests.builders import SEVEN_BARS, write_landed
 from tests.compare import spark_rows
 
+# A made-up re-sent file that revises one close.
 REVISED = [
     "Date,Open,High,Low,Close,Volume",
     "2015-06-02,21.0,25.0,21.0,24.5,250",

@@ -15,6 +15,7 @@ def write(path: str, data: bytes) -> None:
 
 def test_lines_keep_marks_returns_and_blanks(spark, scratch):
     root = os.path.join(scratch, "landing")
+    # made-up files: a byte-order mark, carriage returns, blank lines, no final feed
     write(f"{root}/feed/ABC/a.csv", b"\xef\xbb\xbfDate,Close\r\n2015-01-02,1\r\n\r\n")
     write(f"{root}/feed/ABC/b.csv", b"x\n\ny")
     write(f"{root}/feed/XY Z+1/c.csv", b"only\n")

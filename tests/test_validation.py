@@ -7,7 +7,8 @@ import pytest
 from barworks.plans import prices
 from tests.builders import SEVEN_BARS, write_landed
 
-# (line text, reason or None when kept) appended one by one to a clean file
+# Made-up, deliberately spoiled price lines for the test: (line text, reason or
+# None when kept), appended to a clean file.
 DIRTY = [
     ("Date,Open,High,Low,Close,Volume", "header"),
     ('"Date","Open","High","Low","Close","Volume"', "header"),
