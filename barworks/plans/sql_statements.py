@@ -661,6 +661,19 @@ SELECT s.symbol, s.first_date, s.last_date,
        (SELECT min(trade_date) FROM missing m WHERE m.symbol = s.symbol) AS first_missing
 FROM spans s"""
 
+YEARLY_RETURNS = f"""WITH {_LOADED},
+current_days AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, line_id DESC) AS r
+    FROM loaded) WHERE r = 1
+)
+SELECT symbol, CAST(year(trade_date) AS VARCHAR) AS year, count(*) AS n_days,
+       min(trade_date) AS first_day, max(trade_date) AS last_day,
+       arg_min_null(close, trade_date) AS first_close, arg_max_null(close, trade_date) AS last_close,
+       CASE WHEN arg_min_null(close, trade_date) <> 0
+            THEN arg_max_null(close, trade_date) / arg_min_null(close, trade_date) - 1 END AS change
+FROM current_days GROUP BY symbol, year(trade_date)"""
+
 DUPLICATE_LINES = """
 SELECT file_id, min(symbol) AS symbol, line_text, count(*) AS n_copies, min(line_no) AS first_line_no,
        max(line_no) AS last_line_no
@@ -731,4 +744,5 @@ BY_QUERY: dict[str, str] = {
     "monthly_bars": MONTHLY_BARS,
     "missing_trading_days": MISSING_TRADING_DAYS,
     "duplicate_lines": DUPLICATE_LINES,
+    "yearly_returns": YEARLY_RETURNS,
 }
