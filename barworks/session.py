@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +12,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide checkpoint folder named by ``spark.checkpoint.dir``.
 
     Checkpoints and job outputs that have no location of their own go under
-    it, because every executor can reach it.  Raises when it is not set.
+    it, because every executor can reach it.  On a cluster it must be set;
+    a session whose master is local runs on one machine, so there a fresh
+    folder under the system's temporary folder serves when none is set.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -19,7 +22,9 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by the cluster")
+        configured = tempfile.mkdtemp(prefix="barworks-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
