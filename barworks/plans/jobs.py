@@ -57,7 +57,7 @@ def run_yearly_averages(
     Returns symbol, year, n, avg_close, first_line_id, endpoint_close.
     """
     _require(input_dir=input_dir, output_dir=output_dir)
-    checked = validate.checked_lines(prices.lines(spark, input_dir))
+    checked = prices.checked(spark, input_dir)
     closes = parse.close_records(checked)
     if strict_numbers:
         bad = closes.filter(F.col("close").isNull()).select("line_id", "close_text").limit(1).collect()
@@ -95,7 +95,7 @@ def run_swing_report(
     anything is written.  Returns the per-symbol summary.
     """
     _require(input_dir=input_dir, output_dir=output_dir)
-    parsed = parse.keyed_by_date(validate.checked_lines(prices.lines(spark, input_dir)))
+    parsed = parse.keyed_by_date(prices.checked(spark, input_dir))
     if strict_values:
         bad_date = F.col("date_text").isNotNull() & F.col("trade_date").isNull()
         bad_number = F.col("high").isNull() | F.col("low").isNull() | F.col("close").isNull()

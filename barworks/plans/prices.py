@@ -22,15 +22,24 @@ from barworks.sources import tables
 # -- line-level building blocks ------------------------------------------------
 
 
+def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw lines as stored: line_id, file_id, symbol, line_no, line_text."""
+    return tables.price_lines(spark, data_dir).select("line_id", "file_id", "symbol", "line_no", "line_text")
+
+
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines: line_id, file_id, symbol, line_no, line_text."""
-    raw = tables.price_lines(spark, data_dir).select("line_id", "file_id", "symbol", "line_no", "line_text")
-    return tables.spread(raw, "line_id")
+    """The raw lines, spread over the cores when the scan alone would not."""
+    return tables.spread(raw_lines(spark, data_dir), "line_id")
 
 
 def checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its header and the outcome of the four checks."""
-    return validate.checked_lines(lines(spark, data_dir))
+    """Every line with its header and the outcome of the four checks.
+
+    Headers come straight from the scan (one short row per file), so they
+    are never spread.
+    """
+    headers = validate.file_headers(raw_lines(spark, data_dir))
+    return validate.checked_lines(lines(spark, data_dir), headers)
 
 
 def parsed_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
