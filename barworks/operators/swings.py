@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from barworks.functions.dates import calendar_year
 from barworks.functions.numbers import is_number
+from barworks.operators import parse
 
 
 def swing_rank(swing: Column, earliest_first: Sequence[Column]) -> Column:
@@ -88,6 +89,20 @@ def max_swing_overall(bars: DataFrame) -> DataFrame:
     )
 
 
+def record_counts(parsed: DataFrame) -> DataFrame:
+    """Per symbol: date-keyed rows, bars among them and distinct bar dates.
+
+    ``parsed`` is the output of the bar loader.  The distinct count is
+    planned as a two-level aggregation, partial on both levels.
+    """
+    is_bar = parse.is_bar()
+    return parsed.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_parsed"),
+        F.count(F.when(is_bar, F.lit(1))).alias("n_kept"),
+        F.count_distinct(F.when(is_bar, F.col("trade_date"))).alias("n_dates"),
+    )
+
+
 def swing_at_least(bars: DataFrame, threshold: float | None) -> DataFrame:
     """Bars whose swing reaches ``threshold``; all bars when it is None.
 

@@ -116,11 +116,7 @@ def run_swing_report(
     )
     _parquet(by_prefix.orderBy("symbol", "year"), f"{output_dir}/endpoint_by_year")
 
-    counts = parsed.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_parsed"),
-        F.count(F.when(parse.is_bar(), F.lit(1))).alias("n_kept"),
-        F.count_distinct(F.when(parse.is_bar(), F.col("trade_date"))).alias("n_dates"),
-    )
+    counts = swings.record_counts(parsed)
     widest = swings.max_swing_overall(bars).select(
         "symbol",
         F.col("trade_date").alias("widest_date"),

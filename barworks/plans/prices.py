@@ -243,12 +243,7 @@ def max_swing_overall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol: rows parsed, bars kept and distinct bar dates."""
-    parsed = parsed_by_date(spark, data_dir)
-    return parsed.groupBy("symbol").agg(
-        F.count(F.lit(1)).alias("n_parsed"),
-        F.count(F.when(parse.is_bar(), F.lit(1))).alias("n_kept"),
-        F.count_distinct(F.when(parse.is_bar(), F.col("trade_date"))).alias("n_dates"),
-    )
+    return swings.record_counts(parsed_by_date(spark, data_dir))
 
 
 def swing_spike_days(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
