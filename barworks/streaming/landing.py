@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barworks.plans.jobs import INGEST_COLUMNS, loaded_and_quarantined
+from barworks.operators.load import INGEST_COLUMNS, loaded_and_quarantined
 from barworks.sources import committed
 from barworks.sources.text_files import split_files
 
