@@ -21,7 +21,7 @@ def _parser() -> argparse.ArgumentParser:
     def job(name: str, help_text: str) -> argparse.ArgumentParser:
         sub = jobs.add_parser(name, help=help_text)
         sub.add_argument("--input", required=True, help="folder holding the landed tables")
-        sub.add_argument("--output", required=True, help="folder for the job's outputs (must not exist)")
+        sub.add_argument("--output", required=True, help="folder for the job's outputs; report jobs need a new one, table jobs continue an existing one")
         return sub
 
     job("yearly-averages", "validate lines and write yearly means and midpoints").add_argument(
