@@ -10,6 +10,23 @@ from pyspark.sql import functions as F
 _LENIENT_DATE = r"^\d{1,4}-\d{1,2}-\d{1,2}(?!\d)"
 
 
+def lenient_date_parts(text: Column) -> Column:
+    """Year, month and day of a lenient date in ``text`` as three ints, or null.
+
+    The pattern is matched once; ``date_from_parts`` turns the parts into a
+    date.  Splitting the two lets a caller evaluate the match once per row.
+    """
+    parts = F.split(F.regexp_extract(text, _LENIENT_DATE, 0), "-", 3)
+    return F.when(F.size(parts) == 3, F.transform(parts, lambda p: p.try_cast("int")))
+
+
+def date_from_parts(parts: Column) -> Column:
+    """1 January of the year, plus ``month - 1`` months, plus ``day - 1`` days."""
+    y, m, d = (F.get(parts, i) for i in range(3))
+    start = F.make_date(y, F.lit(1), F.lit(1))
+    return F.date_add(F.add_months(start, m - 1), d - 1)
+
+
 def parse_date_lenient(text: Column) -> Column:
     """Read ``text`` as a year-month-day date the lenient way.
 
@@ -18,11 +35,7 @@ def parse_date_lenient(text: Column) -> Column:
     year, plus ``month - 1`` months, plus ``day - 1`` days, so '2015-02-30' is
     2015-03-02 and '2014-13-01' is 2015-01-01.  Anything else is null.
     """
-    parts = F.split(F.regexp_extract(text, _LENIENT_DATE, 0), "-", 3)
-    y, m, d = (F.get(parts, i).try_cast("int") for i in range(3))
-    start = F.make_date(y, F.lit(1), F.lit(1))
-    value = F.date_add(F.add_months(start, m - 1), d - 1)
-    return F.when(F.size(parts) == 3, value)
+    return date_from_parts(lenient_date_parts(text))
 
 
 def calendar_year(date: Column) -> Column:

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.csv import has_unclosed_quote, split_csv
-from barworks.functions.dates import parse_date_lenient
+from barworks.functions.dates import date_from_parts, lenient_date_parts
 from barworks.functions.maps import kept_positions, last_position, zip_to_map
 
 # Column names the typed loaders look up, exactly as written in a header.
@@ -52,7 +52,9 @@ def line_fields(lines: DataFrame) -> DataFrame:
     """
     out = _once(lines, split_csv(F.col("line_text")), "fields")
     out = out.withColumn("first_field", F.get(F.col("fields"), 0))
-    return _once(out, parse_date_lenient(F.col("first_field")), "trade_date")
+    # the date pattern is matched once per line; the date arithmetic reads its parts
+    out = _once(out, lenient_date_parts(F.col("first_field")), "_date_parts")
+    return out.withColumn("trade_date", date_from_parts(F.col("_date_parts"))).drop("_date_parts")
 
 
 def describe_header(header: Column) -> list[Column]:
