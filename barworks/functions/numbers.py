@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent, or NaN or
@@ -37,25 +37,34 @@ def is_number(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x)
 
 
-def exact_mean(x: Column) -> Column:
+def exact_mean(x: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate: the arithmetic mean of the non-null values of ``x``.
 
     Finite values are summed as DECIMAL(38,12), which is exact for prices
     written with up to twelve decimals, so the mean does not depend on how
     rows are split over tasks or in which order they are added.  The sum is
-    turned into a double once and divided by the count.  NaN, or both
-    infinities, give NaN; one infinity gives that infinity; a sum too large
-    for the decimal falls back to a double sum.  No value gives null.
+    turned into the nearest double once and divided by the count.  NaN, or both
+    infinities, give NaN; one infinity gives that infinity; a value or a sum
+    too large for the decimal falls back to a double sum.  No value gives
+    null.  With ``over`` the mean is taken over that window frame instead of
+    a group.
     """
+    def agg(c: Column) -> Column:
+        return c.over(over) if over is not None else c
+
     inf = float("inf")
     finite = is_number(x) & (F.abs(x) != F.lit(inf))
-    n_nan = F.count(F.when(F.isnan(x), F.lit(1)))
-    n_pos = F.count(F.when(x == F.lit(inf), F.lit(1)))
-    n_neg = F.count(F.when(x == F.lit(-inf), F.lit(1)))
-    n_finite = F.count(F.when(finite, F.lit(1)))
-    exact = F.try_sum(F.when(finite, x.try_cast("decimal(38,12)")))
-    approx = F.sum(F.when(finite, x))
-    total = F.coalesce(exact.cast("double"), approx)
+    as_decimal = x.try_cast("decimal(38,12)")
+    n_nan = agg(F.count(F.when(F.isnan(x), F.lit(1))))
+    n_pos = agg(F.count(F.when(x == F.lit(inf), F.lit(1))))
+    n_neg = agg(F.count(F.when(x == F.lit(-inf), F.lit(1))))
+    n_finite = agg(F.count(F.when(finite, F.lit(1))))
+    n_wide = agg(F.count(F.when(finite & as_decimal.isNull(), F.lit(1))))
+    exact = agg(F.try_sum(F.when(finite, as_decimal)))
+    approx = agg(F.sum(F.when(finite, x)))
+    # through text, so the decimal sum becomes the nearest double (a direct
+    # cast divides a long by a power of ten and can round twice)
+    total = F.coalesce(F.when(n_wide == 0, exact.cast("string").cast("double")), approx)
     return (
         F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
         .when(n_pos > 0, F.lit(inf))

@@ -18,14 +18,16 @@ INGEST_COLUMNS = [
 ]
 
 
-def loaded_and_quarantined(lines: DataFrame, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def loaded_and_quarantined(
+    lines: DataFrame, files: DataFrame, headers: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split raw lines into typed bars and quarantined lines with a reason.
 
     A line is loaded when it passes validation and its High, Low and Close
     read as numbers (NaN counts); other valid lines are quarantined with
-    reason 'number'.
+    reason 'number'.  ``headers`` is as for ``validate.checked_lines``.
     """
-    checked = validate.checked_lines(lines)
+    checked = validate.checked_lines(lines, headers)
     typed = checked.select(
         "line_id", "file_id", "symbol", "line_no", "line_text", "reason", "trade_date",
         *[

@@ -164,10 +164,12 @@ PRICE_MIDPOINT = f"WITH {_PARSED} SELECT line_id, (high + low) / 2 AS mid FROM p
 # -- yearly figures ----------------------------------------------------------------------------
 
 # The mean of decimal prices: an exact decimal sum divided by the count.
+# Mean closes sum each price as DECIMAL(38, 12) read from its shortest text, as the
+# library does, and turn the sum into the nearest double through text.
 YEARLY_AVG_CLOSE = f"""WITH {_CLOSES}
 SELECT symbol, year, count(*) AS n, count(close) AS n_close,
        CASE WHEN bool_or(isnan(close)) THEN 'NaN'::DOUBLE
-            ELSE CAST(sum(CAST(CASE WHEN NOT isnan(close) THEN close END AS DECIMAL(38, 12))) AS DOUBLE)
+            ELSE CAST(CAST(sum(CAST(CAST(CASE WHEN NOT isnan(close) THEN close END AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE)
                  / count(close) END AS avg_close
 FROM closes GROUP BY symbol, year"""
 
@@ -483,7 +485,7 @@ ends AS (
 means AS (
   SELECT symbol, year, count(*) AS n,
          CASE WHEN bool_or(isnan(close)) THEN 'NaN'::DOUBLE
-              ELSE CAST(sum(CAST(CASE WHEN NOT isnan(close) THEN close END AS DECIMAL(38, 12))) AS DOUBLE)
+              ELSE CAST(CAST(sum(CAST(CAST(CASE WHEN NOT isnan(close) THEN close END AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE)
                    / count(close) END AS avg_close
   FROM closes GROUP BY symbol, year
 )
@@ -620,7 +622,7 @@ means AS (
               WHEN bool_or(close = 'inf'::DOUBLE) AND bool_or(close = '-inf'::DOUBLE) THEN 'NaN'::DOUBLE
               WHEN bool_or(close = 'inf'::DOUBLE) THEN 'inf'::DOUBLE
               WHEN bool_or(close = '-inf'::DOUBLE) THEN '-inf'::DOUBLE
-              ELSE CAST(sum(CAST(CASE WHEN NOT isnan(close) THEN close END AS DECIMAL(38, 12))) AS DOUBLE)
+              ELSE CAST(CAST(sum(CAST(CAST(CASE WHEN NOT isnan(close) THEN close END AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE)
                    / count(close) END AS avg_close
   FROM keyed GROUP BY symbol, year
 )
@@ -674,6 +676,20 @@ SELECT symbol, CAST(year(trade_date) AS VARCHAR) AS year, count(*) AS n_days,
             THEN arg_max_null(close, trade_date) / arg_min_null(close, trade_date) - 1 END AS change
 FROM current_days GROUP BY symbol, year(trade_date)"""
 
+MOVING_AVERAGE_CLOSE = f"""WITH {_LOADED},
+current_days AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, line_id DESC) AS r
+    FROM loaded) WHERE r = 1
+)
+SELECT symbol, trade_date, close,
+       count(*) OVER w AS n_in_window,
+       CASE WHEN bool_or(isnan(close)) OVER w THEN 'NaN'::DOUBLE
+            ELSE CAST(CAST(sum(CAST(CAST(CASE WHEN NOT isnan(close) THEN close END AS VARCHAR) AS DECIMAL(38, 12))) OVER w AS VARCHAR) AS DOUBLE)
+                 / count(CASE WHEN NOT isnan(close) THEN 1 END) OVER w END AS avg_close
+FROM current_days
+WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"""
+
 DUPLICATE_LINES = """
 SELECT file_id, min(symbol) AS symbol, line_text, count(*) AS n_copies, min(line_no) AS first_line_no,
        max(line_no) AS last_line_no
@@ -745,4 +761,5 @@ BY_QUERY: dict[str, str] = {
     "missing_trading_days": MISSING_TRADING_DAYS,
     "duplicate_lines": DUPLICATE_LINES,
     "yearly_returns": YEARLY_RETURNS,
+    "moving_average_close": MOVING_AVERAGE_CLOSE,
 }

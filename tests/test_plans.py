@@ -14,6 +14,7 @@ REPORTS = [
     prices.yearly_avg_close, prices.yearly_endpoint_close, prices.max_swing_per_date, prices.max_swing_overall,
     prices.record_counts, prices.revised_bars, prices.sort_by_year, quality.reject_summary_by_file,
     quality.header_layouts, profiles.join_left_merge, profiles.fold_joined_by_key, history.monthly_bars,
+    history.moving_average_close,
 ]
 
 

@@ -98,3 +98,40 @@ def test_nested_yearly_flattens_to_the_flat_one(spark, seven):
         "year", "symbol", "n", "first_line_id", "first_close", "endpoint_close")
     assert sorted(nested.collect()) == sorted(flat.collect())
     assert prices.key_by_year_nested(spark, seven).filter(F.col("value.year") != F.col("year")).count() == 0
+
+
+def test_moving_average_over_current_bars(spark, tmp_path):
+    import math
+
+    from barworks.plans import history
+
+    folder = str(tmp_path / "moving")
+    header = "Date,Open,High,Low,Close,Volume"
+    # made-up files: a re-sent file revises one close, and one symbol has a NaN close
+    write_landed(spark, folder, {
+        1: ("ABC", SEVEN_BARS),
+        2: ("ABC", [header, "2015-06-01,29.0,33.0,28.0,31.0,300"]),
+        3: ("XYZ", [header, "2020-01-02,1,2,1,NaN,5", "2020-01-03,1,2,1,2.0,5",
+                    "2020-01-06,1,2,1,4.0,5", "2020-01-07,1,2,1,6.0,5"]),
+    })
+    # the current close per date: the later file wins, and within a file the later line
+    current = {
+        "ABC": [("2014-12-30", 14.0), ("2014-12-31", 10.0), ("2015-06-01", 31.0),
+                ("2015-06-02", 24.0), ("2015-06-03", 20.0), ("2016-01-04", 30.5)],
+        "XYZ": [("2020-01-02", math.nan), ("2020-01-03", 2.0), ("2020-01-06", 4.0), ("2020-01-07", 6.0)],
+    }
+    expected = {}
+    for symbol, days in current.items():
+        for i, (day, close) in enumerate(days):
+            window = [c for _, c in days[max(0, i - 2):i + 1]]
+            expected[(symbol, day)] = (len(window), sum(window) / len(window))
+    got = {
+        (r["symbol"], r["trade_date"].isoformat()): (r["n_in_window"], r["avg_close"])
+        for r in history.moving_average_close(spark, folder, n_bars=3).collect()
+    }
+    assert set(got) == set(expected)
+    for key, (n, mean) in expected.items():
+        assert got[key][0] == n
+        assert (math.isnan(mean) and math.isnan(got[key][1])) or got[key][1] == pytest.approx(mean)
+    with pytest.raises(ValueError):
+        history.moving_average_close(spark, folder, n_bars=0)
