@@ -64,11 +64,13 @@ def main(argv: list[str] | None = None) -> int:
     elif args.job == "swing-report":
         result = jobs.run_swing_report(spark, args.input, args.output, args.strict_values)
     elif args.job == "ingest":
-        jobs.ingest(spark, prices.lines(spark, args.input), tables.price_files(spark, args.input), args.output)
+        jobs.ingest(spark, prices.lines(spark, args.input), tables.price_files(spark, args.input), args.output,
+                    prices.file_headers(spark, args.input))
         result = jobs.committed_bars(spark, args.output)
     elif args.job == "upsert":
         result = jobs.upsert_batches(
-            spark, prices.lines(spark, args.input), tables.price_files(spark, args.input), args.output, args.batches
+            spark, prices.lines(spark, args.input), tables.price_files(spark, args.input), args.output, args.batches,
+            prices.file_headers(spark, args.input),
         )
     elif args.job == "merge-profiles":
         result = jobs.run_merge_profile_updates(spark, args.input, args.output)

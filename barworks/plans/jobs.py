@@ -150,19 +150,23 @@ def swing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # -- ingest and upsert ----------------------------------------------------------------
 
-def ingest(spark: SparkSession, lines: DataFrame, files: DataFrame, table_dir: str) -> str:
+def ingest(
+    spark: SparkSession, lines: DataFrame, files: DataFrame, table_dir: str, headers: DataFrame | None = None
+) -> str:
     """Load the files of ``lines`` not yet loaded into the bar table at ``table_dir``.
 
     Bars go to ``bars`` partitioned by symbol and year, quarantined lines to
     ``quarantine``; both carry the load id.  The load is committed last, with
     the ids of the files it covered, so files already committed are skipped
-    and a stopped load is redone on the next run.  Returns the load id.
+    and a stopped load is redone on the next run.  ``headers`` (one row per
+    file, as ``validate.file_headers`` gives) may cover more files than
+    ``lines``; by default they are taken from ``lines``.  Returns the load id.
     """
     done = committed.commits(spark, table_dir)
     if done is not None and "file_id" in done.columns:
         lines = lines.join(done.select("file_id"), "file_id", "left_anti")
     load_id = committed.new_load_id()
-    loaded, quarantined = loaded_and_quarantined(lines, files)
+    loaded, quarantined = loaded_and_quarantined(lines, files, headers)
     year = calendar_year(F.col("trade_date"))
     (loaded.withColumn("year", year).withColumn("load_id", F.lit(load_id))
      .hint("rebalance", "symbol", "year")
@@ -194,7 +198,8 @@ def committed_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
 def ingest_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every landed price file into a fresh bar table and return its rows."""
     table_dir = new_folder(spark, "bars")
-    ingest(spark, prices.lines(spark, data_dir), tables.price_files(spark, data_dir), table_dir)
+    ingest(spark, prices.lines(spark, data_dir), tables.price_files(spark, data_dir), table_dir,
+           prices.file_headers(spark, data_dir))
     return committed_bars(spark, table_dir)
 
 
@@ -230,7 +235,10 @@ def landing_batches(files: DataFrame, n_batches: int) -> list[tuple[object, obje
     return [(c, cuts[i + 1] if i + 1 < len(cuts) else None) for i, c in enumerate(cuts)]
 
 
-def upsert_batches(spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, n_batches: int) -> DataFrame:
+def upsert_batches(
+    spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, n_batches: int,
+    headers: DataFrame | None = None,
+) -> DataFrame:
     """Ingest files batch by batch in landing order, merging each batch into the current bars."""
     current = None
     for start, end in landing_batches(files, n_batches):
@@ -239,7 +247,7 @@ def upsert_batches(spark: SparkSession, lines: DataFrame, files: DataFrame, root
             in_batch = in_batch & (F.col("landed_at") < F.lit(end))
         batch_files = files.filter(in_batch)
         batch_lines = lines.join(batch_files.select("file_id"), "file_id", "left_semi")
-        load_id = ingest(spark, batch_lines, batch_files, f"{root}/ingest")
+        load_id = ingest(spark, batch_lines, batch_files, f"{root}/ingest", headers)
         current = upsert(spark, committed_bars(spark, f"{root}/ingest", load_id), f"{root}/current")
     if current is None:
         raise FileNotFoundError("no landed files to load")
@@ -250,7 +258,8 @@ def upsert_daily_bars(spark: SparkSession, data_dir: str, n_batches: int = 3) ->
     """Load files in landing order in ``n_batches`` batches, merging each into the bar table."""
     root = new_folder(spark, "daily_bars")
     current = upsert_batches(
-        spark, prices.lines(spark, data_dir), tables.price_files(spark, data_dir), root, n_batches
+        spark, prices.lines(spark, data_dir), tables.price_files(spark, data_dir), root, n_batches,
+        prices.file_headers(spark, data_dir),
     )
     return current.select("symbol", "trade_date", "line_id", "file_id", "open", "high", "low", "close",
                           "adj_close", "volume", "n_versions")

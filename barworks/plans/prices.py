@@ -32,14 +32,18 @@ def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.spread(raw_lines(spark, data_dir), "line_id")
 
 
+def file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each file's header, read by a scan filtered to line 0 and never spread."""
+    return validate.file_headers(raw_lines(spark, data_dir))
+
+
 def checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line with its header and the outcome of the four checks.
 
     Headers come straight from the scan (one short row per file), so they
     are never spread.
     """
-    headers = validate.file_headers(raw_lines(spark, data_dir))
-    return validate.checked_lines(lines(spark, data_dir), headers)
+    return validate.checked_lines(lines(spark, data_dir), file_headers(spark, data_dir))
 
 
 def parsed_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
