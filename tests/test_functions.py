@@ -56,6 +56,25 @@ def test_exact_mean(spark):
     assert math.isnan(got["d"]) and got["e"] == math.inf and math.isnan(got["f"])
 
 
+def test_exact_mean_keeps_values_too_wide_for_the_decimal(spark):
+    # 1e30 has more integer digits than DECIMAL(38,12) holds, so the mean falls back to doubles
+    df = spark.createDataFrame([("g", 1e30), ("g", 1.0), ("h", 1.5), ("h", 2.5)], "k string, x double")
+    got = {r[0]: r[1] for r in df.groupBy("k").agg(exact_mean(F.col("x"))).collect()}
+    assert got["g"] == pytest.approx(5e29) and got["h"] == 2.0
+
+
+def test_exact_mean_over_a_trailing_window(spark):
+    from pyspark.sql import Window
+
+    rows = [("a", i, float(v)) for i, v in enumerate([0.1, 0.2, 0.3, float("nan"), 0.4, 0.5, 0.6])]
+    w = Window.partitionBy("k").orderBy("i").rowsBetween(-2, Window.currentRow)
+    df = spark.createDataFrame(rows, "k string, i int, x double")
+    got = [r[0] for r in df.select(exact_mean(F.col("x"), w).alias("m"), "i").orderBy("i").collect()]
+    # the exact sum becomes the nearest double, then is divided once
+    assert got[:3] == [0.1, 0.3 / 2, 0.6 / 3]
+    assert all(math.isnan(v) for v in got[3:6]) and got[6] == 0.5
+
+
 def test_mean_does_not_depend_on_partitioning(spark):
     values = [(i % 7, (i * 37 % 1000) / 100.0) for i in range(2000)]
     df = spark.createDataFrame(values, "k int, x double")
