@@ -55,3 +55,13 @@ def test_fold_is_partition_invariant(spark):
     results = [spark_rows(records.fold_pairs(shuffled(joined, n, n), ["symbol"], ["rec_id", "upd_id"]))
                for n in (1, 5, 9)]
     assert results[0] == results[1] == results[2]
+
+
+def test_trailing_mean_does_not_change_with_partitions(spark, bars):
+    from barworks.plans import history
+
+    # one row per symbol and date, as the current bars are
+    days = bars.groupBy("symbol", "trade_date").agg(F.max_by("close", "line_id").alias("close"))
+    expected = spark_rows(history.trailing_mean_close(days.coalesce(1), 5))
+    for n, seed in ((3, 1), (17, 2)):
+        assert spark_rows(history.trailing_mean_close(shuffled(days, n, seed), 5)) == expected
