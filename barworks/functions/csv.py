@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One field per match: a comma, then either a double-quoted run (where two
-# double quotes stand for one) or anything up to the next comma.  A comma is
-# put in front of the line so that every field, the first included, starts
-# with one, and an empty line still yields one (empty) field.
-_FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# A double-quoted run, in which two double quotes stand for one.  It never gives
+# back what it has matched, so a field of any length needs no stack.
+_QUOTED = r'"([^"]*+(?:""[^"]*+)*+)"'
+# One field per match: a comma, then a quoted run and what follows it, or
+# anything up to the next comma.  A comma is put in front of the line so that every
+# field, the first included, starts with one, and an empty line still yields one
+# (empty) field.
+_FIELD_PATTERN = ",(" + _QUOTED + "[^,]*+|[^,]*+)"
 
 
 def quote_count(line: Column) -> Column:
@@ -27,17 +30,18 @@ def has_unclosed_quote(line: Column) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    """Remove the enclosing quotes of a quoted field and undouble inner quotes."""
-    inner = F.substr(field, F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Remove the enclosing quotes, undouble inner ones, and keep text after the closing quote."""
+    inner = F.replace(F.regexp_extract(field, "^" + _QUOTED, 1), F.lit('""'), F.lit('"'))
+    rest = F.regexp_replace(field, "^" + _QUOTED, "")
+    return F.when(field.startswith('"'), F.concat(inner, rest)).otherwise(field)
 
 
 def split_csv(line: Column) -> Column:
     """Split a CSV line into an array of string fields.
 
     Fields are never trimmed and empty fields are empty strings.  A field
-    that starts with a double quote runs to its closing quote; the enclosing
-    quotes are removed and doubled quotes inside become one.  The result is
+    that starts with a double quote runs to its closing quote and on to the next
+    comma; the enclosing quotes are removed and doubled quotes inside become one.  The result is
     null when the line holds an unclosed quote (an odd number of quotes).
     Lines without any quote, the common case, take the plain ``split`` path.
     """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A decimal number with optional sign, fraction and exponent, or NaN or
 # Infinity with an optional sign.  Anything else ('n/a', '-', '12,5', '')
 # is not a number.
-_NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)$"
+_NUMBER = r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|Infinity)\z"
 
 
 def to_double(text: Column) -> Column:

@@ -23,8 +23,9 @@ split AS (
     CASE WHEN odd_quotes THEN NULL
          WHEN strpos(line_text, '"') = 0 THEN string_split(line_text, ',')
          ELSE list_transform(
-                regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"|[^,]*)', 1),
-                lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END)
+                regexp_extract_all(',' || line_text, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
+                lambda x: CASE WHEN starts_with(x, '"') THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                     || regexp_replace(x, '^"(?:[^"]|"")*"', '') ELSE x END)
     END AS fields
   FROM lines
 )"""
@@ -576,8 +577,9 @@ msgs AS (
               WHEN (length(msg_value) - length(replace(msg_value, '"', ''))) % 2 = 1 THEN NULL
               WHEN strpos(msg_value, '"') = 0 THEN string_split(msg_value, ',')
               ELSE list_transform(
-                regexp_extract_all(',' || msg_value, ',("(?:[^"]|"")*"|[^,]*)', 1),
-                lambda x: CASE WHEN starts_with(x, '"') THEN replace(x[2:-2], '""', '"') ELSE x END)
+                regexp_extract_all(',' || msg_value, ',("(?:[^"]|"")*"[^,]*|[^,]*)', 1),
+                lambda x: CASE WHEN starts_with(x, '"') THEN replace(regexp_extract(x, '^"((?:[^"]|"")*)"', 1), '""', '"')
+                     || regexp_replace(x, '^"(?:[^"]|"")*"', '') ELSE x END)
          END AS fields
   FROM quote_messages
 ),""" + f"""

@@ -90,3 +90,18 @@ def test_merge_right_wins(spark):
                                 ({"a": "1"}, None)], "l map<string,string>, r map<string,string>")
     got = [r[0] for r in df.select(maps.merge_right_wins(F.col("l"), F.col("r"))).collect()]
     assert got == [{"a": "2", "b": "1"}, {"a": None, "b": "1"}, {"a": "1"}]
+
+
+def test_csv_keeps_text_after_a_closing_quote_and_takes_long_fields(spark):
+    from barworks.functions.csv import split_csv
+
+    long = "x" * 100_000
+    lines = ['a,"14656"\r', '"b""c"d,e', f'"{long}",1', '"' + '""' * 50_000 + '",2', 'x"y,"z']
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(lines)], "i int, t string")
+    got = [r[0] for r in df.select(split_csv(F.col("t")), "i").orderBy("i").collect()]
+    assert got == [["a", "14656\r"], ['b"cd', "e"], [long, "1"], ['"' * 50_000, "2"], ['x"y', '"z']]
+
+
+def test_a_number_with_a_line_break_is_not_a_number(spark):
+    df = spark.createDataFrame([("20.5\n",), ("20.5",)], "t string")
+    assert sorted(str(r[0]) for r in df.select(to_double(F.col("t"))).collect()) == ["20.5", "None"]
