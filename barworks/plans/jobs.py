@@ -53,14 +53,15 @@ def run_yearly_averages(
     Writes ``rejected`` (lines with their reason), ``yearly`` (unsorted),
     ``yearly_sorted`` (by symbol, then year as text) and ``yearly_nested``
     (year, (year, record)).  With ``strict_numbers`` a valid line whose Close
-    is missing or not a number stops the job before anything is written.
+    is not a number stops the job before anything is written; a file without a
+    Close column does not.
     Returns symbol, year, n, avg_close, first_line_id, endpoint_close.
     """
     _require(input_dir=input_dir, output_dir=output_dir)
     checked = prices.checked(spark, input_dir)
     closes = parse.close_records(checked)
     if strict_numbers:
-        bad = closes.filter(F.col("close").isNull()).select("line_id", "close_text").limit(1).collect()
+        bad = closes.filter(F.col("close_text").isNotNull() & F.col("close").isNull()).select("line_id", "close_text").limit(1).collect()
         if bad:
             raise StrictValueError(f"Close is not a number on line {bad[0]['line_id']}: {bad[0]['close_text']!r}")
     _parquet(validate.rejected(checked).select("line_id", "file_id", "symbol", "line_no", "line_text", "reason"),
@@ -91,14 +92,16 @@ def run_swing_report(
     ``bars_by_date`` (sorted by symbol, date, line), ``widest_per_date``,
     ``widest_per_year`` (sorted by year text), ``endpoint_by_year`` (sorted),
     ``summary`` (per symbol) and ``overall`` (totals and the widest day).  With ``strict_values`` a Date that is not a date or a
-    High, Low or Close that is missing or not a number stops the job before
-    anything is written.  Returns the per-symbol summary.
+    High, Low or Close that is not a number stops the job before anything is
+    written; columns that a file does not have are not checked.  Returns the per-symbol summary.
     """
     _require(input_dir=input_dir, output_dir=output_dir)
     parsed = parse.keyed_by_date(prices.checked(spark, input_dir))
     if strict_values:
         bad_date = F.col("date_text").isNotNull() & F.col("trade_date").isNull()
-        bad_number = F.col("high").isNull() | F.col("low").isNull() | F.col("close").isNull()
+        bad_number = F.lit(False)
+        for name in ("High", "Low", "Close"):
+            bad_number = bad_number | (get(F.col("rec"), name).isNotNull() & F.col(name.lower()).isNull())
         bad = parsed.filter(bad_date | bad_number).select("line_id").limit(1).collect()
         if bad:
             raise StrictValueError(f"bad date or number on line {bad[0]['line_id']}")
@@ -152,19 +155,22 @@ def swing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest(
     spark: SparkSession, lines: DataFrame, files: DataFrame, table_dir: str, headers: DataFrame | None = None
-) -> str:
+) -> str | None:
     """Load the files of ``lines`` not yet loaded into the bar table at ``table_dir``.
 
     Bars go to ``bars`` partitioned by symbol and year, quarantined lines to
     ``quarantine``; both carry the load id.  The load is committed last, with
     the ids of the files it covered, so files already committed are skipped
-    and a stopped load is redone on the next run.  ``headers`` (one row per
+    and a stopped load is redone on the next run.  With no new file nothing is
+    written.  ``headers`` (one row per
     file, as ``validate.file_headers`` gives) may cover more files than
-    ``lines``; by default they are taken from ``lines``.  Returns the load id.
+    ``lines``; by default they are taken from ``lines``.  Returns the load id, None without new files.
     """
     done = committed.commits(spark, table_dir)
     if done is not None and "file_id" in done.columns:
         lines = lines.join(done.select("file_id"), "file_id", "left_anti")
+    if lines.isEmpty():
+        return None
     load_id = committed.new_load_id()
     loaded, quarantined = loaded_and_quarantined(lines, files, headers)
     year = calendar_year(F.col("trade_date"))
@@ -203,9 +209,12 @@ def ingest_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return committed_bars(spark, table_dir)
 
 
-def upsert(spark: SparkSession, incoming: DataFrame, table_dir: str) -> DataFrame:
+def upsert(spark: SparkSession, incoming: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
     """Merge ``incoming`` bars into the current-bar table at ``table_dir``.
 
+    ``load_id`` names the load that ``incoming`` comes from; it is committed
+    together with the merged rows, so `merge_loads` never merges it again.
+
     The table is partitioned by trade year.  Only the years ``incoming``
     touches are read, merged and written as a new version; the others keep
     their latest committed version.  Returns the whole current table.
@@ -215,10 +224,28 @@ def upsert(spark: SparkSession, incoming: DataFrame, table_dir: str) -> DataFram
     if current is not None:
         current = current.filter(F.col("year").isin(touched))
     merged = merge_bars(current, incoming)
-    committed.write_partitions(merged, table_dir, "year", touched)
+    committed.write_partitions(merged, table_dir, "year", touched, load_id)
     return committed.current_partitions(spark, table_dir, "year")
 
 
+def merge_loads(spark: SparkSession, ingest_dir: str, table_dir: str) -> None:
+    """Merge every committed load that the current-bar table does not have yet, oldest first.
+
+    A run may stop between the commit of a load and its merge; the next run finds
+    the load here.
+    """
+    loads = committed.commits(spark, ingest_dir)
+    if loads is None:
+        return
+    merged = committed.commits(spark, table_dir)
+    if merged is not None:
+        loads = loads.join(merged.select(F.col("source_load").alias("load_id")), "load_id", "left_anti")
+    # one row per load, not per file
+    waiting = loads.groupBy("load_id").agg(F.min("committed_at").alias("at")).orderBy("at", "load_id")
+    for row in waiting.collect():
+        upsert(spark, committed_bars(spark, ingest_dir, row["load_id"]), table_dir, row["load_id"])
+
+
 def landing_batches(files: DataFrame, n_batches: int) -> list[tuple[object, object]]:
     """Up to ``n_batches`` landing-time ranges [start, end), in landing order.
 
@@ -239,16 +266,20 @@ def upsert_batches(
     spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, n_batches: int,
     headers: DataFrame | None = None,
 ) -> DataFrame:
-    """Ingest files batch by batch in landing order, merging each batch into the current bars."""
-    current = None
+    """Ingest files batch by batch in landing order, merging each batch into the current bars.
+
+    A run that stopped anywhere is continued by the next one with the same ``root``.
+    """
+    merge_loads(spark, f"{root}/ingest", f"{root}/current")
     for start, end in landing_batches(files, n_batches):
         in_batch = F.col("landed_at") >= F.lit(start)
         if end is not None:
             in_batch = in_batch & (F.col("landed_at") < F.lit(end))
         batch_files = files.filter(in_batch)
         batch_lines = lines.join(batch_files.select("file_id"), "file_id", "left_semi")
-        load_id = ingest(spark, batch_lines, batch_files, f"{root}/ingest", headers)
-        current = upsert(spark, committed_bars(spark, f"{root}/ingest", load_id), f"{root}/current")
+        ingest(spark, batch_lines, batch_files, f"{root}/ingest", headers)
+        merge_loads(spark, f"{root}/ingest", f"{root}/current")
+    current = committed.current_partitions(spark, f"{root}/current", "year")
     if current is None:
         raise FileNotFoundError("no landed files to load")
     return current

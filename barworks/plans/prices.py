@@ -22,27 +22,18 @@ from barworks.sources import tables
 # -- line-level building blocks ------------------------------------------------
 
 
-def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+def lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines as stored: line_id, file_id, symbol, line_no, line_text."""
     return tables.price_lines(spark, data_dir).select("line_id", "file_id", "symbol", "line_no", "line_text")
 
 
-def lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw lines, spread over the cores when the scan alone would not."""
-    return tables.spread(raw_lines(spark, data_dir), "line_id")
-
-
 def file_headers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's header, read by a scan filtered to line 0 and never spread."""
-    return validate.file_headers(raw_lines(spark, data_dir))
+    """Each file's header, read by a scan filtered to line 0."""
+    return validate.file_headers(lines(spark, data_dir))
 
 
 def checked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line with its header and the outcome of the four checks.
-
-    Headers come straight from the scan (one short row per file), so they
-    are never spread.
-    """
+    """Every line with its header and the outcome of the four checks."""
     return validate.checked_lines(lines(spark, data_dir), file_headers(spark, data_dir))
 
 

@@ -22,27 +22,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, key: str) -> DataFrame:
-    """Spread rows over the cluster's cores when the scan yields fewer tasks.
-
-    A table stored as a few large row groups is read by a few tasks only,
-    which leaves CPU-heavy parsing on a few cores.  When the scan would keep
-    fewer than half of the cores busy, the rows are hash-partitioned on
-    ``key`` (a unique id, so no key is hot) into as many partitions as the
-    cluster has cores.  A large table already arrives in many splits, and
-    then nothing changes.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # sessions without RDD access (Spark Connect) plan the scan as it is
-        return df
-    if splits * 2 > cores:
-        return df
-    return df.repartition(cores, key)
-
-
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per line of a landed CSV file."""
     return read_table(spark, data_dir, PRICE_LINES)

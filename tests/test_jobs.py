@@ -124,3 +124,37 @@ def test_approx_dates_within_bound(spark):
         n = exact[symbol]
         assert row["exact_bars"] == bars[symbol]
         assert abs(row["approx_dates"] - n) <= (2 if n < 40 else 0.05 * n)
+
+
+@pytest.mark.parametrize("stop", [0, 1])
+def test_upsert_continues_after_a_stop_before_a_merge(spark, landed, scratch, monkeypatch, stop):
+    lines, files = prices.lines(spark, landed), tables.price_files(spark, landed)
+    expected = spark_rows(jobs.upsert_batches(spark, lines, files, os.path.join(scratch, "whole"), 3))
+    root, merge, calls = os.path.join(scratch, "stopped"), jobs.upsert, []
+
+    def stopping(*args):
+        if len(calls) == stop:
+            raise KeyboardInterrupt
+        calls.append(1)
+        return merge(*args)
+
+    monkeypatch.setattr(jobs, "upsert", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        jobs.upsert_batches(spark, lines, files, root, 3)
+    monkeypatch.setattr(jobs, "upsert", merge)
+    assert spark_rows(jobs.upsert_batches(spark, lines, files, root, 3)) == expected
+    assert spark_rows(jobs.upsert_batches(spark, lines, files, root, 3)) == expected
+
+
+def test_a_numeric_symbol_stays_text(spark, scratch):
+    folder, bar = os.path.join(scratch, "landed"), ["Date,Open,High,Low,Close,Volume", "2015-01-05,1,2,1,1.5,9"]
+    write_landed(spark, folder, {1: ("0700", bar)}, {1: dt.datetime(2024, 1, 5)})
+    assert [r["symbol"] for r in jobs.ingest_price_files(spark, folder).collect()] == ["0700"]
+    assert [r["symbol"] for r in jobs.upsert_daily_bars(spark, folder).collect()] == ["0700"]
+
+
+def test_strict_values_ignore_columns_that_a_file_does_not_have(spark, scratch):
+    folder = os.path.join(scratch, "landed")
+    write_landed(spark, folder, {1: ("ABC", ["date,close", "2015-01-05,1.5"])}, {1: dt.datetime(2024, 1, 5)})
+    jobs.run_yearly_averages(spark, folder, os.path.join(scratch, "yearly"), strict_numbers=True)
+    jobs.run_swing_report(spark, folder, os.path.join(scratch, "swing"), strict_values=True)
