@@ -155,10 +155,9 @@ def mask_credentials(docs: DataFrame, mask: str = "[credential]") -> DataFrame:
 
     masked = F.aggregate("credentials", begin, step, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))
     changed = F.size("credentials") > 0
-    return docs.withColumns({
-        "text": F.when(changed, masked).otherwise(text),
-        "n_chars": F.when(changed, F.length(masked).cast("long")).otherwise(F.col("n_chars")),
-    })
+    # one after the other: the new length is that of the new text
+    docs = docs.withColumn("text", F.when(changed, masked).otherwise(text))
+    return docs.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
 
 
 def document_credentials(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,6 +86,7 @@ def source_targets(sizes: DataFrame, weights: tuple, share: float, repeats: floa
 
 def mix_sources(
     docs: DataFrame,
+    words: Column | None = None,
     weights: tuple = WEIGHTS,
     share: float = SHARE,
     repeats: int = REPEATS,
@@ -95,9 +96,9 @@ def mix_sources(
 ) -> DataFrame:
     """``docs`` with size, source_size, target and taken.
 
-    ``docs`` has doc_id, source, and size or text; other columns are kept, except that
-    those four replace columns of the same name (a ``size`` is taken as the number
-    of words).  ``taken`` is how many of a document's words the mix holds,
+    ``docs`` has doc_id, source and text, or gives the number of ``words`` instead of a
+    text.  Its columns are kept, except that those four replace columns of the same
+    name.  ``taken`` is how many of a document's words the mix holds,
     repeats counted, and never exceeds ``repeats`` times its size.  A source is cut
     into shards of about ``shard_words``, so a large one is spread over tasks.
     The order within a shard depends on the seed, the id and the size alone; a
@@ -105,9 +106,12 @@ def mix_sources(
     taken; a null source is a source; repeated rows count as documents.
     """
     shared_dir(docs.sparkSession)
-    if "size" not in docs.columns:
-        docs = docs.withColumn("size", word_count(F.col("text")))
-    docs = docs.drop("source_size", "target", "taken")
+    kept = [c for c in docs.columns if c.lower() not in ("size", "source_size", "target", "taken")]
+    # the row travels as one column, so no name in it can meet a name used here
+    docs = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept]).alias("_row"), "doc_id", "source",
+        (word_count(F.col("text")) if words is None else words).alias("size"),
+    )
     cell = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "size"), F.lit(1 << 20))
     cells = docs.groupBy("source", cell.alias("cell")).agg(F.sum("size").alias("cell_size")).checkpoint()
 
@@ -149,7 +153,7 @@ def mix_sources(
 
     part = covered(first, F.least(first + rest, length)) + covered(F.lit(0), first + rest - length)
     taken = F.when(length > 0, rounds * F.col("size") + part).otherwise(0).cast("long")
-    return mixed.select(*docs.columns, "source_size", "target", taken.alias("taken"))
+    return mixed.select(*[F.col("_row")[c].alias(c) for c in kept], "size", "source_size", "target", taken.alias("taken"))
 
 
 def _named(source: Column) -> Column:
@@ -160,6 +164,7 @@ def _named(source: Column) -> Column:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that a mix of all sources takes."""
     docs = read_table(spark, data_dir, "documents")
-    return mix_sources(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"))).select(
+    docs = docs.select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    return mix_sources(docs, F.col("words")).select(
         "doc_id", "size", "source_size", "target", "taken"
     )

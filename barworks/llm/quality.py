@@ -213,13 +213,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     return AdditiveModel().fit(np.stack(known["features"].to_list()), known["quality"].to_numpy(dtype=float))
 
 
-def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
-    """``docs`` with ``score``, from 0 to 1: how likely the text is a good one.
+def score_quality(docs: DataFrame, model: AdditiveModel, score: str = "score") -> DataFrame:
+    """``docs`` with a column ``score``, from 0 to 1: how likely the text is a good one.
 
     The score comes from the text alone.  Null texts score like empty ones.  A
-    column that is already named score is replaced.
+    column that already has that name is replaced.
     """
-    return add_text_columns(docs, lambda: lambda texts: [model.score(text_features(texts))], "score double")
+    return add_text_columns(docs, lambda: lambda texts: [model.score(text_features(texts))], f"{score} double")
 
 
 def held_out(doc_id: Column) -> Column:

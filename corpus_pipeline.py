@@ -16,8 +16,8 @@ from barworks.sources.tables import read_table
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
-    scored = quality.score_quality(docs, quality.fit_on_tables(spark, docs, data_dir))
-    return scored.where(F.col("score") >= quality.THRESHOLD).select(*docs.columns)
+    scored = quality.score_quality(docs, quality.fit_on_tables(spark, docs, data_dir), "_quality")
+    return scored.where(F.col("_quality") >= quality.THRESHOLD).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
