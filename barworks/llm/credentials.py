@@ -132,9 +132,11 @@ def find_credentials(
         .groupBy("_doc", "_text")
         .agg(F.array_sort(F.collect_set(span)).alias("credentials"))
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_text"))
+    # hashed before the join, so that texts stay where they are unless they are asked for
+    keyed = docs.withColumn("_key", F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_text"))
     none = F.array().cast(spans.schema["credentials"].dataType)
-    return docs.join(spans, same, "left").select(*docs.columns, F.coalesce("credentials", none).alias("credentials"))
+    return keyed.join(spans, same, "left").select(*docs.columns, F.coalesce("credentials", none).alias("credentials"))
 
 
 def mask_credentials(docs: DataFrame, mask: str = "[credential]") -> DataFrame:
