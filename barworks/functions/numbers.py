@@ -37,37 +37,42 @@ def is_number(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x)
 
 
+# Values from here on are added as doubles: no price is that large.
+_WIDE = 1e13
+
+
 def exact_mean(x: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate: the arithmetic mean of the non-null values of ``x``.
 
-    Finite values are summed as DECIMAL(38,12), which is exact for prices
-    written with up to twelve decimals, so the mean does not depend on how
-    rows are split over tasks or in which order they are added.  The sum is
-    turned into the nearest double once and divided by the count.  NaN, or both
-    infinities, give NaN; one infinity gives that infinity; a value or a sum
-    too large for the decimal falls back to a double sum.  No value gives
+    Values below 1e13 are added as decimals, in two sums: one of their first twelve
+    decimals and one of the next twelve.  So the mean does not depend on how rows
+    are split over tasks or in which order they are added.  Larger values are
+    added as doubles, apart from the rest.  Each sum becomes the nearest double once.  NaN, or
+    both infinities, give NaN; one infinity gives that infinity.  No value gives
     null.  With ``over`` the mean is taken over that window frame instead of
     a group.
     """
     def agg(c: Column) -> Column:
         return c.over(over) if over is not None else c
 
+    def total(c: Column) -> Column:
+        # through text, so the decimal sum becomes the nearest double (a direct
+        # cast divides a long by a power of ten and can round twice)
+        return F.coalesce(agg(F.sum(c)).cast("string").cast("double"), F.lit(0.0))
+
     inf = float("inf")
     finite = is_number(x) & (F.abs(x) != F.lit(inf))
-    as_decimal = x.try_cast("decimal(38,12)")
+    narrow = F.when(finite & (F.abs(x) < F.lit(_WIDE)), x)
+    first = narrow.try_cast("decimal(25,12)")
+    rest = narrow.try_cast("decimal(37,24)") - first
+    wide = F.coalesce(agg(F.sum(F.when(finite & (F.abs(x) >= F.lit(_WIDE)), x))), F.lit(0.0))
     n_nan = agg(F.count(F.when(F.isnan(x), F.lit(1))))
     n_pos = agg(F.count(F.when(x == F.lit(inf), F.lit(1))))
     n_neg = agg(F.count(F.when(x == F.lit(-inf), F.lit(1))))
     n_finite = agg(F.count(F.when(finite, F.lit(1))))
-    n_wide = agg(F.count(F.when(finite & as_decimal.isNull(), F.lit(1))))
-    exact = agg(F.try_sum(F.when(finite, as_decimal)))
-    approx = agg(F.sum(F.when(finite, x)))
-    # through text, so the decimal sum becomes the nearest double (a direct
-    # cast divides a long by a power of ten and can round twice)
-    total = F.coalesce(F.when(n_wide == 0, exact.cast("string").cast("double")), approx)
     return (
         F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
         .when(n_pos > 0, F.lit(inf))
         .when(n_neg > 0, F.lit(-inf))
-        .when(n_finite > 0, total / n_finite)
+        .when(n_finite > 0, (total(first) + total(rest) + wide) / n_finite)
     )

@@ -57,12 +57,21 @@ def test_exact_mean(spark):
 
 
 def test_exact_mean_keeps_values_too_wide_for_the_decimal(spark):
-    # 1e30 has more integer digits than DECIMAL(38,12) holds, so the mean falls back to doubles
+    # 1e30 has more integer digits than a decimal holds
     df = spark.createDataFrame([("g", 1e30), ("g", 1.0), ("h", 1.5), ("h", 2.5)], "k string, x double")
     got = {r[0]: r[1] for r in df.groupBy("k").agg(exact_mean(F.col("x"))).collect()}
     assert got["g"] == pytest.approx(5e29) and got["h"] == 2.0
 
 
+def test_exact_mean_of_tiny_and_of_very_wide_values(spark):
+    tiny = spark.createDataFrame([(1e-13,), (3e-13,)], "x double")
+    assert tiny.agg(exact_mean(F.col("x"))).first()[0] == 2e-13
+    # one value too wide for a decimal leaves the sum of the others exact
+    mixed = spark.createDataFrame([(1e16,)] + [(i / 10,) for i in range(1000)], "x double")
+    means = {mixed.repartition(n).agg(exact_mean(F.col("x"))).first()[0] for n in (1, 3, 8)}
+    assert means == {(1e16 + 49950.0) / 1001}
+
+
 def test_exact_mean_over_a_trailing_window(spark):
     from pyspark.sql import Window
 
