@@ -24,10 +24,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--output", required=True, help="folder for the job's outputs; report jobs need a new one, table jobs continue an existing one")
         return sub
 
-    job("yearly-averages", "validate lines and write yearly means and midpoints").add_argument(
-        "--strict-numbers", action="store_true", help="stop on a Close that is not a number")
-    job("swing-report", "parse bars once and write the swing reports").add_argument(
-        "--strict-values", action="store_true", help="stop on a bad Date, High, Low or Close")
+    averages = job("yearly-averages", "validate lines and write yearly means and midpoints")
+    averages.add_argument("--strict-numbers", action="store_true", help="stop on a Close that is not a number")
+    swings = job("swing-report", "parse bars once and write the swing reports")
+    swings.add_argument("--strict-values", action="store_true", help="stop on a bad Date, High, Low or Close")
+    for report in (averages, swings):
+        report.add_argument("--csv-files", action="store_true", help="the input is a folder of CSV files, not of tables")
+    job("folder-report", "yearly closes and widest days straight from a folder of CSV files")
     job("ingest", "load landed files into the bar table, skipping loaded files")
     job("upsert", "merge landed files into the current-bar table in landing order").add_argument(
         "--batches", type=int, default=1, help="number of landing-order batches")
@@ -60,9 +63,11 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     if args.job == "yearly-averages":
-        result = jobs.run_yearly_averages(spark, args.input, args.output, args.strict_numbers)
+        result = jobs.run_yearly_averages(spark, args.input, args.output, args.strict_numbers, args.csv_files)
     elif args.job == "swing-report":
-        result = jobs.run_swing_report(spark, args.input, args.output, args.strict_values)
+        result = jobs.run_swing_report(spark, args.input, args.output, args.strict_values, args.csv_files)
+    elif args.job == "folder-report":
+        result = jobs.run_folder_report(spark, args.input, args.output)
     elif args.job == "ingest":
         jobs.ingest(spark, prices.lines(spark, args.input), tables.price_files(spark, args.input), args.output,
                     prices.file_headers(spark, args.input))

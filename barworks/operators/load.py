@@ -18,14 +18,13 @@ INGEST_COLUMNS = [
 ]
 
 
-def loaded_and_quarantined(
-    lines: DataFrame, files: DataFrame, headers: DataFrame | None = None
-) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into typed bars and quarantined lines with a reason.
+def judged_bars(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """Each raw line with its typed values, and why it is not loaded (``reason``, else null).
 
     A line is loaded when it passes validation and its High, Low and Close
-    read as numbers (NaN counts); other valid lines are quarantined with
-    reason 'number'.  ``headers`` is as for ``validate.checked_lines``.
+    read as numbers (NaN counts); other valid lines have reason 'number'.
+    Only lines that are not loaded keep their text.  ``headers`` is as for
+    ``validate.checked_lines``.
     """
     checked = validate.checked_lines(lines, headers)
     typed = checked.select(
@@ -38,13 +37,22 @@ def loaded_and_quarantined(
     )
     numbers_ok = F.col("high").isNotNull() & F.col("low").isNotNull() & F.col("close").isNotNull()
     reason = F.coalesce(F.col("reason"), F.when(~numbers_ok, F.lit("number")))
-    judged = typed.withColumn("reason", reason)
+    return typed.withColumn("reason", reason).withColumn(
+        "line_text", F.when(F.col("reason").isNotNull(), F.col("line_text"))
+    )
+
+
+def loaded(judged: DataFrame, files: DataFrame) -> DataFrame:
+    """The loaded lines of ``judged_bars``, stamped with their file's landing time."""
     stamp = files.select("file_id", "landed_at")
-    loaded = judged.filter(F.col("reason").isNull()).join(stamp, "file_id", "left").select(*INGEST_COLUMNS)
-    quarantined = judged.filter(F.col("reason").isNotNull()).select(
+    return judged.filter(F.col("reason").isNull()).join(stamp, "file_id", "left").select(*INGEST_COLUMNS)
+
+
+def quarantined(judged: DataFrame) -> DataFrame:
+    """The lines of ``judged_bars`` that are not loaded, with their reason."""
+    return judged.filter(F.col("reason").isNotNull()).select(
         "line_id", "file_id", "symbol", "line_no", "line_text", "reason"
     )
-    return loaded, quarantined
 
 
 BAR_VALUES = ["line_id", "file_id", "open", "high", "low", "close", "adj_close", "volume", "landed_at"]

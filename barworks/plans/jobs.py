@@ -13,13 +13,15 @@ parse, and a lost executor costs only the tasks of the current stage.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.functions.dates import calendar_year
 from barworks.functions.maps import get
+from barworks.functions.numbers import daily_swing, exact_mean, is_number, to_double
 from barworks.operators import parse, records, swings, validate, yearly
-from barworks.operators.load import INGEST_COLUMNS, loaded_and_quarantined, merge_bars
+from barworks.operators.load import INGEST_COLUMNS, judged_bars, loaded, merge_bars, quarantined
 from barworks.plans import prices, profiles
 from barworks.session import new_folder
 from barworks.sources import committed, tables
@@ -42,11 +44,36 @@ def _parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) ->
     writer.parquet(path)
 
 
+# -- line checks -------------------------------------------------------------------
+
+
+def run_line_checks(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Check landed lines once and write kept and rejected ones side by side.
+
+    Writes ``outcome=clean`` and ``outcome=rejected`` (with the first check that
+    a line fails as ``reason``) under ``output_dir``.  Returns the rejected
+    lines, read back.
+    """
+    _require(input_dir=input_dir, output_dir=output_dir)
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("rejected"))
+    checked = prices.checked(spark, input_dir).select(
+        "line_id", "file_id", "line_no", "line_text", "reason", outcome.alias("outcome")
+    )
+    _parquet(checked, output_dir, ["outcome"])
+    written = spark.read.schema(checked.schema).parquet(output_dir)
+    return written.filter(F.col("outcome") == "rejected").drop("outcome")
+
+
+def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that fail a check, written beside the clean ones in a fresh folder."""
+    return run_line_checks(spark, data_dir, new_folder(spark, "checked_lines"))
+
+
 # -- yearly averages ---------------------------------------------------------------
 
 
 def run_yearly_averages(
-    spark: SparkSession, input_dir: str, output_dir: str, strict_numbers: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, strict_numbers: bool = False, csv_files: bool = False
 ) -> DataFrame:
     """Validate landed lines, parse closes and write the yearly figures.
 
@@ -54,11 +81,11 @@ def run_yearly_averages(
     ``yearly_sorted`` (by symbol, then year as text) and ``yearly_nested``
     (year, (year, record)).  With ``strict_numbers`` a valid line whose Close
     is not a number stops the job before anything is written; a file without a
-    Close column does not.
+    Close column does not.  With ``csv_files`` the input is a folder of price files.
     Returns symbol, year, n, avg_close, first_line_id, endpoint_close.
     """
     _require(input_dir=input_dir, output_dir=output_dir)
-    checked = prices.checked(spark, input_dir)
+    checked = (prices.checked_files if csv_files else prices.checked)(spark, input_dir)
     closes = parse.close_records(checked)
     if strict_numbers:
         bad = closes.filter(F.col("close_text").isNotNull() & F.col("close").isNull()).select("line_id", "close_text").limit(1).collect()
@@ -84,7 +111,7 @@ def yearly_averages_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_swing_report(
-    spark: SparkSession, input_dir: str, output_dir: str, strict_values: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, strict_values: bool = False, csv_files: bool = False
 ) -> DataFrame:
     """Parse lines by date once, then write the swing reports.
 
@@ -93,10 +120,12 @@ def run_swing_report(
     ``widest_per_year`` (sorted by year text), ``endpoint_by_year`` (sorted),
     ``summary`` (per symbol) and ``overall`` (totals and the widest day).  With ``strict_values`` a Date that is not a date or a
     High, Low or Close that is not a number stops the job before anything is
-    written; columns that a file does not have are not checked.  Returns the per-symbol summary.
+    written; columns that a file does not have are not checked.  With
+    ``csv_files`` the input is a folder of price files.  Returns the per-symbol summary.
     """
     _require(input_dir=input_dir, output_dir=output_dir)
-    parsed = parse.keyed_by_date(prices.checked(spark, input_dir))
+    checked = (prices.checked_files if csv_files else prices.checked)(spark, input_dir)
+    parsed = parse.keyed_by_date(checked)
     if strict_values:
         bad_date = F.col("date_text").isNotNull() & F.col("trade_date").isNull()
         bad_number = F.lit(False)
@@ -151,6 +180,36 @@ def swing_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_swing_report(spark, data_dir, new_folder(spark, "swing_report"))
 
 
+# -- report on a folder ----------------------------------------------------------------
+
+
+def run_folder_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Yearly closes and widest days of a folder of price files.
+
+    Writes ``report`` (sorted by year as text, then symbol) and ``rejected`` (file,
+    position, text and reason).  Returns the report: symbol, year, n, avg_close,
+    endpoint_close, widest_date, widest_swing.  Null and NaN swings are never the widest.
+    """
+    _require(input_dir=input_dir, output_dir=output_dir)
+    checked = prices.checked_files(spark, input_dir)
+    _parquet(validate.rejected(checked).select("file_path", "line_no", "line_text", "reason"), f"{output_dir}/rejected")
+    swing = daily_swing(to_double(validate.field("high_pos")), to_double(validate.field("low_pos")))
+    rows = validate.passed(checked).select(
+        "symbol", "line_id", "trade_date", calendar_year(F.col("trade_date")).alias("year"),
+        to_double(validate.field("close_pos")).alias("close"), F.when(is_number(swing), swing).alias("swing"),
+    )
+    widest = F.max(F.when(F.col("swing").isNotNull(), F.struct("swing", (-F.unix_date("trade_date")).alias("days"))))
+    report = rows.groupBy("symbol", "year").agg(
+        F.count(F.lit(1)).alias("n"), exact_mean(F.col("close")).alias("avg_close"), *yearly.endpoint_aggs(), widest.alias("widest")
+    ).select(
+        "symbol", "year", "n", "avg_close",
+        yearly.endpoint_close(F.col("n"), F.col("first_close"), F.col("last_close")).alias("endpoint_close"),
+        F.date_from_unix_date(-F.col("widest.days")).alias("widest_date"), F.col("widest.swing").alias("widest_swing"),
+    )
+    _parquet(report.orderBy("year", "symbol"), f"{output_dir}/report")
+    return spark.read.parquet(f"{output_dir}/report")
+
+
 # -- ingest and upsert ----------------------------------------------------------------
 
 def ingest(
@@ -172,14 +231,17 @@ def ingest(
     if lines.isEmpty():
         return None
     load_id = committed.new_load_id()
-    loaded, quarantined = loaded_and_quarantined(lines, files, headers)
-    year = calendar_year(F.col("trade_date"))
-    (loaded.withColumn("year", year).withColumn("load_id", F.lit(load_id))
-     .hint("rebalance", "symbol", "year")
-     .write.mode("append").partitionBy("symbol", "year").parquet(f"{table_dir}/bars"))
-    (quarantined.withColumn("load_id", F.lit(load_id))
-     .write.mode("append").parquet(f"{table_dir}/quarantine"))
-    committed.commit(spark, table_dir, load_id, lines.select("file_id").distinct())
+    # split and checked once; a partition lost with its executor is computed again
+    judged = judged_bars(lines, headers).persist(StorageLevel.DISK_ONLY)
+    try:
+        (loaded(judged, files).withColumn("year", calendar_year(F.col("trade_date"))).withColumn("load_id", F.lit(load_id))
+         .hint("rebalance", "symbol", "year")
+         .write.mode("append").partitionBy("symbol", "year").parquet(f"{table_dir}/bars"))
+        (quarantined(judged).withColumn("load_id", F.lit(load_id))
+         .write.mode("append").parquet(f"{table_dir}/quarantine"))
+        committed.commit(spark, table_dir, load_id, judged.select("file_id").distinct())
+    finally:
+        judged.unpersist()
     return load_id
 
 

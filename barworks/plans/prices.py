@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.functions.dates import calendar_year, iso_date, year_prefix
-from barworks.functions.csv import has_unclosed_quote, split_csv
+from barworks.functions.csv import has_unclosed_quote
 from barworks.functions.numbers import is_number, midpoint
 from barworks.operators import parse, ranking, swings, validate, yearly
-from barworks.sources import tables
+from barworks.sources import tables, text_files
 
 
 # -- line-level building blocks ------------------------------------------------
@@ -37,6 +37,11 @@ def checked(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.checked_lines(lines(spark, data_dir), file_headers(spark, data_dir))
 
 
+def checked_files(spark: SparkSession, root: str) -> DataFrame:
+    """`checked` for a folder of price files (see ``text_files.landed_lines``)."""
+    return validate.checked_lines(text_files.landed_lines(spark, root))
+
+
 def parsed_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header-free, right-arity lines typed by header name (the bar loader)."""
     return parse.keyed_by_date(checked(spark, data_dir))
@@ -65,11 +70,10 @@ def split_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_csv_with_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's header: the fields of its line 0, and where Date and Close sit."""
-    raw = lines(spark, data_dir)
-    per_file = raw.groupBy("file_id").agg(F.max(F.when(F.col("line_no") == 0, F.col("line_text"))).alias("t"))
-    with_header = per_file.select("file_id", split_csv(F.col("t")).alias("header"))
-    described = with_header.select("file_id", "header", *validate.describe_header(F.col("header")))
-    return described.select("file_id", "header", "n_columns", "date_pos", "close_pos")
+    files = lines(spark, data_dir).select("file_id").distinct()
+    return files.join(file_headers(spark, data_dir), "file_id", "left").select(
+        "file_id", "header", "n_columns", "date_pos", "close_pos"
+    )
 
 
 def drop_unparseable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +106,6 @@ def filter_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate.passed(checked(spark, data_dir)).select(*_RAW)
 
 
-def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that fail a check, with the first check they fail."""
-    return validate.rejected(checked(spark, data_dir)).select(*_RAW, "reason")
-
-
 def calendar_year_of_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar year, as text, of every line whose first field is a date."""
     rows = validate.line_fields(lines(spark, data_dir)).filter(F.col("trade_date").isNotNull())

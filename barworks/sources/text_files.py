@@ -32,14 +32,42 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def split_files(files: DataFrame, root: str) -> DataFrame:
     """One row per line of each whole file in ``files`` (content, _path)."""
-    content = F.col("content")
-    parts = F.split(content, "\n", -1)
-    ends_with_feed = (content == "") | content.endswith("\n")
-    lines = F.when(ends_with_feed, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
     return files.select(
         relative_path(F.col("_path"), root).alias("file_path"),
-        F.posexplode(lines).alias("line_no", "line_text"),
-    ).withColumn("line_no", F.col("line_no").cast("int"))
+        F.posexplode(split_lines(F.col("content"))).alias("line_no", "line_text"),
+    )
+
+
+def split_lines(content: Column) -> Column:
+    """The lines of a whole file, as an array."""
+    parts = F.split(content, "\n", -1)
+    ends_with_feed = (content == "") | content.endswith("\n")
+    return F.when(ends_with_feed, F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
+
+
+def file_number(path: Column) -> Column:
+    """The number that a file is named for; null when its name is no number."""
+    return F.regexp_extract(path, r"/(\d+)\.[^/.]*$", 1).try_cast("bigint")
+
+
+def landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of a folder of price files, with the columns of the landed table.
+
+    A file lies in a folder named for its symbol and is itself named for its
+    number, ``file_id``.  ``line_id`` is made from that number and the position, so it
+    rises through the files in order.
+    """
+    lines = read_lines(spark, root)
+    path = F.concat(F.lit("/"), F.col("file_path"))
+    number = file_number(path)
+    return lines.select(
+        (number.cast("decimal(19,0)") * F.lit(10**9).cast("decimal(10,0)") + F.col("line_no")).alias("line_id"),
+        number.alias("file_id"),
+        F.regexp_extract(path, r"([^/]*)/[^/]*$", 1).alias("symbol"),
+        "line_no",
+        "line_text",
+        "file_path",
+    )
 
 
 _SCHEME = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"

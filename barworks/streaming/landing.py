@@ -1,86 +1,117 @@
 """Load price files as a stream while they land in a folder.
 
-The file source hands each new file to exactly one micro-batch and reads it
-whole, so every file is judged with its own header (its first line) exactly
-as the batch load judges it.  Each micro-batch numbers its lines, looks up each
-file in the landing manifest (file id, symbol, landing time) and each line in
-the landing sequence (line id), then appends loaded bars and quarantined
-lines under a fresh attempt id and commits them with the batch id.  Readers
-take the latest committed attempt of each batch, so a replayed batch counts
-once and a restart from the checkpoint loads every file exactly once.
+The file source hands over each new file whole, so a file is judged with its
+own header (its first line) exactly as the batch load judges it.  A file
+is named for its id.  Its symbol and landing time come from the landing manifest and its
+line ids from the landing sequence, both read anew in every micro-batch.  A file that
+lands before its rows there is set aside and tried again with every later
+micro-batch and whenever the stream starts.
+
+Every load appends its rows under a fresh load id and commits last, with the
+files that it covered.  Readers see committed loads only and committed files are never loaded
+again, so a stop at any point neither loses nor repeats a file.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barworks.operators.load import INGEST_COLUMNS, loaded_and_quarantined
+from barworks.operators.load import judged_bars, loaded, quarantined
 from barworks.sources import committed
-from barworks.sources.text_files import split_files
+from barworks.sources.text_files import file_number, split_lines
 
 
 def watch_folder(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """New files under ``root`` as a stream of whole files (content, _path)."""
+    """New files under ``root`` as a stream of whole files (path, content)."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     raw = reader.text(root, wholetext=True)
-    return raw.select(F.col("value").alias("content"), F.col("_metadata.file_path").alias("_path"))
+    return raw.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
-def line_registry(line_ids: DataFrame) -> DataFrame:
-    """One row per file: its line ids in line order (file_id, ids).
+def with_landing_rows(arrived: DataFrame, files: DataFrame, line_ids: DataFrame) -> DataFrame:
+    """``arrived`` (path, content) with file_id, symbol, landed_at, its ``lines`` and their ``ids``.
 
-    A file's lines are few, so its ids fit one row; a micro-batch then joins
-    a table with one row per file instead of one per line.
+    ``ready`` tells whether the manifest knows the file and every line has its id.
+    """
+    named = arrived.select("*", file_number(F.col("path")).alias("file_id"), split_lines(F.col("content")).alias("lines"))
+    # file ids rise with time, so a range skips most of the landing sequence
+    first, last = named.agg(F.min("file_id"), F.max("file_id")).first()
+    near = line_ids.filter(F.col("file_id").between(F.lit(first), F.lit(last)))
+    in_order = F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line_id"))), lambda e: e["line_id"])
+    ids = near.join(named.select("file_id"), "file_id", "left_semi").groupBy("file_id").agg(in_order.alias("ids"))
+    known = named.join(files.select("file_id", "symbol", "landed_at"), "file_id", "left").join(ids, "file_id", "left")
+    n_ids = F.when(F.col("ids").isNull(), 0).otherwise(F.size("ids"))
+    return known.withColumn("ready", F.col("landed_at").isNotNull() & (n_ids >= F.size("lines")))
+
+
+def load_files(
+    spark: SparkSession, arrived: DataFrame | None, files: DataFrame, line_ids: DataFrame, out_dir: str
+) -> None:
+    """Load whole files (path, content), and those set aside earlier, into ``out_dir``.
+
+    ``files`` is the manifest (file_id, symbol, landed_at) and ``line_ids`` the landing
+    sequence (file_id, line_no, line_id).  Bars go to ``bars``, other lines to
+    ``quarantine``, and files without their rows yet to ``waiting``.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line_id")))
-    return line_ids.groupBy("file_id").agg(F.transform(ordered, lambda e: e["line_id"]).alias("ids"))
-
-
-def load_batch(batch: DataFrame, root: str, files: DataFrame, registry: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Loaded bars and quarantined lines of one micro-batch of whole files."""
-    numbered = split_files(batch, root)
-    manifest = files.select("file_path", "file_id", "symbol", "landed_at")
-    lines = (
-        numbered.join(manifest, "file_path")
-        .join(registry, "file_id", "left")
-        .select(F.get(F.col("ids"), F.col("line_no")).alias("line_id"), "file_id", "symbol", "line_no", "line_text")
+    waiting = committed.read_or_none(spark, f"{out_dir}/waiting")
+    sources = [df.withColumn("waited", F.lit(df is waiting)) for df in (waiting, arrived) if df is not None]
+    if not sources:
+        return
+    new = sources[0] if len(sources) == 1 else sources[0].unionByName(sources[1])
+    done = committed.commits(spark, out_dir)
+    if done is not None:
+        new = new.join(done.select("path"), "path", "left_anti")
+    # a stop may have set a file aside twice
+    new = new.groupBy("path").agg(F.first("content").alias("content"), F.max("waited").alias("waited"))
+    batch = with_landing_rows(new, files, line_ids).persist(StorageLevel.DISK_ONLY)
+    late = batch.filter(~F.col("ready") & ~F.col("waited")).select("path", "content")
+    ready = batch.filter("ready")
+    lines = ready.select("file_id", "symbol", "ids", F.posexplode("lines").alias("line_no", "line_text")).select(
+        F.get("ids", F.col("line_no")).alias("line_id"), "file_id", "symbol", "line_no", "line_text"
     )
-    return loaded_and_quarantined(lines, manifest)
+    judged = judged_bars(lines).persist(StorageLevel.DISK_ONLY)
+    try:
+        if not late.isEmpty():
+            late.write.mode("append").parquet(f"{out_dir}/waiting")
+        if not ready.isEmpty():
+            load_id = committed.new_load_id()
+            for name, rows in (("bars", loaded(judged, files)), ("quarantine", quarantined(judged))):
+                rows.withColumn("load_id", F.lit(load_id)).write.mode("append").parquet(f"{out_dir}/{name}")
+            committed.commit(spark, out_dir, load_id, ready.select("path"))
+    finally:
+        judged.unpersist()
+        batch.unpersist()
 
 
 def start_landed_files(
     spark: SparkSession,
     root: str,
-    files: DataFrame,
-    line_ids: DataFrame,
+    read_files: Callable[[], DataFrame],
+    read_line_ids: Callable[[], DataFrame],
     out_dir: str,
     checkpoint_dir: str,
     max_files_per_trigger: int | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Watch ``root`` and load each new file into ``out_dir``/bars and /quarantine.
+    """Watch ``root`` and load each new file into ``out_dir`` (see ``load_files``).
 
-    ``line_ids`` (file_id, line_no, line_id) is the landing sequence; it is
-    folded to one row per file and written once under ``out_dir`` before the
-    stream starts.
+    ``read_files`` and ``read_line_ids`` open the manifest and the landing sequence as they
+    are at that moment.
     """
-    registry_path = f"{out_dir}/_line_registry/{committed.new_load_id()}"
-    line_registry(line_ids).write.mode("errorifexists").parquet(registry_path)
-    registry = spark.read.parquet(registry_path)
-    stream = watch_folder(spark, root, max_files_per_trigger)
-
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        loaded, quarantined = load_batch(batch, root, files, registry)
-        committed.write_batch_once(
-            {"bars": loaded.select(*INGEST_COLUMNS), "quarantine": quarantined}, out_dir, batch_id
-        )
+    def load(arrived: DataFrame | None) -> None:
+        load_files(spark, arrived, read_files(), read_line_ids(), out_dir)
 
+    load(None)
     return (
-        stream.writeStream.foreachBatch(write_batch)
+        watch_folder(spark, root, max_files_per_trigger)
+        .writeStream.foreachBatch(lambda batch, _: load(batch))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(**(trigger or {"processingTime": "10 seconds"}))
         .start()
@@ -89,7 +120,7 @@ def start_landed_files(
 
 def read_loaded(spark: SparkSession, out_dir: str, part: str = "bars") -> DataFrame:
     """What ``start_landed_files`` committed: ``bars`` or ``quarantine``."""
-    rows = committed.committed_batches(spark, out_dir, part)
+    rows = committed.committed_rows(spark, out_dir, part)
     if rows is None:
         raise FileNotFoundError(f"nothing committed under {out_dir}")
-    return rows
+    return rows.drop("load_id")

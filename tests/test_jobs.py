@@ -75,14 +75,13 @@ def test_ingest_skips_loaded_files_and_recovers_a_stopped_load(spark, landed, sc
     first = lines.filter(F.col("file_id") <= 2)
     jobs.ingest(spark, first, files, table)
     # a load that stopped after writing its rows but before committing
-    loaded, _ = jobs.loaded_and_quarantined(lines, files)
+    loaded = jobs.loaded(jobs.judged_bars(lines), files)
     (loaded.withColumn("year", F.year("trade_date").cast("string")).withColumn("load_id", F.lit("stopped"))
      .write.mode("append").partitionBy("symbol", "year").parquet(f"{table}/bars"))
     jobs.ingest(spark, lines, files, table)
     jobs.ingest(spark, lines, files, table)  # nothing new: every file is committed
     got = jobs.committed_bars(spark, table)
-    once = jobs.loaded_and_quarantined(lines, files)[0]
-    assert spark_rows(got) == spark_rows(once)
+    assert spark_rows(got) == spark_rows(loaded)
     # the stopped load never committed, and a load with no new file commits nothing
     assert committed.commits(spark, table).select("load_id").distinct().count() == 2
     reasons = {r["reason"] for r in jobs.committed_quarantine(spark, table).collect()}

@@ -10,7 +10,7 @@ from barworks.plans import history, prices, profiles, quality
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
 REPORTS = [
-    prices.filter_bad_records, prices.rejected_records, prices.key_by_year, prices.parse_keyed_by_date,
+    prices.filter_bad_records, prices.key_by_year, prices.parse_keyed_by_date,
     prices.yearly_avg_close, prices.yearly_endpoint_close, prices.max_swing_per_date, prices.max_swing_overall,
     prices.record_counts, prices.revised_bars, prices.sort_by_year, quality.reject_summary_by_file,
     quality.header_layouts, profiles.join_left_merge, profiles.fold_joined_by_key, history.monthly_bars,

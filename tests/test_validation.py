@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from barworks.plans import prices
+from barworks.plans import jobs, prices
 from tests.builders import SEVEN_BARS, write_landed
 
 # Made-up, deliberately spoiled price lines for the test: (line text, reason or
@@ -40,7 +40,7 @@ def dirty(spark, tmp_path_factory):
 
 
 def test_each_line_has_its_reason(spark, dirty):
-    reasons = {r["line_no"]: r["reason"] for r in prices.rejected_records(spark, dirty).collect()}
+    reasons = {r["line_no"]: r["reason"] for r in jobs.rejected_records(spark, dirty).collect()}
     assert reasons.pop(0) == "header"
     for offset, (text, expected) in enumerate(DIRTY, start=2):
         assert reasons.get(offset) == expected, text
@@ -49,12 +49,12 @@ def test_each_line_has_its_reason(spark, dirty):
 def test_reasons_are_the_four_checks(spark, dirty):
     from barworks.operators.validate import REASONS
 
-    assert {r["reason"] for r in prices.rejected_records(spark, dirty).collect()} == set(REASONS)
+    assert {r["reason"] for r in jobs.rejected_records(spark, dirty).collect()} == set(REASONS)
 
 
 def test_kept_and_rejected_partition_the_lines(spark, dirty):
     kept = {r[0] for r in prices.filter_bad_records(spark, dirty).select("line_id").collect()}
-    rejected = {r[0] for r in prices.rejected_records(spark, dirty).select("line_id").collect()}
+    rejected = {r[0] for r in jobs.rejected_records(spark, dirty).select("line_id").collect()}
     everything = {r[0] for r in prices.lines(spark, dirty).select("line_id").collect()}
     assert not kept & rejected and kept | rejected == everything
 
@@ -112,7 +112,7 @@ def test_header_without_date_gives_no_bars(spark, tmp_path):
 def test_header_with_unclosed_quote_rejects_the_file(spark, tmp_path):
     folder = str(tmp_path)
     write_landed(spark, folder, {1: ("XYZ", ['"Date,Open', "2015-01-02,1", '2015-01-02,"1'])})
-    reasons = sorted(r["reason"] for r in prices.rejected_records(spark, folder).collect())
+    reasons = sorted(r["reason"] for r in jobs.rejected_records(spark, folder).collect())
     assert reasons == ["arity", "quote", "quote"]
 
 
