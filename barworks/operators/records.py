@@ -23,23 +23,6 @@ from barworks.functions.maps import merge_right_wins
 from barworks.operators import ranking
 
 
-def keyed_records(spark, prefix: str, n: int, copies: int = 1, slices: int | None = None) -> DataFrame:
-    """``n`` keyed one-field records, each repeated ``copies`` times.
-
-    Record ``i`` has key ``tupe-<i>`` and the single entry ``<prefix>:<i>`` ->
-    ``<prefix><i>``; ``slices`` sets the number of partitions.  Useful to try
-    joins and merges on records whose outcome is known.
-    """
-    base = spark.range(0, n, 1, slices) if slices else spark.range(0, n)
-    i = F.col("id").cast("string")
-    records = base.select(
-        F.concat(F.lit("tupe-"), i).alias("symbol"),
-        F.create_map(F.concat(F.lit(f"{prefix}:"), i), F.concat(F.lit(prefix), i)).alias("attrs"),
-        F.explode(F.sequence(F.lit(1), F.lit(copies))).alias("_copy"),
-    )
-    return records.drop("_copy")
-
-
 def join_records(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
     """Pair left and right records whose ``symbol`` is exactly equal.
 

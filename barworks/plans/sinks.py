@@ -59,11 +59,12 @@ def pairs_text(rows: DataFrame, nested: bool = False) -> DataFrame:
 
 
 def write_records_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write every bar as a text line of name=value pairs, without keys."""
+    """Write every bar as a text line of name=value pairs, and read the lines back."""
     out = output_dir or new_folder(spark, "records_text")
     lines = records_text(prices.bar_rows(spark, data_dir))
     text_files.write_text(lines.select("line_out"), out)
-    return lines
+    # values may hold carriage returns, so lines end at line feeds only
+    return spark.read.schema("line_out string").text(out, lineSep="\n")
 
 
 def yearly_first_records(spark: SparkSession, data_dir: str) -> DataFrame:

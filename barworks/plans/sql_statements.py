@@ -535,13 +535,12 @@ SELECT symbol, trade_date, line_id, file_id, open, high, low, close, adj_close,
 FROM ranked WHERE r = 1"""
 
 SCAN_TEXT_LINES = """
-SELECT f.file_path, l.line_no, l.line_text FROM price_lines l JOIN price_files f USING (file_id)"""
+SELECT regexp_replace(f.file_path, '[^/]*$', '') || f.file_id || '.csv' AS file_path, l.line_no, l.line_text FROM price_lines l JOIN price_files f USING (file_id)"""
 
 STREAM_LANDED_FILES = INGEST_PRICE_FILES
 
 WRITE_RECORDS_TEXT = f"""WITH {_PARSED}
-SELECT line_id,
-       '{{' || array_to_string(list_transform(map_entries(rec), lambda e: e.key || '=' ||
+SELECT '{{' || array_to_string(list_transform(map_entries(rec), lambda e: e.key || '=' ||
            CASE WHEN e.key = 'Date' THEN strftime(trade_date, '%Y-%m-%d') ELSE coalesce(e.value, 'null') END),
          ', ') || '}}' AS line_out
 FROM bars"""

@@ -125,16 +125,3 @@ def test_updates_apply_in_time_order(spark, tmp_path):
     assert (row["n_updates"], row["last_upd_id"]) == (3, 13)
     again = jobs.merge_profile_updates(spark, folder).collect()
     assert [tuple(r) for r in again] == [tuple(row)]
-
-
-def test_generated_records_join_like_the_built_in_cases(spark):
-    from barworks.operators import records
-
-    left = records.keyed_records(spark, "First", 4, copies=2, slices=2).withColumn("rec_id", F.monotonically_increasing_id())
-    right = records.keyed_records(spark, "Second", 6, slices=2).withColumn("upd_id", F.monotonically_increasing_id())
-    assert left.count() == 8
-    assert records.join_records(left, right, "inner").count() == 8
-    assert records.join_records(right.withColumnRenamed("upd_id", "rec_id"),
-                                left.withColumnRenamed("rec_id", "upd_id"), "left").count() == 10
-    (row,) = left.filter("symbol = 'tupe-3'").limit(1).collect()
-    assert row["attrs"] == {"First:3": "First3"}

@@ -17,10 +17,10 @@ def seven(spark, tmp_path_factory):
 
 def test_record_lines(spark, seven, scratch):
     out = os.path.join(scratch, "records")
-    got = {r["line_id"]: r["line_out"] for r in sinks.write_records_text(spark, seven, output_dir=out).collect()}
-    assert got[1002] == "{Date=2015-06-03, Open=20.0, High=24.0, Low=19.0, Close=20.0, Volume=100}"
-    written = sorted(r[0] for r in spark.read.text(out).collect())
-    assert written == sorted(got.values())
+    got = sinks.write_records_text(spark, seven, output_dir=out)
+    assert got.columns == ["line_out"] and got.count() == 7
+    assert "{Date=2015-06-03, Open=20.0, High=24.0, Low=19.0, Close=20.0, Volume=100}" in {r[0] for r in got.collect()}
+    assert all(out in path for path in got.inputFiles())
     with pytest.raises(Exception):
         sinks.write_records_text(spark, seven, output_dir=out)
 
