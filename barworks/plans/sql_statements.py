@@ -696,7 +696,89 @@ SELECT file_id, min(symbol) AS symbol, line_text, count(*) AS n_copies, min(line
        max(line_no) AS last_line_no
 FROM price_lines GROUP BY file_id, line_text HAVING count(*) > 1"""
 
+# -- market reports ------------------------------------------------------------------------------------
+
+_CURRENT_DAYS = _LOADED + """,
+current_days AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY symbol, trade_date ORDER BY landed_at DESC, line_id DESC) AS r
+    FROM loaded) WHERE r = 1
+),
+priced AS (SELECT * FROM current_days WHERE isfinite(close) AND close > 0)"""
+
+SYMBOL_RISK_REPORT = f"""WITH {_CURRENT_DAYS},
+steps AS (
+  SELECT *, ln(close / lag(close) OVER w) AS step, max(close) OVER w AS peak
+  FROM priced WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+),
+falls AS (
+  SELECT *, (peak - close) / peak AS fall,
+         row_number() OVER (PARTITION BY symbol ORDER BY (peak - close) / peak DESC, trade_date) AS place
+  FROM steps
+)
+SELECT f.symbol, s.n_bars, s.volatility, f.fall AS max_drawdown,
+       CASE WHEN f.fall > 0 THEN (SELECT min(p.trade_date) FROM priced p WHERE p.symbol = f.symbol AND p.close = f.peak) END AS peak_date,
+       CASE WHEN f.fall > 0 THEN f.trade_date END AS trough_date
+FROM falls f JOIN (
+  SELECT symbol, count(*) AS n_bars, CASE WHEN count(step) >= 2 THEN stddev_samp(step) * sqrt(252) END AS volatility
+  FROM steps GROUP BY symbol) s ON s.symbol = f.symbol AND f.place = 1"""
+
+DETECT_PRICE_SPIKES = f"""WITH {_CURRENT_DAYS},
+usable AS (
+  SELECT symbol, trade_date, line_id, (high - low) / close AS day_range, {_number("replace(volume, ',', '')")} AS v
+  FROM priced WHERE isfinite(high) AND isfinite(low) AND low > 0 AND high >= low
+),
+clean AS (SELECT *, CASE WHEN isfinite(v) THEN v END AS volume FROM usable),
+compared AS (
+  SELECT *, count(*) OVER w AS n, avg(day_range) OVER w AS base_range, avg(volume) OVER w AS base_volume
+  FROM clean WINDOW w AS (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING)
+)
+SELECT symbol, trade_date, line_id, day_range, base_range, CASE WHEN base_volume <> 0 THEN volume / base_volume END AS volume_ratio
+FROM compared WHERE n = 20 AND day_range > 0 AND day_range >= 3 * base_range"""
+
+SECTOR_INDEX_JOB = f"""WITH {_CURRENT_DAYS}, {_MERGED_PROFILES},
+spans AS (
+  SELECT p.symbol, min(trade_date) AS first, max(trade_date) AS last,
+         coalesce(nullif(trim(any_value(m.attrs['sector'])), ''), 'unknown') AS sector
+  FROM priced p LEFT JOIN merged m USING (symbol) GROUP BY p.symbol
+),
+dates AS (
+  SELECT s.sector, p.trade_date, count(*) AS present FROM priced p JOIN spans s USING (symbol) GROUP BY ALL
+),
+counted AS (
+  SELECT d.sector, d.trade_date FROM dates d JOIN spans s ON s.sector = d.sector AND d.trade_date BETWEEN s.first AND s.last
+  GROUP BY d.sector, d.trade_date, d.present HAVING 2 * d.present >= count(*)
+),
+returns AS (
+  SELECT sector, trade_date, close / lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) - 1 AS change
+  FROM priced JOIN spans USING (symbol) JOIN counted USING (sector, trade_date)
+),
+means AS (
+  SELECT sector, trade_date, count(*) AS n_symbols, avg(change) AS mean_return
+  FROM returns WHERE change IS NOT NULL GROUP BY sector, trade_date
+)
+SELECT *, 100 * product(1 + mean_return) OVER (PARTITION BY sector ORDER BY trade_date) AS index_level FROM means"""
+
+RECONCILE_QUOTES_WITH_FILES = f"""WITH latest AS (
+  WITH {_QUOTES}
+  SELECT symbol, trade_date, high, low, close,
+         row_number() OVER (PARTITION BY symbol, trade_date ORDER BY arrived_at DESC, topic_part DESC, msg_offset DESC) AS place,
+         count(*) OVER (PARTITION BY symbol, trade_date) AS n_messages
+  FROM accepted WHERE symbol IS NOT NULL
+),
+filed AS (WITH {_CURRENT_DAYS} SELECT * FROM current_days)
+SELECT coalesce(f.symbol, q.symbol) AS symbol, coalesce(f.trade_date, q.trade_date) AS trade_date,
+       f.close AS file_close, q.close AS quote_close, coalesce(q.n_messages, 0) AS n_messages,
+       CASE WHEN q.symbol IS NULL THEN 'file_only' WHEN f.symbol IS NULL THEN 'quote_only'
+            WHEN (f.high = q.high OR abs(f.high - q.high) <= 0.006) AND (f.low = q.low OR abs(f.low - q.low) <= 0.006)
+             AND (f.close = q.close OR abs(f.close - q.close) <= 0.006) THEN 'agree' ELSE 'differ' END AS status
+FROM filed f FULL JOIN (SELECT * FROM latest WHERE place = 1) q ON f.symbol = q.symbol AND f.trade_date = q.trade_date"""
+
 BY_QUERY: dict[str, str] = {
+    "symbol_risk_report": SYMBOL_RISK_REPORT,
+    "detect_price_spikes": DETECT_PRICE_SPIKES,
+    "sector_index_job": SECTOR_INDEX_JOB,
+    "reconcile_quotes_with_files": RECONCILE_QUOTES_WITH_FILES,
     "split_csv_lines": SPLIT_CSV_LINES,
     "scan_csv_with_header": SCAN_CSV_WITH_HEADER,
     "drop_unparseable_lines": DROP_UNPARSEABLE_LINES,
