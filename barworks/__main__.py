@@ -35,6 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     job("upsert", "merge landed files into the current-bar table in landing order").add_argument(
         "--batches", type=int, default=1, help="number of landing-order batches")
     job("merge-profiles", "apply profile updates and write a new profile version")
+    job("profile-history", "write every version of each profile with the period it was valid")
     job("join-merge", "write the joins and the merged records of profiles and updates")
 
     quotes = jobs.add_parser("stream-quotes", help="validate the quote topic into bars and rejects")
@@ -79,6 +80,8 @@ def main(argv: list[str] | None = None) -> int:
         )
     elif args.job == "merge-profiles":
         result = jobs.run_merge_profile_updates(spark, args.input, args.output)
+    elif args.job == "profile-history":
+        result = jobs.run_profile_history(spark, args.input, args.output)
     else:
         result, counts = jobs.run_join_merge(spark, args.input, args.output)
         print(json.dumps(counts))

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.functions.maps import merge_right_wins
@@ -100,6 +100,35 @@ def carry_forward(profiles: DataFrame) -> DataFrame:
     return out.select("rec_id", "symbol", F.coalesce(F.col("carried"), empty).alias("carried"))
 
 
+def record_versions(events: DataFrame) -> DataFrame:
+    """Every state that a symbol's record has been in, and when.
+
+    ``events`` has symbol, at (a time), turn (their order at equal times) and attrs, which
+    are merged onto the state.  A time after which the state is as before makes no version.
+    Columns: symbol, version (from 1), valid_from, valid_to (null for the last), attrs.
+    Only fields that change are carried forward.
+    """
+    by_time = Window.partitionBy("symbol", "field").orderBy("at")
+    fields = _entries(events, "attrs", ["symbol", "at", "turn"]).groupBy("symbol", "at", "field").agg(
+        F.max_by("value", "turn").alias("value")
+    )
+    before = F.lag(F.struct("value")).over(by_time)
+    changed = fields.withColumn("_before", before).filter(
+        F.col("_before").isNull() | ~F.col("_before.value").eqNullSafe(F.col("value"))
+    )
+    changes = changed.groupBy("symbol", "at").agg(
+        F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("attrs")
+    )
+    states = carry_forward(changes.withColumnRenamed("at", "rec_id"))
+    in_order = Window.partitionBy("symbol").orderBy("at")
+    periods = changes.select("symbol", "at").withColumns({
+        "version": F.row_number().over(in_order).cast("bigint"), "valid_to": F.lead("at").over(in_order),
+    })
+    return periods.withColumnRenamed("at", "rec_id").join(states, ["symbol", "rec_id"]).select(
+        "symbol", "version", F.col("rec_id").alias("valid_from"), "valid_to", F.col("carried").alias("attrs")
+    )
+
+
 def fold_pairs(
     joined: DataFrame,
     keys: Sequence[str],

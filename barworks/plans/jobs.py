@@ -381,6 +381,22 @@ def merge_profile_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_merge_profile_updates(spark, data_dir, new_folder(spark, "profiles"))
 
 
+def run_profile_history(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Write every version of every profile as the new state of the table at ``output_dir``.
+
+    The history is built from all loads and updates there are, so rows that come in
+    batches, late ones too, give the same table as one run over all of them.
+    """
+    _require(input_dir=input_dir, output_dir=output_dir)
+    committed.write_version(profiles.profile_versions(spark, input_dir), output_dir)
+    return committed.current_version(spark, output_dir)
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile history written to a fresh folder."""
+    return run_profile_history(spark, data_dir, new_folder(spark, "profile_history"))
+
+
 def enrich_bars_with_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each bar with its symbol's current exchange, currency and sector."""
     merged = profiles.merged_profiles(spark, data_dir)

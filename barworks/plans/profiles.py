@@ -97,3 +97,15 @@ def unmatched_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Updates whose symbol matches no profile exactly."""
     profiles, updates = _sides(spark, data_dir)
     return updates.join(profiles.select("symbol").distinct(), "symbol", "left_anti")
+
+
+def profile_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's profile over time, from its loads and the updates that name it exactly.
+
+    At equal times loads come before updates, each in order of their ids.
+    """
+    profiles, updates = _sides(spark, data_dir)
+    known = updates.join(profiles.select("symbol"), "symbol", "left_semi")
+    loads = profiles.select("symbol", F.col("loaded_at").alias("at"), F.struct(F.lit(0), F.col("rec_id").alias("id")).alias("turn"), "attrs")
+    changes = known.select("symbol", F.col("updated_at").alias("at"), F.struct(F.lit(1), F.col("upd_id").alias("id")).alias("turn"), "attrs")
+    return records.record_versions(loads.unionAll(changes))

@@ -1,6 +1,7 @@
 """Joins, right-wins merges, carry-forward and folds of keyed records."""
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -125,3 +126,49 @@ def test_updates_apply_in_time_order(spark, tmp_path):
     assert (row["n_updates"], row["last_upd_id"]) == (3, 13)
     again = jobs.merge_profile_updates(spark, folder).collect()
     assert [tuple(r) for r in again] == [tuple(row)]
+
+
+def replayed_versions(loads, updates):
+    """The versions of each profile, by replaying all rows one after another."""
+    known = {r["symbol"] for r in loads}
+    events = [(r["symbol"], r["loaded_at"], 0, r["rec_id"], r["attrs"]) for r in loads]
+    events += [(r["symbol"], r["updated_at"], 1, r["upd_id"], r["attrs"]) for r in updates if r["symbol"] in known]
+    events.sort(key=lambda e: e[:4])
+    out, states = {}, {}
+    for (symbol, at), group in itertools.groupby(events, key=lambda e: e[:2]):
+        old = states.get(symbol, {})
+        new = dict(old)
+        for event in group:
+            new.update(event[4])
+        if new != old:
+            out.setdefault(symbol, []).append((at, new))
+        states[symbol] = new
+    return {
+        (symbol, i + 1): (at, versions[i + 1][0] if i + 1 < len(versions) else None, attrs)
+        for symbol, versions in out.items() for i, (at, attrs) in enumerate(versions)
+    }
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_profile_history_equals_a_replay(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    got = {(r["symbol"], r["version"]): tuple(r)[2:] for r in jobs.profile_history(spark, folder).collect()}
+    loads, updates = (spark.read.parquet(f"{folder}/{t}.parquet").collect() for t in ("symbol_profiles", "profile_updates"))
+    assert len(got) > 10 and got == replayed_versions(loads, updates)
+
+
+def test_profile_history_in_batches(spark, tmp_path):
+    day = dt.timedelta(1)
+    loads = [(1, "A", {"name": "a", "sector": "x"}, T0), (2, "A", {"name": "a"}, T0 + day)]
+    early = [(11, "B", {"name": "b"}, T0, "desk"), (12, "A", {"sector": None}, T0 + 2 * day, "desk")]
+    late = [(13, "A", {"sector": None}, T0 + 3 * day, "auto")]
+    table = str(tmp_path / "history")
+    write_records(spark, str(tmp_path / "one"), loads, early)
+    first = jobs.run_profile_history(spark, str(tmp_path / "one"), table)
+    rows = sorted(tuple(r) for r in first.collect())
+    assert [r[:4] for r in rows] == [("A", 1, T0, T0 + 2 * day), ("A", 2, T0 + 2 * day, None)]
+    assert rows[1][4] == {"name": "a", "sector": None}
+    # B gets a profile later; its earlier update counts from then on
+    write_records(spark, str(tmp_path / "two"), loads + [(3, "B", {"sector": "y"}, T0 + day)], early + late)
+    rows = sorted(tuple(r)[:4] for r in jobs.run_profile_history(spark, str(tmp_path / "two"), table).collect())
+    assert rows[2:] == [("B", 1, T0, T0 + day), ("B", 2, T0 + day, None)] and len(rows) == 4
