@@ -2,7 +2,8 @@
 
 A line is loaded when it passes the four line checks and its High, Low and
 Close read as numbers; every other line is quarantined with its reason.  The
-current-bar merge keeps one bar per symbol and date, the latest landed.
+current-bar merge keeps one bar per symbol and date, the latest landed.  The
+price history does the same over two sources, landed files and quote messages.
 """
 
 from __future__ import annotations
@@ -78,3 +79,51 @@ def merge_bars(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
             F.max_by(F.struct(*BAR_VALUES), order).alias("_bar"), F.sum("n_versions").alias("n_versions")
         ).select("symbol", "trade_date", *values, "n_versions")
     return batch.withColumn("year", F.year("trade_date"))
+
+
+def file_prices(bars: DataFrame) -> DataFrame:
+    """Loaded file rows as `merge_prices` takes them."""
+    turn = F.struct(F.lit(1).alias("file"), F.col("line_id").alias("major"), F.lit(0).cast("bigint").alias("minor"))
+    return bars.select(
+        "symbol", "trade_date", "high", "low", "close", "volume", F.col("landed_at").alias("received_at"),
+        F.lit("file").alias("source"), turn.alias("turn"),
+        F.lit(1).cast("bigint").alias("n_file"), F.lit(0).cast("bigint").alias("n_quote"),
+    )
+
+
+def quote_prices(messages: DataFrame) -> DataFrame:
+    """Accepted messages that name a symbol, as `merge_prices` takes them."""
+    turn = F.struct(F.lit(0).alias("file"), F.col("topic_part").cast("bigint").alias("major"), F.col("msg_offset").alias("minor"))
+    return messages.filter(F.col("symbol").isNotNull()).select(
+        "symbol", "trade_date", "high", "low", "close", "volume", F.col("arrived_at").alias("received_at"),
+        F.lit("quote").alias("source"), turn.alias("turn"),
+        F.lit(0).cast("bigint").alias("n_file"), F.lit(1).cast("bigint").alias("n_quote"),
+    )
+
+
+PRICE_VALUES = ["high", "low", "close", "volume", "received_at", "source", "turn"]
+
+
+def merge_prices(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Merge rows of either source into the price history.
+
+    Per (symbol, trade_date) the row received last wins.  ``turn`` orders rows
+    received at the same time: messages by partition and offset, then file rows
+    by line id.  n_file and n_quote count every row merged so far.  The
+    order in which rows are merged changes nothing, so a message that is
+    processed late never replaces a row received after it.
+    """
+    rows = incoming if current is None else current.select(*incoming.columns).unionByName(incoming)
+    latest = rows.groupBy("symbol", "trade_date").agg(
+        F.max_by(F.struct(*PRICE_VALUES), F.struct("received_at", "turn")).alias("_row"),
+        F.sum("n_file").alias("n_file"), F.sum("n_quote").alias("n_quote"),
+    )
+    return latest.select(
+        "symbol", "trade_date", *[F.col(f"_row.{c}").alias(c) for c in PRICE_VALUES], "n_file", "n_quote",
+        F.year("trade_date").alias("year"),
+    )
+
+
+def merge_file_prices(current: DataFrame | None, bars: DataFrame) -> DataFrame:
+    """Merge loaded file rows into the price history."""
+    return merge_prices(current, file_prices(bars))

@@ -13,6 +13,8 @@ parse, and a lost executor costs only the tasks of the current stage.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -271,27 +273,39 @@ def ingest_price_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return committed_bars(spark, table_dir)
 
 
-def upsert(spark: SparkSession, incoming: DataFrame, table_dir: str, load_id: str | None = None) -> DataFrame:
-    """Merge ``incoming`` bars into the current-bar table at ``table_dir``.
+# Merges incoming rows into the current ones (None at first); the result has ``year``.
+Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
+
+
+def upsert(
+    spark: SparkSession, incoming: DataFrame, table_dir: str, load_id: str | None = None, merge: Merge = merge_bars
+) -> DataFrame | None:
+    """Merge ``incoming`` rows into the current table at ``table_dir``, by default bars of files.
 
     ``load_id`` names the load that ``incoming`` comes from; it is committed
     together with the merged rows, so `merge_loads` never merges it again.
 
     The table is partitioned by trade year.  Only the years ``incoming``
     touches are read, merged and written as a new version; the others keep
-    their latest committed version.  Returns the whole current table.
+    their latest committed version.  Returns the whole current table, None while it has no row.
     """
     touched = [r[0] for r in incoming.select(F.year("trade_date")).distinct().collect()]
     current = committed.current_partitions(spark, table_dir, "year")
     if current is not None:
         current = current.filter(F.col("year").isin(touched))
-    merged = merge_bars(current, incoming)
+    merged = merge(current, incoming)
     committed.write_partitions(merged, table_dir, "year", touched, load_id)
     return committed.current_partitions(spark, table_dir, "year")
 
 
-def merge_loads(spark: SparkSession, ingest_dir: str, table_dir: str) -> None:
-    """Merge every committed load that the current-bar table does not have yet, oldest first.
+def merged_loads(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The loads (load_id) that the current table has, None before the first."""
+    log = committed.commits(spark, table_dir)
+    return None if log is None else log.select(F.col("source_load").alias("load_id"))
+
+
+def merge_loads(spark: SparkSession, ingest_dir: str, table_dir: str, merge: Merge = merge_bars) -> None:
+    """Merge every committed load of files that the current table does not have yet, oldest first.
 
     A run may stop between the commit of a load and its merge; the next run finds
     the load here.
@@ -299,13 +313,13 @@ def merge_loads(spark: SparkSession, ingest_dir: str, table_dir: str) -> None:
     loads = committed.commits(spark, ingest_dir)
     if loads is None:
         return
-    merged = committed.commits(spark, table_dir)
+    merged = merged_loads(spark, table_dir)
     if merged is not None:
-        loads = loads.join(merged.select(F.col("source_load").alias("load_id")), "load_id", "left_anti")
+        loads = loads.join(merged, "load_id", "left_anti")
     # one row per load, not per file
     waiting = loads.groupBy("load_id").agg(F.min("committed_at").alias("at")).orderBy("at", "load_id")
     for row in waiting.collect():
-        upsert(spark, committed_bars(spark, ingest_dir, row["load_id"]), table_dir, row["load_id"])
+        upsert(spark, committed_bars(spark, ingest_dir, row["load_id"]), table_dir, row["load_id"], merge)
 
 
 def landing_batches(files: DataFrame, n_batches: int) -> list[tuple[object, object]]:

@@ -774,7 +774,29 @@ SELECT coalesce(f.symbol, q.symbol) AS symbol, coalesce(f.trade_date, q.trade_da
              AND (f.close = q.close OR abs(f.close - q.close) <= 0.006) THEN 'agree' ELSE 'differ' END AS status
 FROM filed f FULL JOIN (SELECT * FROM latest WHERE place = 1) q ON f.symbol = q.symbol AND f.trade_date = q.trade_date"""
 
+MERGE_QUOTES_INTO_BARS = f"""WITH messages AS (
+  WITH {_QUOTES}
+  SELECT symbol, trade_date, high, low, close, volume, arrived_at AS received_at, 'quote' AS source,
+         0 AS of_file, topic_part AS major, msg_offset AS minor
+  FROM accepted WHERE symbol IS NOT NULL
+),
+filed AS (
+  WITH {_LOADED}
+  SELECT symbol, trade_date, high, low, close, volume, landed_at AS received_at, 'file' AS source,
+         1 AS of_file, line_id AS major, 0 AS minor
+  FROM loaded
+),
+ranked AS (
+  SELECT *, count(*) FILTER (of_file = 1) OVER (PARTITION BY symbol, trade_date) AS n_file,
+         count(*) FILTER (of_file = 0) OVER (PARTITION BY symbol, trade_date) AS n_quote,
+         row_number() OVER (PARTITION BY symbol, trade_date
+             ORDER BY received_at DESC, of_file DESC, major DESC, minor DESC) AS place
+  FROM (SELECT * FROM messages UNION ALL SELECT * FROM filed)
+)
+SELECT symbol, trade_date, high, low, close, volume, received_at, source, n_file, n_quote FROM ranked WHERE place = 1"""
+
 BY_QUERY: dict[str, str] = {
+    "merge_quotes_into_bars": MERGE_QUOTES_INTO_BARS,
     "symbol_risk_report": SYMBOL_RISK_REPORT,
     "detect_price_spikes": DETECT_PRICE_SPIKES,
     "sector_index_job": SECTOR_INDEX_JOB,
