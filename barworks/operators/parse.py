@@ -54,6 +54,8 @@ def keyed_by_date(checked: DataFrame) -> DataFrame:
     """
     rows = typed_rows(checked)
     date_text = field("date_pos")
+    # the first field's date is known; only a Date column elsewhere is read here
+    trade_date = F.when(F.col("date_pos") == 0, F.col("trade_date")).otherwise(parse_date_lenient(date_text))
     high, low = to_double(field("high_pos")), to_double(field("low_pos"))
     return rows.select(
         "line_id",
@@ -61,7 +63,7 @@ def keyed_by_date(checked: DataFrame) -> DataFrame:
         "symbol",
         "line_no",
         date_text.alias("date_text"),
-        parse_date_lenient(date_text).alias("trade_date"),
+        trade_date.alias("trade_date"),
         year_prefix(date_text).alias("year_key"),
         to_double(field("open_pos")).alias("open"),
         high.alias("high"),

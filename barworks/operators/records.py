@@ -170,6 +170,52 @@ def fold_pairs(
     return out.select(*keys, "n_pairs", left.alias("left"), right.alias("right"))
 
 
+def fold_all_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """`fold_pairs` of every left record with every right record of a symbol, without the pairs.
+
+    ``left`` has symbol, rec_id, attrs and ``right`` symbol, upd_id, attrs; ids are unique.
+    A record occurs in many pairs, but only its last one before the symbol's final
+    pair can decide a field.  That is with the other side's last record, or
+    with the one before if both are last.  So each record takes part once, and the work
+    grows with the records, not with the pairs.  Columns: symbol, n_pairs, left, right.
+    """
+    sides = {
+        "l": left.select("symbol", F.col("rec_id").alias("id"), "attrs"),
+        "r": right.select("symbol", F.col("upd_id").alias("id"), "attrs"),
+    }
+
+    def ends(side: str) -> DataFrame:
+        rows = sides[side]
+        last = rows.groupBy("symbol").agg(
+            F.count(F.lit(1)).alias(f"{side}_n"), F.max("id").alias(f"{side}_last"), F.max_by("attrs", "id").alias(f"{side}_attrs")
+        )
+        earlier = rows.select("symbol", "id").join(last.select("symbol", f"{side}_last"), "symbol").filter(F.col("id") < F.col(f"{side}_last"))
+        return last.join(earlier.groupBy("symbol").agg(F.max("id").alias(f"{side}_before")), "symbol", "left")
+
+    both = ends("l").join(ends("r"), "symbol")
+    bounds = both.select("symbol", "l_last", "l_before", "r_last", "r_before")
+
+    def entries(side: str, other: str) -> DataFrame:
+        met = F.when(F.col("id") < F.col(f"{side}_last"), F.col(f"{other}_last")).otherwise(F.col(f"{other}_before"))
+        if side == "r":
+            # the right side's earlier records meet the last left one after all others
+            pair = F.struct(met.alias("rec"), F.col("id").alias("upd"), F.lit(1).alias("side"))
+        else:
+            pair = F.struct(F.col("id").alias("rec"), met.alias("upd"), F.lit(0).alias("side"))
+        placed = sides[side].join(bounds, "symbol").filter(met.isNotNull()).withColumn("pair", pair)
+        return _entries(placed, "attrs", ["symbol", "pair"])
+
+    folded = _latest_fields(entries("l", "r").unionByName(entries("r", "l")), ["symbol"], F.col("pair"))
+    n_pairs = F.col("l_n") * F.col("r_n")
+    empty = F.create_map().cast("map<string,string>")
+    return both.join(folded, "symbol", "left").select(
+        "symbol",
+        n_pairs.alias("n_pairs"),
+        F.when(n_pairs == 1, F.col("l_attrs")).otherwise(F.coalesce("attrs", empty)).alias("left"),
+        F.when(n_pairs == 1, F.col("r_attrs")).otherwise(merge_right_wins(F.col("l_attrs"), F.col("r_attrs"))).alias("right"),
+    )
+
+
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """Per symbol, the load with the latest ``loaded_at`` (ties: largest rec_id)."""
     latest = F.struct("loaded_at", "rec_id")

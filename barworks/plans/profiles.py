@@ -66,8 +66,7 @@ def concat_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fold_joined_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """All joined pairs of a symbol folded into one pair of records."""
-    joined = join_inner(spark, data_dir)
-    return records.fold_pairs(joined, ["symbol"], ["rec_id", "upd_id"])
+    return records.fold_all_pairs(*_sides(spark, data_dir))
 
 
 def fold_joined_overall(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,3 +65,20 @@ def test_trailing_mean_does_not_change_with_partitions(spark, bars):
     expected = spark_rows(history.trailing_mean_close(days.coalesce(1), 5))
     for n, seed in ((3, 1), (17, 2)):
         assert spark_rows(history.trailing_mean_close(shuffled(days, n, seed), 5)) == expected
+
+
+def test_fold_without_pairs_equals_the_fold_of_pairs(spark):
+    rnd = random.Random(5)
+
+    def side(name, counts, first):
+        rows = [(s, {f"f{rnd.randint(0, 4)}": rnd.choice([None, f"{name}{i}"]) for _ in range(rnd.randint(0, 3))})
+                for s, n in counts.items() for i in range(n)]
+        rnd.shuffle(rows)
+        data = [(first + i, *row) for i, row in enumerate(rows)]
+        return spark.createDataFrame(data, f"{name} long, symbol string, attrs map<string,string>")
+
+    left = side("rec_id", {"A": 1, "B": 1, "C": 4, "D": 3, "E": 2, "only left": 2}, 0)
+    right = side("upd_id", {"A": 1, "B": 5, "C": 1, "D": 6, "E": 2, "only right": 2}, 100)
+    pairs = records.join_records(left, right, "inner")
+    expected = spark_rows(records.fold_pairs(pairs, ["symbol"], ["rec_id", "upd_id"]))
+    assert len(expected) == 5 and spark_rows(records.fold_all_pairs(left, right)) == expected
