@@ -39,30 +39,65 @@ def _parser() -> argparse.ArgumentParser:
     job("join-merge", "write the joins and the merged records of profiles and updates")
 
     quotes = jobs.add_parser("stream-quotes", help="validate the quote topic into bars and rejects")
-    quotes.add_argument("--bootstrap-servers", required=True)
-    quotes.add_argument("--topic", required=True)
-    quotes.add_argument("--output", required=True)
-    quotes.add_argument("--checkpoint", required=True)
-    quotes.add_argument("--stats", action="store_true", help="keep yearly stats instead of the bars")
+    quotes.add_argument("--bootstrap-servers", help="Kafka brokers")
+    source = quotes.add_mutually_exclusive_group(required=True)
+    source.add_argument("--topic", help="topic to subscribe to; needs --bootstrap-servers")
+    source.add_argument("--archive", help="folder of archived messages to replay instead of a topic")
+    result = quotes.add_mutually_exclusive_group()
+    result.add_argument("--stats", action="store_true", help="keep yearly stats instead of the bars")
+    result.add_argument("--alerts", type=float, metavar="RANGE", help="write an alert for each bar whose range reaches this")
+    result.add_argument("--history", metavar="FILES", help="merge the bars with those that 'ingest' loaded into this table")
+
+    files = jobs.add_parser("stream-files", help="load price files as they land in a folder")
+    files.add_argument("--folder", required=True, help="folder that the files land in")
+    files.add_argument("--input", required=True, help="folder holding the landed tables, which name the files")
+    for stream in (quotes, files):
+        stream.add_argument("--output", required=True)
+        stream.add_argument("--checkpoint", required=True)
+        stream.add_argument("--once", action="store_true", help="stop when everything there is has been read")
     return parser
 
 
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a stream until it is stopped, or until it has caught up."""
+    from barworks.sources import quotes, tables
+    from barworks.streaming import landing, price_history, quotes as quote_jobs
+
+    trigger = quote_jobs.CATCH_UP if args.once else None
+    places = {"checkpoint_dir": args.checkpoint, "trigger": trigger}
+    if args.job == "stream-files":
+        query = landing.start_landed_files(
+            spark, args.folder, lambda: tables.price_files(spark, args.input),
+            lambda: tables.price_lines(spark, args.input).select("file_id", "line_no", "line_id"), args.output, **places,
+        )
+    else:
+        messages = quotes.replay_archive(spark, args.archive) if args.archive else quotes.subscribe(
+            spark, args.bootstrap_servers, args.topic)
+        if args.history:
+            query = price_history.start_price_history(messages, args.history, args.output, **places)
+        elif args.alerts is not None:
+            query = quote_jobs.start_spike_alerts(messages, args.alerts, args.output, **places)
+        elif args.stats:
+            query = quote_jobs.start_yearly_stats(messages, args.output, **places)
+        else:
+            query = quote_jobs.start_ingest(messages, args.output, **places)
+    query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if getattr(args, "topic", None) and not args.bootstrap_servers:
+        parser.error("--topic needs --bootstrap-servers")
     spark = SparkSession.builder.appName(f"barworks {args.job}").getOrCreate()
 
+    if args.job.startswith("stream-"):
+        _stream(spark, args)
+        return 0
+
     from barworks.plans import jobs, prices
     from barworks.sources import tables
 
-    if args.job == "stream-quotes":
-        from barworks.sources import quotes
-        from barworks.streaming import quotes as quote_jobs
-
-        messages = quotes.subscribe(spark, args.bootstrap_servers, args.topic)
-        start = quote_jobs.start_yearly_stats if args.stats else quote_jobs.start_ingest
-        start(messages, args.output, args.checkpoint).awaitTermination()
-        return 0
-
     if args.job == "yearly-averages":
         result = jobs.run_yearly_averages(spark, args.input, args.output, args.strict_numbers, args.csv_files)
     elif args.job == "swing-report":

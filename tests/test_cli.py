@@ -2,9 +2,12 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from barworks.__main__ import main
+from barworks.sources.quotes import QUOTE_SCHEMA
+from barworks.streaming import landing, price_history
 from tests.builders import SEVEN_BARS, write_landed, write_records
 
 
@@ -30,6 +33,37 @@ def test_join_merge_reports_counts(spark, scratch, capsys):
     assert '"inner_rows": 1' in out and '"unmatched_rows": 1' in out and '"left_rows": 2' in out
 
 
-def test_locations_are_required():
+def test_streams_from_the_command_line(spark, scratch):
+    # made-up quotes; the second has a range of 4
+    quotes = [(1, 0, "ABC", "2015-06-01,1,2,1,1.5,9", None, None), (2, 0, "ABC", "2015-06-02,1,5,1,1.5,9", None, None)]
+    archive, landed, files = (os.path.join(scratch, n) for n in ("topic", "landed", "files"))
+    os.makedirs(archive)
+    rows = spark.createDataFrame(quotes, QUOTE_SCHEMA).toArrow()
+    pq.write_table(rows, os.path.join(archive, "quote_messages.parquet"))
+
+    def stream(name, *options):
+        out = os.path.join(scratch, name)
+        assert main([*options, "--output", out, "--checkpoint", f"{out}-checkpoint", "--once"]) == 0
+        return out
+
+    assert spark.read.parquet(stream("alerts", "stream-quotes", "--archive", archive, "--alerts", "4")).count() == 1
+    write_landed(spark, landed, {1: ("ABC", SEVEN_BARS)})
+    main(["ingest", "--input", landed, "--output", files])
+    history = stream("history", "stream-quotes", "--archive", archive, "--history", files)
+    assert price_history.read_price_history(spark, history).count() == 6
+
+    folder = os.path.join(scratch, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "1.csv"), "w") as file:
+        file.write("\n".join(SEVEN_BARS))
+    loaded = stream("loaded", "stream-files", "--folder", folder, "--input", landed)
+    assert landing.read_loaded(spark, loaded).count() == 7
+
+
+@pytest.mark.parametrize("args", [
+    ["yearly-averages", "--input", "somewhere"],
+    ["stream-quotes", "--topic", "quotes", "--output", "out", "--checkpoint", "state"],
+])
+def test_locations_are_required(args):
     with pytest.raises(SystemExit):
-        main(["yearly-averages", "--input", "somewhere"])
+        main(args)
