@@ -129,49 +129,13 @@ def record_versions(events: DataFrame) -> DataFrame:
     )
 
 
-def fold_pairs(
-    joined: DataFrame,
-    keys: Sequence[str],
-    order_cols: Sequence[str],
-    single_group: bool = False,
-) -> DataFrame:
-    """Fold joined (left, right) record pairs as one left fold per group.
-
-    Pairs are taken in ``order_cols`` order.  A lone pair is returned as it
+def fold_all_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Fold all pairs of a left and a right record of a symbol, without building the pairs.
+
+    Pairs are taken in order of rec_id, then upd_id.  A lone pair is returned as it
     is.  With k >= 2 pairs, ``left`` is the merge of left_1, right_1, ...,
     left_(k-1), right_(k-1) (later maps winning) and ``right`` is left_k
-    merged with right_k.  Columns: ``keys``, n_pairs, left, right.
-
-    ``single_group`` says that ``keys`` take one value only, so the per-group
-    summary is a single row and is broadcast to the pairs.
-    """
-    order = F.struct(*[F.col(c) for c in order_cols])
-    last = joined.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.max(order).alias("_last"),
-        F.max_by(F.struct("left_attrs", "right_attrs"), order).alias("_pair"),
-    )
-    bounds = last.select(*keys, "_last")
-    if single_group:
-        bounds = F.broadcast(bounds)
-    tagged = joined.select(*keys, "left_attrs", "right_attrs", order.alias("_order"))
-    earlier = tagged.join(bounds, list(keys)).filter(F.col("_order") < F.col("_last"))
-    sides = [
-        earlier.select(*keys, "_order", F.lit(side).alias("_side"), F.explode(F.col(col)).alias("field", "value"))
-        for side, col in ((0, "left_attrs"), (1, "right_attrs"))
-    ]
-    entries = sides[0].unionByName(sides[1])
-    folded = _latest_fields(entries, keys, F.struct(F.col("_order"), F.col("_side")))
-    out = last.join(folded, list(keys), "left")
-    empty = F.create_map().cast("map<string,string>")
-    pair_left, pair_right = F.col("_pair.left_attrs"), F.col("_pair.right_attrs")
-    left = F.when(F.col("n_pairs") == 1, pair_left).otherwise(F.coalesce(F.col("attrs"), empty))
-    right = F.when(F.col("n_pairs") == 1, pair_right).otherwise(merge_right_wins(pair_left, pair_right))
-    return out.select(*keys, "n_pairs", left.alias("left"), right.alias("right"))
-
-
-def fold_all_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
-    """`fold_pairs` of every left record with every right record of a symbol, without the pairs.
+    merged with right_k.
 
     ``left`` has symbol, rec_id, attrs and ``right`` symbol, upd_id, attrs; ids are unique.
     A record occurs in many pairs, but only its last one before the symbol's final
@@ -216,6 +180,32 @@ def fold_all_pairs(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
+def fold_symbols(folded: DataFrame) -> DataFrame:
+    """The fold over the pairs of all symbols, in order of symbol, from each symbol's `fold_all_pairs`.
+
+    One row: _all (0), n_pairs, left, right; no row without pairs.
+    """
+    rows = folded.withColumn("_all", F.lit(0))
+    end = rows.groupBy("_all").agg(
+        F.sum("n_pairs").alias("total"), F.max("symbol").alias("last"),
+        F.max_by(F.struct("n_pairs", "left", "right"), "symbol").alias("end"),
+    )
+    # what each symbol adds before the very last pair
+    added = F.when(F.col("symbol") < F.col("last"), merge_right_wins(F.col("left"), F.col("right"))).when(
+        F.col("n_pairs") > 1, F.col("left")
+    )
+    # ``end`` is a single row
+    before = rows.join(F.broadcast(end.select("_all", "last")), "_all").select("_all", "symbol", added.alias("added"))
+    fields = _latest_fields(_entries(before, "added", ["_all", "symbol"]), ["_all"], F.col("symbol"))
+    left, right, lone = F.col("end.left"), F.col("end.right"), F.col("total") == 1
+    last_pair = F.when(F.col("end.n_pairs") > 1, right).otherwise(merge_right_wins(left, right))
+    empty = F.create_map().cast("map<string,string>")
+    return end.join(fields, "_all", "left").select(
+        "_all", F.col("total").alias("n_pairs"), F.when(lone, left).otherwise(F.coalesce("attrs", empty)).alias("left"),
+        F.when(lone, right).otherwise(last_pair).alias("right"),
+    )
+
+
 def current_profiles(profiles: DataFrame) -> DataFrame:
     """Per symbol, the load with the latest ``loaded_at`` (ties: largest rec_id)."""
     latest = F.struct("loaded_at", "rec_id")

@@ -73,13 +73,14 @@ def fold_joined_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole inner join folded into one row, its keys joined by hyphens.
 
     The key text holds one symbol per pair, so the single row grows with the
-    join.  It is assembled from one string per symbol, built where the pairs
-    are; only those strings meet in the final task.
+    join.  It is assembled from one string per symbol; only
+    those strings meet in the final task.
     """
-    joined = join_inner(spark, data_dir).withColumn("_all", F.lit(0))
-    folded = records.fold_pairs(joined, ["_all"], ["symbol", "rec_id", "upd_id"], single_group=True)
-    per_symbol = joined.groupBy("_all", "symbol").agg(F.count(F.lit(1)).alias("_k")).select(
-        "_all", "symbol", F.array_join(F.array_repeat(F.col("symbol"), F.col("_k").cast("int")), "-").alias("_s")
+    by_symbol = records.fold_all_pairs(*_sides(spark, data_dir))
+    folded = records.fold_symbols(by_symbol)
+    per_symbol = by_symbol.select(
+        F.lit(0).alias("_all"), "symbol",
+        F.array_join(F.array_repeat(F.col("symbol"), F.col("n_pairs").cast("int")), "-").alias("_s"),
     )
     ordered = F.sort_array(F.collect_list(F.struct("symbol", "_s")))
     keys = per_symbol.groupBy("_all").agg(F.array_join(F.transform(ordered, lambda x: x["_s"]), "-").alias("keys"))

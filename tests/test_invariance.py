@@ -46,17 +46,6 @@ def test_same_result_for_any_partitioning(spark, bars, op):
     assert results[0] == results[1] == results[2]
 
 
-def test_fold_is_partition_invariant(spark):
-    rnd = random.Random(3)
-    rows = [(i, f"K{rnd.randint(0, 3)}", i * 10, {f"f{rnd.randint(0, 5)}": str(rnd.randint(0, 9))},
-             {f"f{rnd.randint(0, 5)}": (None if rnd.random() < 0.2 else str(i))}) for i in range(300)]
-    joined = spark.createDataFrame(rows, "rec_id long, symbol string, upd_id long, "
-                                         "left_attrs map<string,string>, right_attrs map<string,string>")
-    results = [spark_rows(records.fold_pairs(shuffled(joined, n, n), ["symbol"], ["rec_id", "upd_id"]))
-               for n in (1, 5, 9)]
-    assert results[0] == results[1] == results[2]
-
-
 def test_trailing_mean_does_not_change_with_partitions(spark, bars):
     from barworks.plans import history
 
@@ -67,18 +56,35 @@ def test_trailing_mean_does_not_change_with_partitions(spark, bars):
         assert spark_rows(history.trailing_mean_close(shuffled(days, n, seed), 5)) == expected
 
 
-def test_fold_without_pairs_equals_the_fold_of_pairs(spark):
+def fold(pairs):
+    """(n_pairs, left, right) of sorted (..., left, right) pairs, one after another."""
+    *_, left, right = pairs[0]
+    for *_, next_left, next_right in pairs[1:]:
+        left, right = left | right, next_left | next_right
+    return len(pairs), left, right
+
+
+@pytest.mark.parametrize("last", [(1, 1), (1, 2), (2, 1), (3, 4), None])
+def test_folds_equal_a_fold_of_all_pairs(spark, last):
     rnd = random.Random(5)
 
     def side(name, counts, first):
         rows = [(s, {f"f{rnd.randint(0, 4)}": rnd.choice([None, f"{name}{i}"]) for _ in range(rnd.randint(0, 3))})
                 for s, n in counts.items() for i in range(n)]
         rnd.shuffle(rows)
-        data = [(first + i, *row) for i, row in enumerate(rows)]
-        return spark.createDataFrame(data, f"{name} long, symbol string, attrs map<string,string>")
-
-    left = side("rec_id", {"A": 1, "B": 1, "C": 4, "D": 3, "E": 2, "only left": 2}, 0)
-    right = side("upd_id", {"A": 1, "B": 5, "C": 1, "D": 6, "E": 2, "only right": 2}, 100)
-    pairs = records.join_records(left, right, "inner")
-    expected = spark_rows(records.fold_pairs(pairs, ["symbol"], ["rec_id", "upd_id"]))
-    assert len(expected) == 5 and spark_rows(records.fold_all_pairs(left, right)) == expected
+        return [(first + i, *row) for i, row in enumerate(rows)]
+
+    # the last symbol decides how the fold over all symbols ends; None leaves a single pair
+    n_left = {"A": 1, "B": 1, "C": 4, "D": 3, "E": 2, "Z": last[0], "a left one": 2} if last else {"A": 1}
+    n_right = {"A": 1, "B": 5, "C": 1, "D": 6, "E": 2, "Z": last[1], "a right one": 2} if last else {"A": 1}
+    left, right = side("rec_id", n_left, 0), side("upd_id", n_right, 100)
+    pairs = sorted(((s, i, j, a, b) for i, s, a in left for j, t, b in right if s == t), key=lambda p: p[:3])
+
+    folded = records.fold_all_pairs(
+        shuffled(spark.createDataFrame(left, "rec_id long, symbol string, attrs map<string,string>"), 5, 1),
+        shuffled(spark.createDataFrame(right, "upd_id long, symbol string, attrs map<string,string>"), 3, 2),
+    )
+    got = {r["symbol"]: (r["n_pairs"], r["left"], r["right"]) for r in folded.collect()}
+    assert got == {s: fold([p for p in pairs if p[0] == s]) for s in {p[0] for p in pairs}}
+    (row,) = records.fold_symbols(folded).collect()
+    assert (row["n_pairs"], row["left"], row["right"]) == fold(pairs)
