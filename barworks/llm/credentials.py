@@ -12,6 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barworks.llm.texts import free_names
 from barworks.session import shared_dir
 from barworks.sources.tables import read_table
 
@@ -133,14 +134,16 @@ def find_credentials(
         .agg(F.array_sort(F.collect_set(span)).alias("credentials"))
     )
     # hashed before the join, so that texts stay where they are unless they are asked for
-    keyed = docs.withColumn("_key", F.xxhash64("text"))
-    same = F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("_key") == F.col("_text"))
+    key, doc, hashed = free_names(docs, "_key", "_doc", "_text")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    same = F.col("doc_id").eqNullSafe(F.col(doc)) & (F.col(key) == F.col(hashed))
     none = F.array().cast(spans.schema["credentials"].dataType)
+    spans = spans.withColumnsRenamed({"_doc": doc, "_text": hashed})
     return keyed.join(spans, same, "left").select(*docs.columns, F.coalesce("credentials", none).alias("credentials"))
 
 
 def mask_credentials(docs: DataFrame, mask: str = "[credential]") -> DataFrame:
-    """``docs`` of `find_credentials` with every span replaced in ``text`` and ``n_chars`` renewed.
+    """``docs`` of `find_credentials` with every span replaced in ``text``, and ``n_chars`` renewed if there is one.
 
     Spans that overlap become one mask.  Texts without spans stay as they are.
     """
@@ -159,6 +162,8 @@ def mask_credentials(docs: DataFrame, mask: str = "[credential]") -> DataFrame:
     changed = F.size("credentials") > 0
     # one after the other: the new length is that of the new text
     docs = docs.withColumn("text", F.when(changed, masked).otherwise(text))
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars")))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.llm.components import connected_components
-from barworks.llm.texts import add_text_columns
+from barworks.llm.texts import add_text_columns, free_names
 from barworks.llm.words import mix, powers, shingles, split_words
 from barworks.session import shared_dir
 from barworks.sources.tables import read_table
@@ -178,15 +178,16 @@ def similar_classes(docs: DataFrame, n: int = NGRAM_WORDS, similarity: float = S
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each class of `similar_classes`: that with the smallest id.
 
-    Of repeated rows one stays; null and wordless texts all stay.
+    Of repeated rows one stays; null and wordless texts all stay.  Other columns are kept as they are.
     """
+    names = free_names(docs, "_id", "_text")
     found = similar_classes(docs, **options)
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_id", "_text")
-    first = found.where("class is not null").groupBy("class").agg(F.min(order).alias("first")).select("first._id", "first._text")
-    keyed = docs.withColumns(dict(zip(("_id", "_text"), row_key(F.col("doc_id"), F.col("text")))))
-    chosen = keyed.join(first, ["_id", "_text"]).dropDuplicates(["_id", "_text"])
-    wordless = found.where("class is null").select("_id", "_text").distinct()
-    return chosen.unionByName(keyed.join(wordless, ["_id", "_text"], "left_semi")).select(*docs.columns)
+    first = found.where("class is not null").groupBy("class").agg(F.min(order).alias("first")).select("first._id", "first._text").toDF(*names)
+    keyed = docs.withColumns(dict(zip(names, row_key(F.col("doc_id"), F.col("text")))))
+    chosen = keyed.join(first, names).dropDuplicates(names)
+    wordless = found.where("class is null").select("_id", "_text").distinct().toDF(*names)
+    return chosen.unionByName(keyed.join(wordless, names, "left_semi")).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

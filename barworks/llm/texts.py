@@ -27,6 +27,12 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[tuple[int,
         yield first, len(texts)
 
 
+def free_names(docs: DataFrame, *names: str) -> list[str]:
+    """``names``, with underscores in front of those that ``docs`` has as columns."""
+    taken = {c.lower() for c in docs.columns}
+    return [next(n for n in ("_" * i + name for i in range(len(taken) + 1)) if n.lower() not in taken) for name in names]
+
+
 def add_text_columns(
     docs: DataFrame, start: Callable[[], TextFunction], columns: str, text: str = "text"
 ) -> DataFrame:
