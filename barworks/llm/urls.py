@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.llm.components import connected_components
+from barworks.session import shared_dir
 from barworks.sources.tables import read_table
 
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -96,29 +97,36 @@ def judge_pages(pages: DataFrame, rules: tuple[Rule, ...] = RULES, redirects: Da
     ``pages`` has page_id, url and html; ``redirects`` may add known (src, dst)
     addresses.  A fitting rule decides.  Otherwise the page inherits: if a
     rule allows any alias the page is allowed, else if a rule blocks any alias
-    it is blocked, else it is allowed.  ``inherited`` says whether an alias
-    decided.  A null url has empty parts, no rule and no alias, and is allowed;
+    it is blocked, else it is allowed.  Link targets and both ends of a redirect
+    are aliases whether or not they are in ``pages``.  ``inherited`` says whether
+    an alias decided.  A null url has empty parts, no rule and no alias, and is allowed;
     repeated rows each get their row; other columns are ignored.
     """
+    shared_dir(pages.sparkSession)
     url = F.col("url")
-    edges = pages.select(
-        "url", F.explode(F.concat(F.array(standard_address(url)), linked_address(url, F.col("html")))).alias("other")
-    )
+    # written once, so that the html is not searched again for each use
+    linked = pages.select("url", F.explode(linked_address(url, F.col("html"))).alias("other")).where("other is not null").checkpoint()
+    edges = pages.select("url", standard_address(url).alias("other")).unionAll(linked)
     # a link target is an address like any other, so it leads on to its own standard form
     targets = edges.select(F.col("other").alias("url"), standard_address(F.col("other")).alias("other"))
     edges = edges.unionAll(targets)
+    mentioned = linked.select(F.col("other").alias("url"))
     if redirects is not None:
         known = redirects.select(F.col("src").alias("url"), F.col("dst").alias("other"))
         ends = redirects.select(F.explode(F.array("src", "dst")).alias("url"))
         edges = edges.unionAll(known).unionAll(ends.select("url", standard_address(url)))
+        mentioned = mentioned.unionAll(ends)
     alias = connected_components(edges, "url", "other").select(F.col("node").alias("url"), "component")
 
     judged = pages.select("page_id", "url", host_of(url).alias("host"), path_of(url).alias("path"))
     judged = judged.withColumn("found", rule_of(F.col("host"), F.col("path"), rules))
     judged = judged.join(alias, "url", "left")
+    # a standard form that nobody uses is no page: it may lack the closing slash that a rule asks for
+    others = mentioned.distinct().join(alias, "url").select("component", rule_of(host_of(url), path_of(url), rules).alias("found"))
     # one decision per group of aliases: allow outranks block
     shared = (
-        judged.where("found is not null and component is not null")
+        judged.select("component", "found").unionAll(others)
+        .where("found is not null and component is not null")
         .groupBy("component")
         .agg(F.max(F.col("found.verdict") == "allow").alias("allowed"))
     )

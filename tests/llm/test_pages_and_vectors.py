@@ -39,6 +39,7 @@ def test_aliases_inherit_and_allow_outranks_block(spark):
     assert got[2] == got[3] == got[5] == got[6] == (None, "allow", True)
     assert got[7] == got[8] == got[9] == (None, "allow", False)
     assert got[10] == ("example.org/en/1", "block", False) and got[11] == ("org/", "allow", False)
+    assert got[12] == (None, "block", True)  # its target is blocked, though not crawled
     apart = urls.judge_pages(pages.where("page_id in (1, 2, 3)"), rules).collect()
     assert {r["page_id"]: r["verdict"] for r in apart} == {1: "block", 2: "block", 3: "block"}
     assert urls.judge_pages(pages.limit(0)).count() == 0
@@ -46,6 +47,23 @@ def test_aliases_inherit_and_allow_outranks_block(spark):
     assert tuple(parts) == ("shop.com", "/de/a")
 
 
+def test_aliases_that_were_not_crawled_decide_too(spark):
+    table = [
+        (1, "https://a.net/", '<link rel="canonical" href="https://shop.com/de/a">'),
+        (2, "https://b.net/", '<meta http-equiv="refresh" content="0; url=https://shop.com/de/b">'),
+        (3, "https://c.net/", None),  # the rule asks for the closing slash of its target
+        (4, "https://d.net/", None), (5, "https://e.net/", None),
+    ]
+    moved = [
+        ("https://b.net/", "https://shop.com/fr/b"), ("https://c.net/", "https://example.org/es/"),
+        ("https://shop.com/de/d", "https://d.net/"), ("https://e.net/", "https://f.net/"), (None, "https://shop.com/de/e"),
+    ]
+    pages = spark.createDataFrame(table, "page_id long, url string, html string")
+    found = urls.judge_pages(pages, redirects=spark.createDataFrame(moved, "src string, dst string")).collect()
+    got = {r["page_id"]: (r["verdict"], r["inherited"]) for r in found}
+    assert got == {1: ("block", True), 2: ("allow", True), 3: ("block", True), 4: ("block", True), 5: ("allow", False)}
+
+
 def arc(version: int, name: str, records: list) -> bytes:
     """A small ARC file; the records are made up."""
     names = {1: "URL IP-address Archive-date Content-type Archive-length",
