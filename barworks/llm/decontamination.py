@@ -25,6 +25,7 @@ class Passages:
     """The windows of some benchmark items: per window length, sorted hashes and their phrases."""
 
     def __init__(self, items: list[tuple[int | None, bytes]], n: int):
+        self.n = n
         words = split_words([text for _, text in items])
         sizes = np.diff(words.first)
         phrases: dict[int, dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
@@ -40,18 +41,25 @@ class Passages:
         self.hashes = {k: np.array(sorted(v), dtype=np.uint64) for k, v in hashes.items()}
         self.phrases = {k: dict(v) for k, v in phrases.items()}
 
-    def search(self, texts: list[bytes]) -> tuple[np.ndarray, list[list], list[set]]:
-        """Per text: number of words, merged (first word, end word) ranges inside windows, and items."""
+    def search(self, texts: list[bytes]) -> tuple[np.ndarray, list[list], list[set], list[bool]]:
+        """Per text: number of words, merged (first word, end word) ranges inside windows, items, and whether it repeats one."""
         words = split_words(texts)
         owner = words.text_of_word()
         depth = np.zeros(len(owner) + 1, dtype=np.int64)
         items: list[set] = [set() for _ in texts]
+        sizes, repeats = np.diff(words.first), [False] * len(texts)
         for k, table in self.hashes.items():
             found, at = windows(words, k)
             place = np.minimum(np.searchsorted(table, found), len(table) - 1)
+            covered: dict[tuple, tuple] = {}  # per text and phrase: end of the last occurrence, words inside any
             for i in at[table[place] == found].tolist():
-                holders = self.phrases[k].get(words.phrase(i, k))
+                phrase = words.phrase(i, k)
+                holders = self.phrases[k].get(phrase)
                 if holders:
+                    end, inside = covered.get((owner[i], phrase), (0, 0))
+                    inside += i + k - max(i, end)
+                    covered[owner[i], phrase] = i + k, inside
+                    repeats[owner[i]] |= k == self.n or bool(2 * inside > sizes[owner[i]])
                     depth[i] += 1
                     depth[i + k] -= 1
                     items[owner[i]] |= holders
@@ -60,16 +68,19 @@ class Passages:
         for t in np.unique(owner[hit]).tolist():
             own = np.concatenate(([False], hit[words.first[t] : words.first[t + 1]], [False]))
             ranges[t] = np.flatnonzero(np.diff(own.astype(np.int8))).reshape(-1, 2).tolist()
-        return np.diff(words.first), ranges, items
+        return sizes, ranges, items, repeats
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with n_words, hit_ranges and hit_items.
+    """``docs`` with n_words, hit_ranges, hit_items and repeats_benchmark.
 
     ``benchmark`` has item_id and text.  A window is ``n`` consecutive words of an
     item, or a whole item that has fewer; ``hit_ranges`` are the (first, end) word
     positions of the document that lie inside any occurrence, ``hit_items`` the ids
-    of the items with an occurrence.  The benchmark is broadcast in blocks of at
+    of the items with an occurrence.  A short item such as "yes" occurs in many texts
+    that have nothing to do with it, so ``repeats_benchmark`` asks for a window of ``n``
+    words, or for one shorter item that makes up more than half of the document's
+    words.  The benchmark is broadcast in blocks of at
     most ``block_bytes`` of text, or one item, and documents pass all blocks one after
     another, so its size is not limited by a task's memory.  Null and empty texts
     have no words; items without words never occur; a null item id is left out of
@@ -80,9 +91,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS,
     items = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
-    docs = docs.drop("n_words", "hit_ranges", "hit_items").withColumns({
+    docs = docs.drop("n_words", "hit_ranges", "hit_items", "repeats_benchmark").withColumns({
         "_ranges": F.array().cast("array<array<int>>"),
         "_items": F.array().cast("array<bigint>"),
+        "_repeats": F.lit(False),
     })
     for b in range(blocks):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
@@ -92,19 +104,22 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS,
             passages = Passages(held.value, n)
 
             def search(texts):
-                counts, ranges, found = passages.search(texts)
-                return [counts, ranges, [sorted(x for x in ids if x is not None) for ids in found]]
+                counts, ranges, found, repeats = passages.search(texts)
+                return [counts, ranges, [sorted(x for x in ids if x is not None) for ids in found], repeats]
 
             return search
 
-        docs = add_text_columns(docs, start, "n_words long, hit_ranges array<array<int>>, hit_items array<long>")
+        docs = add_text_columns(docs, start, "n_words long, hit_ranges array<array<int>>, hit_items array<long>, repeats_benchmark boolean")
         docs = docs.withColumns({
             "_ranges": F.concat("_ranges", "hit_ranges"),
             "_items": F.array_union("_items", "hit_items"),
+            "_repeats": F.col("_repeats") | F.col("repeats_benchmark"),
         })
     if blocks > 1:
         docs = docs.withColumn("_ranges", _merged(F.array_sort("_ranges")))
-    return docs.withColumns({"hit_ranges": F.col("_ranges"), "hit_items": F.col("_items")}).drop("_ranges", "_items")
+    return docs.withColumns({
+        "hit_ranges": F.col("_ranges"), "hit_items": F.col("_items"), "repeats_benchmark": F.col("_repeats"),
+    }).drop("_ranges", "_items", "_repeats")
 
 
 def _merged(ranges):

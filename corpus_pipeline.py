@@ -26,9 +26,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that repeat a passage of the benchmark."""
+    """Drop documents that repeat a passage of the benchmark; a short item inside a longer text is no such passage."""
     found = decontamination.find_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return found.where(F.size("hit_ranges") == 0).select(*docs.columns)
+    return found.where(~F.col("repeats_benchmark")).select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

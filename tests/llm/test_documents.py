@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barworks.llm import credentials, decontamination, mixing, quality, repeats, similar, tokens
 from tests.llm import brute
 
@@ -101,6 +102,22 @@ def test_benchmark_windows_are_found_word_by_word(spark, block_bytes):
     }
 
 
+def test_short_benchmark_items_drop_only_their_copies(spark, scratch):
+    items = [(1, "yes"), (2, "Only THREE words"), (3, brute.sentence(50, 30)), (4, "a b a")]
+    long = brute.sentence(50, 30).split()
+    kept = [
+        brute.sentence(61, 50) + " yes", "only three words " + brute.sentence(62, 9), " ".join(long[:9]),
+        "yes " * 12 + brute.sentence(63, 12), "a b a b a " + brute.sentence(64, 5), None, "",
+    ]
+    dropped = ["Yes.", "so only three, WORDS!", brute.sentence(65, 200) + " " + " ".join(long[7:17])]
+    docs = spark.createDataFrame(brute.rows(kept + dropped), brute.SCHEMA)
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    benchmark.write.parquet(f"{scratch}/benchmark.parquet")
+    stage = corpus_pipeline.drop_benchmark_passages(spark, docs, scratch)
+    blocks = decontamination.find_passages(docs, benchmark, block_bytes=50).where("not repeats_benchmark")
+    assert sorted(r["doc_id"] for r in stage.collect()) == sorted(r["doc_id"] for r in blocks.collect()) == list(range(1, len(kept) + 1))
+
+
 def test_credentials_have_positions_and_owners(spark):
     # made-up credentials
     common, own = "Aa1" * 9, "Zz9" * 9
