@@ -32,8 +32,10 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Mask credentials inside texts; every document stays."""
-    return credentials.mask_credentials(credentials.find_credentials(docs)).select(*docs.columns)
+    """Mask live credentials inside texts, not widely copied examples; every document stays."""
+    found = credentials.find_credentials(docs)
+    live = F.filter("credentials", lambda s: s["live"])
+    return credentials.mask_credentials(found.withColumn("credentials", live)).select(*docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -131,6 +131,14 @@ def test_credentials_have_positions_and_owners(spark):
     assert masked[0] == "é [credential]' [credential] [credential]" and masked[1] == texts[1]
 
 
+def test_copied_examples_are_not_masked(spark, scratch):
+    # made-up credentials: one that five owners have, and one of a single owner
+    texts = ["password = example12345678"] * 5 + ["password = abcdefgh12345678 or example12345678"]
+    table = [(i, t, "en", f"owner{i}", len(t)) for i, t in enumerate(texts)]
+    masked = corpus_pipeline.mask_secrets(spark, spark.createDataFrame(table, brute.SCHEMA), scratch)
+    assert {r["doc_id"]: r["text"] for r in masked.collect()} == dict(enumerate(texts[:5] + ["[credential] or example12345678"]))
+
+
 def test_mix_meets_its_targets_and_repeats(spark):
     texts = [brute.sentence(i, 20 + i % 50) for i in range(900)]
     table = [(i, t, "en", None if i % 10 == 0 else "abbbbbccd"[i % 9], 0) for i, t in enumerate(texts)]
