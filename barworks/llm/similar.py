@@ -8,6 +8,8 @@ their full n-gram sets, block by block.
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,13 +44,19 @@ def choose_bands(similarity: float, recall: float, noise: float = 0.4, chance: f
 
 
 def signatures(texts: list[bytes], n: int, bands: int, rows: int) -> list[list]:
-    """Per text: a name for its n-gram set (None without words) and its band hashes."""
+    """Per text: a name for its n-gram set and its band hashes.
+
+    A text without words is named by its bytes and has no bands; an empty one has no name.
+    """
     hashes, owner = shingles(split_words(texts), n)
     once = np.unique(mix(hashes + owner.astype(np.uint64)), return_index=True)[1]
     once = once[np.argsort(owner[once], kind="stable")]
     hashes, owner = hashes[once], owner[once]
     begins = np.flatnonzero(np.diff(owner, prepend=-1))
     names: list = [None] * len(texts)
+    for t in np.setdiff1d(np.arange(len(texts)), owner).tolist():
+        if texts[t]:
+            names[t] = blake2b(texts[t], digest_size=16).hexdigest()
     out: list = [[] for _ in texts]
     if len(begins):
         have = owner[begins].tolist()
@@ -111,8 +119,9 @@ def similar_classes(docs: DataFrame, n: int = NGRAM_WORDS, similarity: float = S
     Two documents are linked if the Jaccard similarity of their sets of ``n``
     consecutive words is ``similarity`` or more.  A text of fewer words is one n-gram.
     ``class_id`` is the smallest doc_id that is reached over links, ``n_links`` the number of
-    documents linked directly, copies and repeated rows included.  A null or
-    wordless text has no links and is a class of its own.  ``_id`` and ``_text`` name the row
+    documents linked directly, copies and repeated rows included.  A text without
+    words is linked to its exact copies only; a null or empty one has no links and is a
+    class of its own.  ``_id`` and ``_text`` name the row
     (see `row_key`).  Every candidate pair is verified; a pair at the threshold is a
     candidate with probability ``recall``.  No number of copies or partners is capped.
     """
@@ -178,7 +187,7 @@ def similar_classes(docs: DataFrame, n: int = NGRAM_WORDS, similarity: float = S
 def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with one document of each class of `similar_classes`: that with the smallest id.
 
-    Of repeated rows one stays; null and wordless texts all stay.  Other columns are kept as they are.
+    Of repeated rows one stays; null and empty texts all stay.  Other columns are kept as they are.
     """
     names = free_names(docs, "_id", "_text")
     found = similar_classes(docs, **options)
@@ -186,8 +195,8 @@ def keep_one_of_each(docs: DataFrame, **options) -> DataFrame:
     first = found.where("class is not null").groupBy("class").agg(F.min(order).alias("first")).select("first._id", "first._text").toDF(*names)
     keyed = docs.withColumns(dict(zip(names, row_key(F.col("doc_id"), F.col("text")))))
     chosen = keyed.join(first, names).dropDuplicates(names)
-    wordless = found.where("class is null").select("_id", "_text").distinct().toDF(*names)
-    return chosen.unionByName(keyed.join(wordless, names, "left_semi")).select(*docs.columns)
+    empty = found.where("class is null").select("_id", "_text").distinct().toDF(*names)
+    return chosen.unionByName(keyed.join(empty, names, "left_semi")).select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,14 @@ def test_similar_documents_keep_every_link(spark, monkeypatch):
     assert sorted(r["doc_id"] for r in similar.keep_one_of_each(docs).collect()) == sorted({g + 1 for g in group})
 
 
+def test_copies_without_words_share_a_class(spark):
+    texts = ["-- * --", "-- * --", "-- + --", " ", "", "", None, None, "-- * --"]
+    docs = spark.createDataFrame(brute.rows(texts), brute.SCHEMA)
+    got = {r["doc_id"]: (r["class_id"], r["n_links"]) for r in similar.similar_classes(docs).collect()}
+    assert got == {1: (1, 2), 2: (1, 2), 9: (1, 2)} | {i: (i, 0) for i in range(3, 9)}
+    assert sorted(r["doc_id"] for r in similar.keep_one_of_each(docs).collect()) == [1, 3, 4, 5, 6, 7, 8]
+
+
 def test_bands_reach_the_recall():
     bands, rows = similar.choose_bands(0.8, 0.9999)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.9999
