@@ -23,23 +23,21 @@ LEAST_DOCS = 10  # that a word must occur in to be compared
 TOP_TERMS = 10  # words reported for a source
 BLOCK_TERMS = 8192  # words of a language that a pair task compares at a time
 SCALE = 1_000_000_000
-HELD_TERMS = 200_000  # words that a task counts before it passes them on
+HELD_TERMS = 500_000  # words that a task counts before it passes them on
 PIECE_BYTES = 1 << 20
 
 # Letters and characters beyond ASCII stay, A-Z in lower case; all else separates words.
 _TERMS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
 
 
-def text_terms(text: bytes) -> Counter:
-    """How often each word occurs in a text; a long text is split piece by piece."""
-    counts, first = Counter(), 0
-    text = text.translate(_TERMS)
+def pieces(text: bytes) -> Iterator[list[bytes]]:
+    """The words of a text, a long one in pieces."""
+    text, first = text.translate(_TERMS), 0
     while first < len(text):
         end = text.find(b" ", first + PIECE_BYTES) if len(text) - first > PIECE_BYTES else -1
         end = len(text) if end < 0 else end
-        counts.update(text[first:end].split())
+        yield text[first:end].split()
         first = end
-    return counts
 
 
 def count_terms(docs: DataFrame) -> DataFrame:
@@ -48,27 +46,32 @@ def count_terms(docs: DataFrame) -> DataFrame:
     ``docs`` has text, lang and source, null standing for ''.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple, dict[bytes, list[int]]] = defaultdict(dict)
-
-        def passed_on() -> pa.RecordBatch:
-            rows = [(lang, source, term, *n) for (lang, source), terms in held.items() for term, n in terms.items()]
-            held.clear()
-            columns = list(zip(*rows)) or [[]] * 5
-            types = [pa.string(), pa.string(), pa.binary(), pa.int64(), pa.int64()]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(c, type=t) for c, t in zip(columns, types)], ["lang", "source", "term", "n", "docs"]
-            )
-
+        used: dict[tuple, Counter] = defaultdict(Counter)
+        in_docs: dict[tuple, Counter] = defaultdict(Counter)
+
+        def passed_on() -> Iterator[pa.RecordBatch]:
+            for (lang, source), terms in used.items():
+                columns = [pa.repeat(lang, len(terms)), pa.repeat(source, len(terms)), pa.array(list(terms), pa.binary())]
+                counts = [terms.values(), map(in_docs[lang, source].__getitem__, terms)]
+                columns += [pa.array(np.fromiter(c, np.int64, len(terms))) for c in counts]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "source", "term", "n", "docs"])
+            used.clear()
+            in_docs.clear()
+
+        held = 0
         for batch in batches:
             for lang, source, text in zip(*[c.to_pylist() for c in batch.columns]):
-                terms = held[lang, source]
-                for term, n in text_terms(text).items():
-                    total = terms.setdefault(term, [0, 0])
-                    total[0] += n
-                    total[1] += 1
-                if sum(map(len, held.values())) > HELD_TERMS:
-                    yield passed_on()
-        yield passed_on()
+                terms, found = used[lang, source], set()
+                held -= len(terms)
+                for words in pieces(text):
+                    terms.update(words)
+                    found.update(words)
+                in_docs[lang, source].update(found)
+                held += len(terms)
+                if held > HELD_TERMS:
+                    yield from passed_on()
+                    held = 0
+        yield from passed_on()
 
     texts = docs.select(
         *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")],
@@ -130,16 +133,17 @@ def merged_difference(one: tuple, other: tuple, terms: int) -> int:
 
 def _price(key: tuple, one: pa.Table, other: pa.Table) -> pa.Table:
     """One pair task: a block of words of two sources, either of which may have none."""
-    def side(table: pa.Table, total: str) -> tuple:
-        row = (one if one.num_rows else other).slice(0, 1).to_pylist()[0]
+    facts = one if one.num_rows else other
+    terms, *totals = (facts.column(c)[0].as_py() for c in ("terms", "first_total", "second_total"))
+
+    def side(table: pa.Table, total: int) -> tuple:
         if not table.num_rows:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), row[total], row["terms"]
+            return np.zeros(0, np.int64), np.zeros(0, np.int64), total
         words = table.column("words").combine_chunks().flatten()
-        return words.field("id").to_numpy(), words.field("n").to_numpy(), row[total], row["terms"]
+        return words.field("id").to_numpy(), words.field("n").to_numpy(), total
 
-    left, right = side(one, "first_total"), side(other, "second_total")
+    value = merged_difference(side(one, totals[0]), side(other, totals[1]), terms)
     lang, first, second = (k.as_py() for k in key[:3])
-    value = merged_difference(left[:3], right[:3], left[3])
     return pa.table({"lang": [lang], "first": [first], "second": [second], "added": [value]})
 
 
