@@ -17,10 +17,20 @@ def prefixed(prefix: str, number: Column) -> Column:
 
 
 def shortest_double(x: Column) -> Column:
-    """A double as the shortest decimal that reads back to the same value.
+    """A double as the shortest plain decimal that reads back to the same value.
 
-    Spark's cast to string writes the shortest round-trip form and keeps one
-    digit after the point for whole numbers ('25.0').  Large and small
-    magnitudes use an exponent ('1.0E10').  NaN is written 'NaN'.
+    At least one digit follows the point ('25.0', '0.1'), and there is never an exponent.
+    NaN is written 'NaN', infinities 'Infinity' and '-Infinity'.
     """
-    return x.cast("string")
+    text = x.cast("string")  # shortest digits, but large and small values as 1.25E10
+
+    def part(n: int) -> Column:
+        return F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", n)
+
+    digits = F.concat(part(2), F.when(part(3) != "0", part(3)).otherwise(""))
+    exponent = part(4).try_cast("int")
+    whole = F.rpad(F.substring(digits, F.lit(1), exponent + 1), exponent + 1, F.lit("0"))
+    rest = F.substring(digits, exponent + 2, F.length(digits))
+    large = F.concat(part(1), whole, F.lit("."), F.when(rest != "", rest).otherwise("0"))
+    small = F.concat(part(1), F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(exponent.isNull(), text).when(exponent >= 0, large).otherwise(small)

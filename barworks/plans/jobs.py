@@ -6,9 +6,9 @@ functions with the signature ``(spark, data_dir)`` pick a fresh output folder
 under the cluster's shared checkpoint folder, for runs that only need the
 returned rows.
 
-Each job parses its input once and writes that result before anything else
-reads it, so later outputs read a written table instead of recomputing the
-parse, and a lost executor costs only the tasks of the current stage.
+A job with several outputs parses its input once and writes that result before
+anything else reads it, so the outputs read a written table instead of recomputing
+the parse, and a lost executor costs only the tasks of the current stage.
 """
 
 from __future__ import annotations
@@ -82,18 +82,28 @@ def run_yearly_averages(
     Writes ``rejected`` (lines with their reason), ``yearly`` (unsorted),
     ``yearly_sorted`` (by symbol, then year as text) and ``yearly_nested``
     (year, (year, record)).  With ``strict_numbers`` a valid line whose Close
-    is not a number stops the job before anything is written; a file without a
+    is not a number stops the job before any output is written; a file without a
     Close column does not.  With ``csv_files`` the input is a folder of price files.
     Returns symbol, year, n, avg_close, first_line_id, endpoint_close.
     """
     _require(input_dir=input_dir, output_dir=output_dir)
     checked = (prices.checked_files if csv_files else prices.checked)(spark, input_dir)
-    closes = parse.close_records(checked)
+    valid = F.col("reason").isNull()
+    close = validate.field("close_pos")
+    # lines are parsed here and nowhere else: every output below reads what this wrote
+    parsed_dir = new_folder(spark, "yearly_averages_parsed")
+    _parquet(checked.select(
+        "line_id", "file_id", "symbol", "line_no", F.when(~valid, F.col("line_text")).alias("line_text"), "reason",
+        F.when(valid, calendar_year(F.col("trade_date"))).alias("year"),
+        F.when(valid, close).alias("close_text"), F.when(valid, to_double(close)).alias("close"),
+    ), parsed_dir)
+    parsed = spark.read.parquet(parsed_dir)
+    closes = parsed.filter(valid)
     if strict_numbers:
-        bad = closes.filter(F.col("close_text").isNotNull() & F.col("close").isNull()).select("line_id", "close_text").limit(1).collect()
+        bad = closes.filter("close_text is not null and close is null").select("line_id", "close_text").limit(1).collect()
         if bad:
             raise StrictValueError(f"Close is not a number on line {bad[0]['line_id']}: {bad[0]['close_text']!r}")
-    _parquet(validate.rejected(checked).select("line_id", "file_id", "symbol", "line_no", "line_text", "reason"),
+    _parquet(validate.rejected(parsed).select("line_id", "file_id", "symbol", "line_no", "line_text", "reason"),
              f"{output_dir}/rejected")
     _parquet(yearly.yearly_summary(closes), f"{output_dir}/yearly")
     result = spark.read.parquet(f"{output_dir}/yearly")

@@ -240,7 +240,7 @@ def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return swings.record_counts(parsed_by_date(spark, data_dir))
 
 
-def swing_spike_days(spark: SparkSession, data_dir: str, threshold: float = 5.0) -> DataFrame:
+def swing_spike_days(spark: SparkSession, data_dir: str, threshold: float = 0.0) -> DataFrame:
     """Per symbol and year, the distinct days whose widest swing reaches ``threshold``."""
     per_date = swings.max_swing_per_date(bar_rows(spark, data_dir))
     return swings.spike_days(per_date, threshold)

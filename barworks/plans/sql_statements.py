@@ -243,10 +243,10 @@ FROM parsed p GROUP BY p.symbol"""
 SWING_AT_LEAST = f"""WITH {_PARSED}
 SELECT line_id, symbol, trade_date, high, low, swing FROM bars"""
 
-SWING_SPIKE_DAYS_5 = f"""WITH {_PER_DATE}
+SWING_SPIKE_DAYS = f"""WITH {_PER_DATE}
 SELECT symbol, CAST(year(trade_date) AS VARCHAR) AS year, count(*) AS n_days, max(swing) AS max_swing,
        min(trade_date) AS first_day
-FROM ranked WHERE r = 1 AND valid AND swing >= 5.0
+FROM ranked WHERE r = 1 AND valid AND swing >= 0.0
 GROUP BY symbol, year(trade_date)"""
 
 REVISED_BARS = f"""WITH {_PARSED}
@@ -606,8 +606,8 @@ accepted AS (
 STREAM_INGEST_QUOTES = f"""WITH {_QUOTES}
 SELECT topic_part, msg_offset, symbol, trade_date, high, low, close, volume, arrived_at FROM accepted"""
 
-STREAM_SPIKE_ALERTS_5 = f"""WITH {_QUOTES}
-SELECT topic_part, msg_offset, symbol, trade_date, swing, arrived_at FROM accepted WHERE valid AND swing >= 5.0"""
+STREAM_SPIKE_ALERTS = f"""WITH {_QUOTES}
+SELECT topic_part, msg_offset, symbol, trade_date, swing, arrived_at FROM accepted WHERE valid AND swing >= 0.0"""
 
 STREAM_YEARLY_STATS = f"""WITH {_QUOTES},
 keyed AS (SELECT *, CAST(year(trade_date) AS VARCHAR) AS year FROM accepted WHERE symbol IS NOT NULL),
@@ -824,7 +824,7 @@ BY_QUERY: dict[str, str] = {
     "max_swing_overall": MAX_SWING_OVERALL,
     "record_counts": RECORD_COUNTS,
     "swing_at_least": SWING_AT_LEAST,
-    "swing_spike_days": SWING_SPIKE_DAYS_5,
+    "swing_spike_days": SWING_SPIKE_DAYS,
     "revised_bars": REVISED_BARS,
     "rolled_over_dates": ROLLED_OVER_DATES,
     "sort_by_date": SORT_BY_DATE,
@@ -860,7 +860,7 @@ BY_QUERY: dict[str, str] = {
     "write_records_text": WRITE_RECORDS_TEXT,
     "write_pairs_text": WRITE_PAIRS_TEXT,
     "stream_ingest_quotes": STREAM_INGEST_QUOTES,
-    "stream_spike_alerts": STREAM_SPIKE_ALERTS_5,
+    "stream_spike_alerts": STREAM_SPIKE_ALERTS,
     "stream_yearly_stats": STREAM_YEARLY_STATS,
     "monthly_bars": MONTHLY_BARS,
     "missing_trading_days": MISSING_TRADING_DAYS,

@@ -9,6 +9,7 @@ from barworks.functions import maps
 from barworks.functions.csv import split_csv
 from barworks.functions.dates import parse_date_lenient
 from barworks.functions.numbers import exact_mean, to_double
+from barworks.functions.text import shortest_double
 
 
 def one_col(spark, values, type_="string"):
@@ -114,3 +115,15 @@ def test_csv_keeps_text_after_a_closing_quote_and_takes_long_fields(spark):
 def test_a_number_with_a_line_break_is_not_a_number(spark):
     df = spark.createDataFrame([("20.5\n",), ("20.5",)], "t string")
     assert sorted(str(r[0]) for r in df.select(to_double(F.col("t"))).collect()) == ["20.5", "None"]
+
+
+def test_doubles_are_written_without_exponent(spark):
+    cases = {
+        25.0: "25.0", 0.1: "0.1", 314310759.25: "314310759.25", 1e7: "10000000.0", -1.25e10: "-12500000000.0", 1.2345678e4: "12345.678",
+        1.5e-5: "0.000015", 1e-4: "0.0001", 1.7976931348623157e308: "17976931348623157" + "0" * 292 + ".0", 123456789012345680.0: "123456789012345680.0",
+        0.0: "0.0", 5e-324: None, math.inf: "Infinity",
+    }
+    got = [r[0] for r in one_col(spark, list(cases), "double").select(shortest_double(F.col("x"))).collect()]
+    for (x, expected), text in zip(cases.items(), got):
+        assert float(text) == x and "E" not in text and text == (expected or text)
+    assert [r[0] for r in one_col(spark, [math.nan, None], "double").select(shortest_double(F.col("x"))).collect()] == ["NaN", None]

@@ -135,3 +135,12 @@ def test_moving_average_over_current_bars(spark, tmp_path):
         assert (math.isnan(mean) and math.isnan(got[key][1])) or got[key][1] == pytest.approx(mean)
     with pytest.raises(ValueError):
         history.moving_average_close(spark, folder, n_bars=0)
+
+
+def test_spike_days_count_every_range_from_zero_on(spark, scratch):
+    # made-up bars: one with the high below the low, one without a high
+    texts = [SEVEN_BARS[0], "2015-06-01,9,8.0,9.0,9,1", "2015-06-02,9,9.0,9.0,9,1", "2015-06-03,9,12.0,9.0,9,1", "2015-06-04,9,n/a,9.0,9,1", "2014-01-02,9,8.0,9.0,9,1"]
+    write_landed(spark, scratch, {1: ("ABC", texts)})
+    (row,) = prices.swing_spike_days(spark, scratch).collect()
+    assert tuple(row) == ("ABC", "2015", 2, 3.0, dt.date(2015, 6, 2))
+    assert prices.swing_spike_days(spark, scratch, 3.5).count() == 0
