@@ -41,6 +41,39 @@ def is_number(x: Column) -> Column:
 _WIDE = 1e13
 
 
+def is_finite(x: Column) -> Column:
+    """True for a double that is neither null, NaN nor infinite."""
+    return is_number(x) & (F.abs(x) != F.lit(float("inf")))
+
+
+def is_wide(x: Column) -> Column:
+    """True for a finite value too large to be added as a decimal."""
+    return is_finite(x) & (F.abs(x) >= F.lit(_WIDE))
+
+
+def decimal_parts(x: Column) -> tuple[Column, Column]:
+    """The first twelve decimals of ``x`` and the next twelve, null for values that are wide or not finite."""
+    narrow = F.when(is_finite(x) & (F.abs(x) < F.lit(_WIDE)), x)
+    first = narrow.try_cast("decimal(25,12)")
+    return first, narrow.try_cast("decimal(37,24)") - first
+
+
+def mean_of_sums(sums: tuple[Column, Column], wide: Column, n_finite: Column, n_nan: Column, n_pos: Column, n_neg: Column) -> Column:
+    """A mean from the sums of `decimal_parts`, the sum of wide values, and how many values there are of each kind."""
+    def total(c: Column) -> Column:
+        # through text, so the decimal sum becomes the nearest double (a direct
+        # cast divides a long by a power of ten and can round twice)
+        return F.coalesce(c.cast("string").cast("double"), F.lit(0.0))
+
+    inf = float("inf")
+    return (
+        F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
+        .when(n_pos > 0, F.lit(inf))
+        .when(n_neg > 0, F.lit(-inf))
+        .when(n_finite > 0, (total(sums[0]) + total(sums[1]) + wide) / n_finite)
+    )
+
+
 def exact_mean(x: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate: the arithmetic mean of the non-null values of ``x``.
 
@@ -55,24 +88,10 @@ def exact_mean(x: Column, over: WindowSpec | None = None) -> Column:
     def agg(c: Column) -> Column:
         return c.over(over) if over is not None else c
 
-    def total(c: Column) -> Column:
-        # through text, so the decimal sum becomes the nearest double (a direct
-        # cast divides a long by a power of ten and can round twice)
-        return F.coalesce(agg(F.sum(c)).cast("string").cast("double"), F.lit(0.0))
+    def count(of: Column) -> Column:
+        return agg(F.count(F.when(of, F.lit(1))))
 
-    inf = float("inf")
-    finite = is_number(x) & (F.abs(x) != F.lit(inf))
-    narrow = F.when(finite & (F.abs(x) < F.lit(_WIDE)), x)
-    first = narrow.try_cast("decimal(25,12)")
-    rest = narrow.try_cast("decimal(37,24)") - first
-    wide = F.coalesce(agg(F.sum(F.when(finite & (F.abs(x) >= F.lit(_WIDE)), x))), F.lit(0.0))
-    n_nan = agg(F.count(F.when(F.isnan(x), F.lit(1))))
-    n_pos = agg(F.count(F.when(x == F.lit(inf), F.lit(1))))
-    n_neg = agg(F.count(F.when(x == F.lit(-inf), F.lit(1))))
-    n_finite = agg(F.count(F.when(finite, F.lit(1))))
-    return (
-        F.when((n_nan > 0) | ((n_pos > 0) & (n_neg > 0)), F.lit(float("nan")))
-        .when(n_pos > 0, F.lit(inf))
-        .when(n_neg > 0, F.lit(-inf))
-        .when(n_finite > 0, (total(first) + total(rest) + wide) / n_finite)
-    )
+    inf = F.lit(float("inf"))
+    first, rest = decimal_parts(x)
+    wide = F.coalesce(agg(F.sum(F.when(is_wide(x), x))), F.lit(0.0))
+    return mean_of_sums((agg(F.sum(first)), agg(F.sum(rest))), wide, count(is_finite(x)), count(F.isnan(x)), count(x == inf), count(x == -inf))

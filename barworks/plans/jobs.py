@@ -13,7 +13,7 @@ the parse, and a lost executor costs only the tasks of the current stage.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -314,22 +314,27 @@ def merged_loads(spark: SparkSession, table_dir: str) -> DataFrame | None:
     return None if log is None else log.select(F.col("source_load").alias("load_id"))
 
 
-def merge_loads(spark: SparkSession, ingest_dir: str, table_dir: str, merge: Merge = merge_bars) -> None:
-    """Merge every committed load of files that the current table does not have yet, oldest first.
-
-    A run may stop between the commit of a load and its merge; the next run finds
-    the load here.
-    """
+def waiting_loads(spark: SparkSession, ingest_dir: str, table_dir: str) -> list[str]:
+    """The committed loads of files that the table at ``table_dir`` does not have yet, oldest first."""
     loads = committed.commits(spark, ingest_dir)
     if loads is None:
-        return
+        return []
     merged = merged_loads(spark, table_dir)
     if merged is not None:
         loads = loads.join(merged, "load_id", "left_anti")
     # one row per load, not per file
     waiting = loads.groupBy("load_id").agg(F.min("committed_at").alias("at")).orderBy("at", "load_id")
-    for row in waiting.collect():
-        upsert(spark, committed_bars(spark, ingest_dir, row["load_id"]), table_dir, row["load_id"], merge)
+    return [row["load_id"] for row in waiting.collect()]
+
+
+def merge_loads(spark: SparkSession, ingest_dir: str, table_dir: str, merge: Merge = merge_bars) -> None:
+    """Merge every committed load of files that the current table does not have yet, oldest first.
+
+    A run may stop between the commit of a load and its merge; the next run finds
+    the load here.
+    """
+    for load_id in waiting_loads(spark, ingest_dir, table_dir):
+        upsert(spark, committed_bars(spark, ingest_dir, load_id), table_dir, load_id, merge)
 
 
 def landing_batches(files: DataFrame, n_batches: int) -> list[tuple[object, object]]:
@@ -348,6 +353,20 @@ def landing_batches(files: DataFrame, n_batches: int) -> list[tuple[object, obje
     return [(c, cuts[i + 1] if i + 1 < len(cuts) else None) for i, c in enumerate(cuts)]
 
 
+def ingest_batches(
+    spark: SparkSession, lines: DataFrame, files: DataFrame, ingest_dir: str, n_batches: int, headers: DataFrame | None = None
+) -> Iterator[None]:
+    """Ingest files in up to ``n_batches`` loads in landing order, handing back control after each."""
+    for start, end in landing_batches(files, n_batches):
+        in_batch = F.col("landed_at") >= F.lit(start)
+        if end is not None:
+            in_batch = in_batch & (F.col("landed_at") < F.lit(end))
+        batch_files = files.filter(in_batch)
+        batch_lines = lines.join(batch_files.select("file_id"), "file_id", "left_semi")
+        ingest(spark, batch_lines, batch_files, ingest_dir, headers)
+        yield
+
+
 def upsert_batches(
     spark: SparkSession, lines: DataFrame, files: DataFrame, root: str, n_batches: int,
     headers: DataFrame | None = None,
@@ -357,13 +376,7 @@ def upsert_batches(
     A run that stopped anywhere is continued by the next one with the same ``root``.
     """
     merge_loads(spark, f"{root}/ingest", f"{root}/current")
-    for start, end in landing_batches(files, n_batches):
-        in_batch = F.col("landed_at") >= F.lit(start)
-        if end is not None:
-            in_batch = in_batch & (F.col("landed_at") < F.lit(end))
-        batch_files = files.filter(in_batch)
-        batch_lines = lines.join(batch_files.select("file_id"), "file_id", "left_semi")
-        ingest(spark, batch_lines, batch_files, f"{root}/ingest", headers)
+    for _ in ingest_batches(spark, lines, files, f"{root}/ingest", n_batches, headers):
         merge_loads(spark, f"{root}/ingest", f"{root}/current")
     current = committed.current_partitions(spark, f"{root}/current", "year")
     if current is None:

@@ -706,6 +706,23 @@ current_days AS (
 ),
 priced AS (SELECT * FROM current_days WHERE isfinite(close) AND close > 0)"""
 
+INCREMENTAL_YEARLY_STATS = f"""WITH {_CURRENT_DAYS},
+days AS (
+  SELECT *, CAST(year(trade_date) AS VARCHAR) AS year, CASE WHEN NOT isnan(high - low) THEN high - low END AS swing
+  FROM current_days
+),
+widest AS (
+  SELECT symbol, year, trade_date, swing, row_number() OVER (PARTITION BY symbol, year ORDER BY swing DESC, trade_date) AS place
+  FROM days WHERE swing IS NOT NULL
+)
+SELECT d.symbol, d.year, count(*) AS n,
+       CASE WHEN bool_or(isnan(close)) THEN 'NaN'::DOUBLE
+            ELSE CAST(CAST(sum(CAST(CAST(CASE WHEN NOT isnan(close) THEN close END AS VARCHAR) AS DECIMAL(38, 12))) AS VARCHAR) AS DOUBLE)
+                 / count(close) END AS avg_close,
+       any_value(w.trade_date) AS widest_date, any_value(w.swing) AS widest_swing
+FROM days d LEFT JOIN widest w ON w.symbol = d.symbol AND w.year = d.year AND w.place = 1
+GROUP BY d.symbol, d.year"""
+
 SYMBOL_RISK_REPORT = f"""WITH {_CURRENT_DAYS},
 steps AS (
   SELECT *, ln(close / lag(close) OVER w) AS step, max(close) OVER w AS peak
@@ -796,6 +813,7 @@ ranked AS (
 SELECT symbol, trade_date, high, low, close, volume, received_at, source, n_file, n_quote FROM ranked WHERE place = 1"""
 
 BY_QUERY: dict[str, str] = {
+    "incremental_yearly_stats": INCREMENTAL_YEARLY_STATS,
     "merge_quotes_into_bars": MERGE_QUOTES_INTO_BARS,
     "symbol_risk_report": SYMBOL_RISK_REPORT,
     "detect_price_spikes": DETECT_PRICE_SPIKES,
