@@ -609,6 +609,12 @@ SELECT topic_part, msg_offset, symbol, trade_date, high, low, close, volume, arr
 STREAM_SPIKE_ALERTS = f"""WITH {_QUOTES}
 SELECT topic_part, msg_offset, symbol, trade_date, swing, arrived_at FROM accepted WHERE valid AND swing >= 0.0"""
 
+DEDUPE_QUOTE_STREAM = """
+SELECT topic_part, msg_offset, msg_key, msg_value, event_ts, arrived_at FROM (
+  SELECT *, lag(arrived_at) OVER (PARTITION BY msg_key, msg_value ORDER BY arrived_at, topic_part, msg_offset) AS copied_at
+  FROM quote_messages)
+WHERE copied_at IS NULL OR arrived_at - copied_at > INTERVAL 24 HOURS"""
+
 STREAM_YEARLY_STATS = f"""WITH {_QUOTES},
 keyed AS (SELECT *, CAST(year(trade_date) AS VARCHAR) AS year FROM accepted WHERE symbol IS NOT NULL),
 widest AS (
@@ -812,7 +818,21 @@ ranked AS (
 )
 SELECT symbol, trade_date, high, low, close, volume, received_at, source, n_file, n_quote FROM ranked WHERE place = 1"""
 
+MATCH_QUOTES_TO_FILES_STREAM = f"""WITH quotes AS (WITH {_QUOTES} SELECT * FROM accepted WHERE symbol IS NOT NULL),
+filed AS (WITH {_LOADED} SELECT * FROM loaded),
+confirmed AS (
+  SELECT q.topic_part, q.msg_offset, f.line_id, f.landed_at,
+         row_number() OVER (PARTITION BY q.topic_part, q.msg_offset ORDER BY f.landed_at, f.line_id) AS place
+  FROM quotes q JOIN filed f ON f.symbol = q.symbol AND f.trade_date = q.trade_date
+  WHERE (f.close = q.close OR abs(f.close - q.close) <= 0.006)
+    AND f.landed_at BETWEEN q.arrived_at - INTERVAL 30 DAYS AND q.arrived_at + INTERVAL 30 DAYS
+)
+SELECT q.topic_part, q.msg_offset, q.symbol, q.trade_date, q.close, q.arrived_at, c.line_id, c.landed_at
+FROM quotes q LEFT JOIN confirmed c ON c.topic_part = q.topic_part AND c.msg_offset = q.msg_offset AND c.place = 1"""
+
 BY_QUERY: dict[str, str] = {
+    "dedupe_quote_stream": DEDUPE_QUOTE_STREAM,
+    "match_quotes_to_files_stream": MATCH_QUOTES_TO_FILES_STREAM,
     "incremental_yearly_stats": INCREMENTAL_YEARLY_STATS,
     "merge_quotes_into_bars": MERGE_QUOTES_INTO_BARS,
     "symbol_risk_report": SYMBOL_RISK_REPORT,
