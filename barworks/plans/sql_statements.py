@@ -746,6 +746,31 @@ FROM falls f JOIN (
   SELECT symbol, count(*) AS n_bars, CASE WHEN count(step) >= 2 THEN stddev_samp(step) * sqrt(252) END AS volatility
   FROM steps GROUP BY symbol) s ON s.symbol = f.symbol AND f.place = 1"""
 
+LONGEST_TRENDS = f"""WITH {_CURRENT_DAYS},
+steps AS (
+  SELECT *, coalesce(close > lag(close) OVER w, false) AS rises FROM priced WINDOW w AS (PARTITION BY symbol ORDER BY trade_date)
+),
+numbered AS (SELECT *, sum(CASE WHEN rises THEN 0 ELSE 1 END) OVER (PARTITION BY symbol ORDER BY trade_date) AS run FROM steps),
+runs AS (
+  SELECT symbol, min(trade_date) AS first_date, max(trade_date) AS last_date, count(*) AS n_bars,
+         arg_max(close, trade_date) / arg_min(close, trade_date) AS growth
+  FROM numbered GROUP BY symbol, run HAVING count(*) > 1
+)
+SELECT * FROM runs QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY n_bars DESC, first_date) = 1"""
+
+OVERLAPPING_FILE_RANGES = f"""WITH {_LOADED},
+closes AS (SELECT symbol, file_id, trade_date, arg_max(close, line_id) AS close FROM loaded GROUP BY ALL),
+ranges AS (SELECT symbol, file_id, min(trade_date) AS first, max(trade_date) AS last FROM closes GROUP BY ALL),
+common AS (
+  SELECT a.file_id AS file_a, b.file_id AS file_b, count(*) AS n_common,
+         count(*) FILTER (NOT (a.close = b.close OR abs(a.close - b.close) <= 0.006)) AS n_conflicts
+  FROM closes a JOIN closes b ON a.symbol = b.symbol AND a.trade_date = b.trade_date AND a.file_id < b.file_id GROUP BY ALL
+)
+SELECT a.symbol, a.file_id AS file_a, b.file_id AS file_b, greatest(a.first, b.first) AS overlap_from, least(a.last, b.last) AS overlap_to,
+       coalesce(c.n_common, 0) AS n_common, coalesce(c.n_conflicts, 0) AS n_conflicts
+FROM ranges a JOIN ranges b ON a.symbol = b.symbol AND a.file_id < b.file_id AND a.first <= b.last AND b.first <= a.last
+LEFT JOIN common c ON c.file_a = a.file_id AND c.file_b = b.file_id"""
+
 DETECT_PRICE_SPIKES = f"""WITH {_CURRENT_DAYS},
 usable AS (
   SELECT symbol, trade_date, line_id, (high - low) / close AS day_range, {_number("replace(volume, ',', '')")} AS v
@@ -818,6 +843,21 @@ ranked AS (
 )
 SELECT symbol, trade_date, high, low, close, volume, received_at, source, n_file, n_quote FROM ranked WHERE place = 1"""
 
+QUOTE_SESSIONS = f"""WITH {_QUOTES},
+timed AS (
+  SELECT a.symbol, coalesce(m.event_ts, m.arrived_at) AS moment
+  FROM accepted a JOIN quote_messages m ON m.topic_part = a.topic_part AND m.msg_offset = a.msg_offset WHERE a.symbol IS NOT NULL
+),
+starts AS (SELECT *, coalesce(moment - lag(moment) OVER w > INTERVAL 30 MINUTES, true) AS starts FROM timed WINDOW w AS (PARTITION BY symbol ORDER BY moment)),
+numbered AS (SELECT *, sum(CASE WHEN starts THEN 1 ELSE 0 END) OVER (PARTITION BY symbol ORDER BY moment ROWS UNBOUNDED PRECEDING) AS burst FROM starts),
+bursts AS (SELECT symbol, min(moment) AS start_ts, max(moment) AS end_ts, count(*) AS n_messages FROM numbered GROUP BY symbol, burst)
+SELECT *, (epoch_us(start_ts) - epoch_us(lag(end_ts) OVER (PARTITION BY symbol ORDER BY start_ts))) / 1e6 AS gap_seconds FROM bursts"""
+
+FREQUENT_REJECT_TEXTS = f"""WITH {_CHECKED},
+rejects AS (SELECT f.feed, j.line_text FROM judged j JOIN price_files f USING (file_id) WHERE j.reason IS NOT NULL AND j.line_no > 0)
+SELECT feed, line_text, (SELECT count(*) FROM rejects r WHERE r.feed = rejects.feed) AS n_rejected, count(*) AS n_low, count(*) AS n_high
+FROM rejects GROUP BY feed, line_text HAVING 100 * count(*) >= n_rejected"""
+
 MATCH_QUOTES_TO_FILES_STREAM = f"""WITH quotes AS (WITH {_QUOTES} SELECT * FROM accepted WHERE symbol IS NOT NULL),
 filed AS (WITH {_LOADED} SELECT * FROM loaded),
 confirmed AS (
@@ -831,6 +871,10 @@ SELECT q.topic_part, q.msg_offset, q.symbol, q.trade_date, q.close, q.arrived_at
 FROM quotes q LEFT JOIN confirmed c ON c.topic_part = q.topic_part AND c.msg_offset = q.msg_offset AND c.place = 1"""
 
 BY_QUERY: dict[str, str] = {
+    "frequent_reject_texts": FREQUENT_REJECT_TEXTS,
+    "longest_trends": LONGEST_TRENDS,
+    "overlapping_file_ranges": OVERLAPPING_FILE_RANGES,
+    "quote_sessions": QUOTE_SESSIONS,
     "dedupe_quote_stream": DEDUPE_QUOTE_STREAM,
     "match_quotes_to_files_stream": MATCH_QUOTES_TO_FILES_STREAM,
     "incremental_yearly_stats": INCREMENTAL_YEARLY_STATS,
