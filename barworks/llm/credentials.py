@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barworks.llm.texts import free_names
@@ -41,10 +41,12 @@ BASE = (
 # if no more than a few owners have it.
 BARE = Pattern("bare", r"[A-Za-z0-9+/_-]{24,}", 0, 24)
 COMMON_OWNERS = 3  # more owners than this make a value a copied example
+COMMON_REPOSITORIES = 100  # and so do more repositories, whoever owns them
+BLOCK_CHARS = 1 << 14  # of a text that are masked together
 
 
-def spans_of(text: Column, pattern: Pattern) -> Column:
-    """array<struct<kind, start, end, value>> of the matches, in code points.
+def matches_of(text: Column, pattern: Pattern, rank: int) -> Column:
+    """The matches of ``pattern`` in order: what lies between them, how long they are, and whether they count.
 
     The text between matches and the matches themselves give the positions, so
     the text is searched as a whole and matches keep the order and the extent
@@ -56,30 +58,21 @@ def spans_of(text: Column, pattern: Pattern) -> Column:
         F.regexp_extract_all(text, regex, 0).alias("match"),
         F.regexp_extract_all(text, regex, pattern.group).alias("value"),
     )
-    span = "struct<kind:string,start:int,end:int,value:string>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
-
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + piece["gap"]
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        hit = F.struct(F.lit(pattern.kind).alias("kind"), start.alias("start"), end.alias("end"), piece["value"].alias("value"))
-        keep = F.length(piece["value"]) >= pattern.least
+
+    def piece(p: Column, place: Column) -> Column:
+        value = p["value"]
+        counts = F.length(value) >= pattern.least
+        if pattern is BARE:
+            counts = counts & value.rlike("[0-9]") & value.rlike("[A-Z]") & value.rlike("[a-z]")
         return F.struct(
-            end.alias("at"), F.when(keep, F.array_append(state["found"], hit)).otherwise(state["found"]).alias("found")
+            F.lit(rank).alias("rank"), F.lit(pattern.kind).alias("kind"), place.alias("place"), p["gap"].alias("gap"),
+            F.length(p["match"]).alias("length"), F.coalesce(counts, F.lit(False)).alias("counts"),
+            F.xxhash64(value, F.length(value)).alias("value"),
         )
 
+    kind = "struct<rank:int,kind:string,place:int,gap:int,length:int,counts:boolean,value:bigint>"
     # most texts have no match and skip the positions
-    return F.when(text.rlike(pattern.regex), F.aggregate(pieces, begin, step, lambda s: s["found"])).otherwise(
-        F.array().cast(f"array<{span}>")
-    )
-
-
-def _ranked(spans: Column, rank: int) -> Column:
-    """The spans with the rank of their kind, and a hash in place of the value."""
-    return F.transform(spans, lambda s: F.struct(
-        s["start"].alias("start"), F.lit(rank).alias("rank"), s["kind"].alias("kind"), s["end"].alias("end"),
-        F.xxhash64(s["value"], F.length(s["value"])).alias("value"),
-    ))
+    return F.when(text.rlike(pattern.regex), F.transform(pieces, piece)).otherwise(F.array().cast(f"array<{kind}>"))
 
 
 def _count(spans: Column, kind: str) -> Column:
@@ -92,7 +85,8 @@ def _joined(spans: Column) -> Column:
 
 
 def find_credentials(
-    docs: DataFrame, owner: str = "source", repository: str = "doc_id", common_owners: int = COMMON_OWNERS
+    docs: DataFrame, owner: str = "source", repository: str = "doc_id",
+    common_owners: int = COMMON_OWNERS, common_repositories: int = COMMON_REPOSITORIES,
 ) -> DataFrame:
     """``docs`` with ``credentials``: array<struct<start, rank, kind, end, owners, repositories, live>>.
 
@@ -100,7 +94,7 @@ def find_credentials(
     code points with an exclusive end.  ``owners`` and ``repositories`` count the
     distinct holders of the value in the corpus (a null holder counts as none, so
     a value that only null holders have has 0).  A value with at most
-    ``common_owners`` owners is ``live``; base patterns are reported either way, a
+    ``common_owners`` owners and ``common_repositories`` repositories is ``live``; base patterns are reported either way, a
     bare key only if it is live.  Null and empty texts have no spans; repeated
     rows get the same spans, and a repeated repository counts once.  A column
     that is already named credentials is replaced.
@@ -108,16 +102,18 @@ def find_credentials(
     shared_dir(docs.sparkSession)
     docs = docs.drop("credentials")
     text = F.col("text")
-    bare = F.filter(
-        spans_of(text, BARE),
-        lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Z]") & s["value"].rlike("[a-z]"),
-    )
-    ranked = [_ranked(spans, i) for i, spans in enumerate([*(spans_of(text, p) for p in BASE), bare])]
+    key = ["_doc", "_text", "owner", "repository"]
+    matches = F.concat(*[matches_of(text, p, i) for i, p in enumerate([*BASE, BARE])]).alias("matches")
+    # a running sum over the matches of a text gives their positions; repeated rows count once
+    before = Window.partitionBy(*key, "rank").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    end = F.sum(F.col("gap") + F.coalesce("length", F.lit(0))).over(before).cast("int")
     found = (
         docs.where("text is not null")
-        .select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), F.concat(*ranked).alias("spans"))
-        .where(F.size("spans") > 0)
-        .select("_doc", "_text", "owner", "repository", F.explode("spans").alias("span"))
+        .select(F.col("doc_id").alias("_doc"), F.xxhash64("text").alias("_text"), F.col(owner).alias("owner"), F.col(repository).alias("repository"), matches)
+        .select(*key, F.explode("matches").alias("match"))  # only now, so that no match carries its text along
+        .select(*key, "match.*").repartition("_doc", "_text").distinct()
+        .withColumn("end", end).where("counts")
+        .select(*key, F.struct((F.col("end") - F.col("length")).alias("start"), "rank", "kind", "end", "value").alias("span"))
         .checkpoint()
     )
     # distinct holders in two steps, so that a value half of the corpus has is counted in many tasks
@@ -125,7 +121,7 @@ def find_credentials(
         return found.groupBy("span.value", column).agg(F.lit(1)).groupBy("value").agg(F.count(column).alias(f"{column}_count"))
 
     known = holders("owner").join(holders("repository"), "value")
-    live = F.col("owner_count") <= common_owners
+    live = (F.col("owner_count") <= common_owners) & (F.col("repository_count") <= common_repositories)
     span = F.struct("span.start", "span.rank", "span.kind", "span.end", F.col("owner_count").alias("owners"), F.col("repository_count").alias("repositories"), live.alias("live"))
     spans = (
         found.withColumn("value", F.col("span.value")).join(known, "value")
@@ -148,17 +144,41 @@ def mask_credentials(docs: DataFrame, mask: str = "[credential]") -> DataFrame:
     Spans that overlap become one mask.  Texts without spans stay as they are.
     """
     text = F.col("text")
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substr(text, state["at"] + 1, span["start"] - state["at"])
-        apart = span["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(apart, F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"),
-        )
-
-    masked = F.aggregate("credentials", begin, step, lambda s: F.concat(s["out"], F.substr(text, s["at"] + 1)))
+    block_of = F.transform("credentials", lambda s: F.floor(s["start"] / BLOCK_CHARS).cast("int"))
+
+    def cover(block: Column, first: Column):
+        """One more span of a block whose first character is number ``first`` of the text."""
+        def step(state: Column, span: Column) -> Column:
+            gap = F.substr(block, state["at"] - first + 1, span["start"] - state["at"])
+            return F.struct(
+                F.greatest(state["at"], span["end"]).alias("at"),
+                F.when(span["start"] >= state["at"], F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"),
+            )
+
+        return step
+
+    def masked(parts: Column) -> Column:
+        def add_block(state: Column, block: Column) -> Column:
+            # spans lie in order of start, so those of a block are neighbours
+            number, first = block["number"], block["number"] * BLOCK_CHARS
+            place = F.array_position(parts["block_of"], number).cast("int")
+            n = F.size("credentials") + 2 - place - F.array_position(parts["from_last"], number).cast("int")
+            own = F.when(place > 0, F.slice("credentials", place, n)).otherwise(F.slice("credentials", 1, 0))
+            begin = F.struct(F.greatest(state["at"], first).alias("at"), F.lit("").alias("out"))
+            done = F.aggregate(own, begin, cover(block["text"], first), lambda s: F.struct(
+                s["at"].alias("at"), F.concat(s["out"], F.substr(block["text"], s["at"] - first + 1)).alias("out")
+            ))
+            return F.transform(F.array(done), lambda d: F.struct(d["at"].alias("at"), F.array_append(state["out"], d["out"]).alias("out")))[0]
+
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+        return F.aggregate(parts["blocks"], begin, add_block, lambda s: F.array_join(s["out"], ""))
+
+    # a long text is masked block by block: a character far into it takes long to reach
+    blocks = F.transform(
+        F.regexp_extract_all(text, F.lit("(?s).{1,%d}" % BLOCK_CHARS), 0), lambda t, i: F.struct(i.alias("number"), t.alias("text"))
+    )
+    parts = F.struct(blocks.alias("blocks"), block_of.alias("block_of"), F.reverse(block_of).alias("from_last"))
+    masked = F.transform(F.array(parts), masked)[0]
     changed = F.size("credentials") > 0
     # one after the other: the new length is that of the new text
     docs = docs.withColumn("text", F.when(changed, masked).otherwise(text))
