@@ -1,7 +1,7 @@
 """Find passages of benchmarks in training documents.
 
-The benchmark's word windows are few and go to every task as a table of hashes;
-each document's windows are looked up there and every hit is checked word by word.
+The benchmark's word windows go to every task as a table of hashes, a large benchmark in
+blocks; each document's windows are looked up there and every hit is checked word by word.
 """
 
 from __future__ import annotations
@@ -12,34 +12,51 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.llm.texts import add_text_columns
+from barworks.llm.texts import add_text_columns, free_names, slices
 from barworks.llm.words import split_words, windows
 from barworks.sources.tables import read_table
 
 WINDOW_WORDS = 10
-# Text of benchmark items that one task holds at a time; more items take more passes.
+# Text of benchmark items that one task holds; more items take more tasks.
 BLOCK_BYTES = 16 << 20
+FOUND = ("n_words", "hit_ranges", "hit_items", "repeats_benchmark")
 
 
 class Passages:
-    """The windows of some benchmark items: per window length, sorted hashes and their phrases."""
+    """The windows of some benchmark items: per window length, sorted hashes and where each window stands.
+
+    Phrases are not kept apart: a window's words are read from the items when a document has its hash.
+    """
 
     def __init__(self, items: list[tuple[int | None, bytes]], n: int):
-        self.n = n
-        words = split_words([text for _, text in items])
-        sizes = np.diff(words.first)
-        phrases: dict[int, dict[bytes, set]] = defaultdict(lambda: defaultdict(set))
-        hashes = defaultdict(set)
-        for k in np.unique(np.minimum(sizes[sizes > 0], n)).tolist():
-            found, at = windows(words, k)
-            owner = words.text_of_word()[at]
-            # an item of fewer words than a window is one window as a whole
-            own = (sizes[owner] == k) | (k == n)
-            for h, i, o in zip(found[own].tolist(), at[own].tolist(), owner[own].tolist()):
-                hashes[k].add(h)
-                phrases[k][words.phrase(i, k)].add(items[o][0])
-        self.hashes = {k: np.array(sorted(v), dtype=np.uint64) for k, v in hashes.items()}
-        self.phrases = {k: dict(v) for k, v in phrases.items()}
+        self.n, self.ids, self.parts = n, [i for i, _ in items], []
+        texts, found = [text for _, text in items], defaultdict(list)
+        for start, end in slices(texts):
+            words = split_words(texts[start:end])
+            sizes = np.diff(words.first)
+            for k in np.unique(np.minimum(sizes[sizes > 0], n)).tolist():
+                hashes, at = windows(words, k)
+                owner = words.text_of_word()[at]
+                # an item of fewer words than a window is one window as a whole
+                own = (sizes[owner] == k) | (k == n)
+                part = np.full(own.sum(), len(self.parts), np.int32)
+                found[k].append((hashes[own], part, at[own].astype(np.int32), (owner[own] + start).astype(np.int32)))
+            # the hashes of single words are not needed any more
+            self.parts.append(words._replace(hashes=None))
+        self.hashes, self.places = {}, {}
+        for k, parts in found.items():
+            hashes, *places = (np.concatenate(column) for column in zip(*parts))
+            order = hashes.argsort(kind="stable")
+            self.hashes[k], self.places[k] = hashes[order], [p[order] for p in places]
+        self.known: dict[bytes, set] = {}  # the items of phrases that were met
+
+    def holders(self, k: int, found: int, phrase: bytes) -> set:
+        """The ids of the items that have ``phrase``, whose hash is ``found``, as a window of ``k`` words."""
+        if phrase not in self.known:
+            first, end = (int(np.searchsorted(self.hashes[k], np.uint64(found), side)) for side in ("left", "right"))
+            rows = zip(*[p[first:end].tolist() for p in self.places[k]])
+            self.known[phrase] = {self.ids[item] for part, at, item in rows if self.parts[part].phrase(at, k) == phrase}
+        return self.known[phrase]
 
     def search(self, texts: list[bytes]) -> tuple[np.ndarray, list[list], list[set], list[bool]]:
         """Per text: number of words, merged (first word, end word) ranges inside windows, items, and whether it repeats one."""
@@ -52,9 +69,10 @@ class Passages:
             found, at = windows(words, k)
             place = np.minimum(np.searchsorted(table, found), len(table) - 1)
             covered: dict[tuple, tuple] = {}  # per text and phrase: end of the last occurrence, words inside any
-            for i in at[table[place] == found].tolist():
+            hit = table[place] == found
+            for i, h in zip(at[hit].tolist(), found[hit].tolist()):
                 phrase = words.phrase(i, k)
-                holders = self.phrases[k].get(phrase)
+                holders = self.holders(k, h, phrase)
                 if holders:
                     end, inside = covered.get((owner[i], phrase), (0, 0))
                     inside += i + k - max(i, end)
@@ -80,46 +98,58 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, n: int = WINDOW_WORDS,
     of the items with an occurrence.  A short item such as "yes" occurs in many texts
     that have nothing to do with it, so ``repeats_benchmark`` asks for a window of ``n``
     words, or for one shorter item that makes up more than half of the document's
-    words.  The benchmark is broadcast in blocks of at
-    most ``block_bytes`` of text, or one item, and documents pass all blocks one after
-    another, so its size is not limited by a task's memory.  Null and empty texts
+    words.  Null and empty texts
     have no words; items without words never occur; a null item id is left out of
     hit_items but its text counts; repeated items count once.  Columns named like
     the new ones are replaced.
+
+    The benchmark is broadcast in blocks of at most ``block_bytes`` of text, or one item.  With more than one
+    block, every block has tasks of its own that look through the texts, so a task's memory does
+    not grow with the benchmark; what they hit is joined to the documents by a digest of the text.
     """
-    spark = docs.sparkSession
     items = benchmark.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
-    docs = docs.drop("n_words", "hit_ranges", "hit_items", "repeats_benchmark").withColumns({
-        "_ranges": F.array().cast("array<array<int>>"),
-        "_items": F.array().cast("array<bigint>"),
-        "_repeats": F.lit(False),
-    })
+    if blocks == 1:
+        return _searched(docs, items, n)
+
+    docs = docs.drop(*FOUND)
+    (key,) = free_names(docs, "digest")
+    texts = docs.select(F.md5("text").alias("digest"), "text")
+    hits = None
     for b in range(blocks):
-        block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        held = spark.sparkContext.broadcast([(r[0], bytes(r[1])) for r in block.toLocalIterator()])
-
-        def start(held=held):
-            passages = Passages(held.value, n)
-
-            def search(texts):
-                counts, ranges, found, repeats = passages.search(texts)
-                return [counts, ranges, [sorted(x for x in ids if x is not None) for ids in found], repeats]
-
-            return search
-
-        docs = add_text_columns(docs, start, "n_words long, hit_ranges array<array<int>>, hit_items array<long>, repeats_benchmark boolean")
-        docs = docs.withColumns({
-            "_ranges": F.concat("_ranges", "hit_ranges"),
-            "_items": F.array_union("_items", "hit_items"),
-            "_repeats": F.col("_repeats") | F.col("repeats_benchmark"),
-        })
-    if blocks > 1:
-        docs = docs.withColumn("_ranges", _merged(F.array_sort("_ranges")))
-    return docs.withColumns({
-        "hit_ranges": F.col("_ranges"), "hit_items": F.col("_items"), "repeats_benchmark": F.col("_repeats"),
-    }).drop("_ranges", "_items", "_repeats")
+        found = _searched(texts, items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b), n)
+        found = found.where(F.size("hit_ranges") > 0).select("digest", "hit_ranges", "hit_items", "repeats_benchmark")
+        hits = found if hits is None else hits.unionByName(found)
+    # copies of a text and the blocks that hit it come together; equal hits are kept once
+    together = hits.groupBy("digest").agg(
+        *[F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hit_ranges", "hit_items")],
+        F.max("repeats_benchmark").alias("repeats_benchmark"),
+    ).withColumnRenamed("digest", key)
+    # the same words as those of `split_words`
+    count = F.coalesce(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")), F.lit(0)).cast("long")
+    return docs.withColumn(key, F.md5("text")).join(together, key, "left").select(
+        *[F.col(f"`{c}`") for c in docs.columns], count.alias("n_words"),
+        F.coalesce(_merged(F.col("hit_ranges")), F.array().cast("array<array<int>>")).alias("hit_ranges"),
+        F.coalesce("hit_items", F.array().cast("array<bigint>")).alias("hit_items"),
+        F.coalesce("repeats_benchmark", F.lit(False)).alias("repeats_benchmark"),
+    )
+
+
+def _searched(docs: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """``docs`` with what one block of benchmark ``items`` hits."""
+    held = docs.sparkSession.sparkContext.broadcast([(r[0], bytes(r[1])) for r in items.toLocalIterator()])
+
+    def start():
+        passages = Passages(held.value, n)
+
+        def search(texts):
+            counts, ranges, found, repeats = passages.search(texts)
+            return [counts, ranges, [sorted(x for x in ids if x is not None) for ids in found], repeats]
+
+        return search
+
+    return add_text_columns(docs, start, "n_words long, hit_ranges array<array<int>>, hit_items array<long>, repeats_benchmark boolean")
 
 
 def _merged(ranges):

@@ -1,5 +1,6 @@
 """Document operators against plain Python on small tables."""
 
+import hashlib
 import os
 import random
 from collections import defaultdict
@@ -206,3 +207,30 @@ def test_quality_scores_on_held_out_labels(spark, sf001):
     known = scored.join(spark.read.parquet(f"{sf001}/labels.parquet"), "doc_id").toPandas()
     assert ((known["predicted"] == known["quality"]).mean()) > 0.95
     assert scored.where(F.col("score").isNull()).count() == 0
+
+
+def test_benchmark_report_equals_plain_python(spark, scratch, monkeypatch):
+    draw = random.Random(21)
+    shared = [brute.sentence(2000 + i, draw.choice([3, 9, 10, 25])) for i in range(12)]
+    items = [(i, " ".join(draw.choices(shared, k=2))) for i in range(10)] + [(20, shared[0]), (21, ""), (22, None), (5, shared[1]), (None, shared[2])]
+    texts = [None, "", "-"] + [" ".join([brute.sentence(i, draw.randint(0, 30)), *draw.choices(shared, k=draw.randint(0, 5))]).upper() for i in range(60)]
+    texts += [texts[9]] * 4
+    spark.createDataFrame(brute.rows(texts), brute.SCHEMA).write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    expected = set()
+    for doc, text in enumerate(texts, 1):
+        words, hit, found = brute.words(text), set(), set()
+        for item, passage in items:
+            own = brute.words(passage)
+            size = min(10, len(own))
+            windows = {tuple(own[i : i + size]) for i in range(len(own) - size + 1)} if own else set()
+            for i in range(len(words) - size + 1):
+                if tuple(words[i : i + size]) in windows:
+                    hit |= set(range(i, i + size))
+                    found.add(item)
+        ids = ",".join(sorted(str(i) for i in found - {None}))
+        expected.add((doc, len(words), len(hit), len(found - {None}), hashlib.sha256(ids.encode()).hexdigest(), bool(hit)))
+    assert {tuple(r) for r in decontamination.benchmark_overlap(spark, scratch).collect()} == expected
+    # a benchmark that does not fit one task gives the same rows
+    monkeypatch.setattr(decontamination.find_passages, "__defaults__", (10, 300))
+    assert {tuple(r) for r in decontamination.benchmark_overlap(spark, scratch).collect()} == expected
