@@ -2,13 +2,16 @@
 
 Documents with the same n-gram set are copies and are compared once.  MinHash
 bands bring likely pairs together by hash; only band hashes are shuffled for all
-documents.  What collides forms candidate clusters, whose texts are then compared on
-their full n-gram sets, block by block.
+documents.  Texts that met in a band compare their sketches, a byte of each of their
+hashes, so that texts that only share a template part again.  Those left form
+candidate clusters, which are compared on their full n-gram sets, block by block.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from hashlib import blake2b
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -25,6 +28,7 @@ NGRAM_WORDS = 5
 SIMILARITY = 0.8
 RECALL = 0.9999  # of pairs at exactly the threshold; more similar pairs are missed far less
 BLOCK_TEXTS = 800  # of one cluster that are compared with as many others in one task
+BLOCK_SKETCHES = 2000  # of one band value, likewise
 _COLUMNS = 4096
 
 
@@ -43,8 +47,18 @@ def choose_bands(similarity: float, recall: float, noise: float = 0.4, chance: f
         rows += 1
 
 
+def least_agreeing(hashes: int, similarity: float, recall: float) -> int:
+    """How many of ``hashes`` MinHashes agree at least, with probability ``recall``, in a pair of ``similarity``."""
+    missed = 0.0
+    for agreeing in range(hashes):
+        missed += comb(hashes, agreeing) * similarity**agreeing * (1 - similarity) ** (hashes - agreeing)
+        if missed > 1 - recall:
+            return agreeing
+    return hashes
+
+
 def signatures(texts: list[bytes], n: int, bands: int, rows: int) -> list[list]:
-    """Per text: a name for its n-gram set and its band hashes.
+    """Per text: a name for its n-gram set, its band hashes and its sketch.
 
     A text without words is named by its bytes and has no bands; an empty one has no name.
     """
@@ -58,6 +72,7 @@ def signatures(texts: list[bytes], n: int, bands: int, rows: int) -> list[list]:
         if texts[t]:
             names[t] = blake2b(texts[t], digest_size=16).hexdigest()
     out: list = [[] for _ in texts]
+    sketches: list = [None] * len(texts)
     if len(begins):
         have = owner[begins].tolist()
         whole = [np.add.reduceat(mix(hashes + np.uint64(salt)), begins).tolist() for salt in (1, 2)]
@@ -66,9 +81,10 @@ def signatures(texts: list[bytes], n: int, bands: int, rows: int) -> list[list]:
         weights = powers(0xC2B2AE3D27D4EB4F, rows)[:, None]
         keys = [mix((least[b * rows : (b + 1) * rows] * weights).sum(0) + np.uint64(b)) for b in range(bands)]
         keys = np.stack(keys, axis=1).view(np.int64).tolist()
-        for t, a, b, k in zip(have, *whole, keys):
-            names[t], out[t] = f"{a:016x}{b:016x}", k
-    return [names, out]
+        bytes_of = np.ascontiguousarray(least.astype(np.uint8).T)
+        for t, a, b, k, sketch in zip(have, *whole, keys, bytes_of):
+            names[t], out[t], sketches[t] = f"{a:016x}{b:016x}", k, sketch.tobytes()
+    return [names, out, sketches]
 
 
 def mix_step(hashes: np.ndarray, factor: np.uint64) -> np.ndarray:
@@ -108,6 +124,70 @@ def linked(similar: np.ndarray) -> np.ndarray:
         root = new
 
 
+def united(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``root``, which names the first member of each row's group, after the groups of ``a`` and ``b`` are joined."""
+    while (root[a] != root[b]).any():
+        low = np.minimum(root[a], root[b])
+        new = root.copy()
+        np.minimum.at(new, root[a], low)
+        np.minimum.at(new, root[b], low)
+        while (new[new] != new).any():
+            new = new[new]
+        root = new
+    return root
+
+
+def alike(met: np.ndarray, sketches: np.ndarray, least: int) -> np.ndarray:
+    """The first member of each row's group: rows with the same ``met`` whose sketches agree in ``least`` places.
+
+    ``met`` is sorted.  Rows are compared with the next one, then with the one after it, and so on,
+    unless they are in one group already; a crowd of near copies is done after a few steps.
+    """
+    root = at = np.arange(len(met))
+    for step in range(1, len(met)):
+        at = at[: np.searchsorted(at, len(met) - step)]
+        at = at[met[at] == met[at + step]]
+        if not len(at):
+            break
+        apart = at[root[at] != root[at + step]]
+        close = apart[np.count_nonzero(sketches[apart] == sketches[apart + step], axis=1) >= least]
+        root = united(root, close, close + step)
+    return root
+
+
+def candidate_clusters(sets: DataFrame, least: int) -> DataFrame:
+    """(node, component) of the texts that met another in a band and agree with it in ``least`` places of the sketch.
+
+    ``sets`` has node, bands and sketch, one row per text.  A band value that very many texts share is
+    compared in blocks, each with every other; a task holds two blocks at a time.
+    """
+    met = sets.select("node", F.explode("bands").alias("band"))
+    shared = met.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    blocks = F.ceil(F.col("n") / BLOCK_SKETCHES)
+    placed = met.join(shared, "band").withColumns({"own": F.pmod("node", blocks), "with": F.explode(F.sequence(F.lit(0), blocks - 1))})
+    key = F.xxhash64("band", F.least("own", "with"), F.greatest("own", "with")).alias("met")
+    # texts of one key follow each other within a task
+    together = placed.select("node", key).join(sets.select("node", "sketch"), "node").repartition("met").sortWithinPartitions("met")
+
+    def edges(rows: pd.DataFrame) -> pd.DataFrame:
+        node = rows["node"].to_numpy()
+        sketches = np.frombuffer(b"".join(rows["sketch"]), dtype=np.uint8).reshape(len(rows), -1)
+        return pd.DataFrame({"node": node, "other": node[alike(rows["met"].to_numpy(), sketches, least)]}).query("node != other")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None  # the last key's texts, of which more may follow
+        for rows in batches:
+            rows = rows if held is None else pd.concat([held, rows], ignore_index=True)
+            last = int(np.searchsorted(rows["met"].to_numpy(), rows["met"].iat[-1])) if len(rows) else 0
+            held = rows.iloc[last:]
+            if last:
+                yield edges(rows.iloc[:last])
+        if held is not None and len(held):
+            yield edges(held)
+
+    return connected_components(together.mapInPandas(compare, "node long, other long"), "node", "other")
+
+
 def row_key(doc_id: Column, text: Column) -> list[Column]:
     """Names a row by id and text; a null id is a name as well."""
     return [F.coalesce(doc_id.cast("string"), F.lit("")).alias("_id"), F.coalesce(F.xxhash64(text), F.lit(0)).alias("_text")]
@@ -132,20 +212,20 @@ def similar_classes(docs: DataFrame, n: int = NGRAM_WORDS, similarity: float = S
     def start():
         return lambda texts: signatures(texts, n, bands, rows)
 
-    signed = add_text_columns(docs, start, "name string, bands array<long>").drop("text").checkpoint()
+    signed = add_text_columns(docs, start, "name string, bands array<long>, sketch binary").drop("text").checkpoint()
     # copies meet here; from now on there is one row per different set
     sets = signed.where("name is not null").groupBy("name").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min(F.struct("_id", "_text")).alias("first"),
         F.first("bands").alias("bands"),
+        F.first("sketch").alias("sketch"),
     ).withColumn("node", F.xxhash64("name")).checkpoint()
 
-    met = sets.select("node", F.explode("bands").alias("band"))
-    least = met.groupBy("band").agg(F.min("node").alias("other"), F.max("node").alias("most")).where("other < most")
-    clusters = connected_components(met.join(least.drop("most"), "band").select("node", "other"), "node", "other")
+    # the sketches lose a tenth of what the bands may lose
+    clusters = candidate_clusters(sets, least_agreeing(bands * rows, similarity, 1 - (1 - recall) / 10))
     size = clusters.groupBy("component").agg(F.count(F.lit(1)).alias("n"))
     members = (
-        sets.drop("bands").join(clusters, "node").join(size, "component")
+        sets.drop("bands", "sketch").join(clusters, "node").join(size, "component")
         .select("component", "name", "copies", "node", "first._id", "first._text", F.ceil(F.col("n") / BLOCK_TEXTS).alias("blocks"))
     )
     # every block of a cluster meets every other block once

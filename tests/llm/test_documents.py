@@ -234,3 +234,25 @@ def test_benchmark_report_equals_plain_python(spark, scratch, monkeypatch):
     # a benchmark that does not fit one task gives the same rows
     monkeypatch.setattr(decontamination.find_passages, "__defaults__", (10, 300))
     assert {tuple(r) for r in decontamination.benchmark_overlap(spark, scratch).collect()} == expected
+
+
+def test_texts_that_share_a_template_are_no_candidates(spark):
+    template = brute.sentence(1, 120)
+    texts = [f"{template} {brute.sentence(100 + i, 90)}" for i in range(400)]
+    texts += [texts[0].replace(" ", f" new{i} ", 1) for i in range(3)]  # near copies of the first
+    bands, rows = similar.choose_bands(similar.SIMILARITY, similar.RECALL)
+    names, keys, sketches = similar.signatures([t.encode() for t in texts], 5, bands, rows)
+    sets = spark.createDataFrame(list(zip(range(len(names)), keys, map(bytearray, sketches))), "node long, bands array<long>, sketch binary")
+    values = [k for found in keys for k in found]
+    assert len(values) - len(set(values)) > 400  # the bands alone bring most of them together
+    least = similar.least_agreeing(bands * rows, similar.SIMILARITY, similar.RECALL)
+    found = similar.candidate_clusters(sets, least).collect()
+    assert sorted(r["node"] for r in found) == [0, 400, 401, 402] and {r["component"] for r in found} == {0}
+
+
+def test_hot_bands_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(similar, "BLOCK_SKETCHES", 3)
+    # one band value for all; sketches in five groups
+    rows = [(i * 7, [1], bytearray([i % 5] * 20)) for i in range(40)]
+    found = similar.candidate_clusters(spark.createDataFrame(rows, "node long, bands array<long>, sketch binary"), 20)
+    assert {r["node"]: r["component"] for r in found.collect()} == {i * 7: i % 5 * 7 for i in range(40)}
