@@ -4,7 +4,10 @@ import datetime as dt
 import os
 import random
 
+from barworks.plans import streams
+from barworks.sources import quotes as source
 from barworks.streaming import sessions
+from tests.test_streams import MESSAGES
 
 
 def test_any_order_gives_the_same_bursts(spark, scratch):
@@ -29,3 +32,10 @@ def test_any_order_gives_the_same_bursts(spark, scratch):
             sessions.merge_bursts(batch, n, table)
             sessions.merge_bursts(batch, n, table)  # replayed after a stop
         assert sorted(tuple(r) for r in sessions.read_sessions(spark, table).collect()) == sorted(expected, key=lambda r: r[:2])
+
+
+def test_an_archive_in_part_files_gives_its_bursts(spark, scratch):
+    at = dt.datetime(2024, 1, 1)
+    rows = [(o, p, k, v, at, at) for o, p, k, v in MESSAGES]
+    spark.createDataFrame(rows, source.QUOTE_SCHEMA).repartition(3).write.parquet(f"{scratch}/quote_messages.parquet")
+    assert {tuple(r) for r in streams.quote_sessions(spark, scratch).collect()} == {("ABC", at, at, 4, None), ("XYZ", at, at, 2, None)}
