@@ -6,6 +6,7 @@ from contextlib import redirect_stdout
 import pytest
 
 from barworks.plans import history, prices, profiles, quality
+from tests.builders import SEVEN_BARS, write_landed
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -49,3 +50,22 @@ def test_line_is_split_once(spark, sf001):
     line_splits = [seg for seg in text.split("\n(") if "regexp_extract_all" in seg and "line_text" in seg]
     # once for the lines and once for the file headers
     assert len(line_splits) == 2, physical
+
+
+def test_lines_are_split_after_they_are_shuffled(spark, scratch):
+    write_landed(spark, scratch, {1: ("ABC", SEVEN_BARS)})
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = prices.checked(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    split, shuffled = plan.index("Generate"), plan.index("SortMergeJoin")
+    assert split < shuffled and "Generate" not in plan[shuffled:]
+
+
+def test_current_bars_carry_only_the_values_asked_for(spark, scratch):
+    write_landed(spark, scratch, {1: ("ABC", SEVEN_BARS)})
+    closes = history.current_daily_bars(spark, scratch, ["close"])
+    assert "volume" not in closes.columns and "volume_pos" not in closes._jdf.queryExecution().executedPlan().toString()
+    whole = history.current_daily_bars(spark, scratch).select(*closes.columns)
+    assert sorted(map(tuple, closes.collect())) == sorted(map(tuple, whole.collect()))
