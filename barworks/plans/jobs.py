@@ -40,7 +40,8 @@ def _require(**paths: str | None) -> None:
 
 
 def _parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    writer = df.write.mode("errorifexists")
+    # outputs that repeat the lines are large; zstd leaves a third less of them than the default codec
+    writer = df.write.mode("errorifexists").option("compression", "zstd")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
