@@ -14,6 +14,7 @@ the parse, and a lost executor costs only the tasks of the current stage.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -226,12 +227,13 @@ def run_folder_report(spark: SparkSession, input_dir: str, output_dir: str) -> D
 # -- ingest and upsert ----------------------------------------------------------------
 
 def ingest(
-    spark: SparkSession, lines: DataFrame, files: DataFrame, table_dir: str, headers: DataFrame | None = None
+    spark: SparkSession, lines: DataFrame, files: DataFrame, table_dir: str, headers: DataFrame | None = None, by_symbol: bool = True
 ) -> str | None:
     """Load the files of ``lines`` not yet loaded into the bar table at ``table_dir``.
 
     Bars go to ``bars`` partitioned by symbol and year, quarantined lines to
-    ``quarantine``; both carry the load id.  The load is committed last, with
+    ``quarantine``; both carry the load id.  A table whose loads are only merged into another
+    one needs no file for each symbol and year: without ``by_symbol``, bars go to ``loads``, a partition for each load.  The load is committed last, with
     the ids of the files it covered, so files already committed are skipped
     and a stopped load is redone on the next run.  With no new file nothing is
     written.  ``headers`` (one row per
@@ -247,9 +249,12 @@ def ingest(
     # split and checked once; a partition lost with its executor is computed again
     judged = judged_bars(lines, headers).persist(StorageLevel.DISK_ONLY)
     try:
-        (loaded(judged, files).withColumn("year", calendar_year(F.col("trade_date"))).withColumn("load_id", F.lit(load_id))
-         .hint("rebalance", "symbol", "year")
-         .write.mode("append").partitionBy("symbol", "year").parquet(f"{table_dir}/bars"))
+        bars = loaded(judged, files).withColumn("load_id", F.lit(load_id))
+        if by_symbol:
+            (bars.withColumn("year", calendar_year(F.col("trade_date"))).hint("rebalance", "symbol", "year")
+             .write.mode("append").partitionBy("symbol", "year").parquet(f"{table_dir}/bars"))
+        else:
+            bars.write.mode("append").partitionBy("load_id").parquet(f"{table_dir}/loads")
         (quarantined(judged).withColumn("load_id", F.lit(load_id))
          .write.mode("append").parquet(f"{table_dir}/quarantine"))
         committed.commit(spark, table_dir, load_id, judged.select("file_id").distinct())
@@ -260,9 +265,11 @@ def ingest(
 
 def committed_bars(spark: SparkSession, table_dir: str, load_id: str | None = None) -> DataFrame:
     """The committed rows of the bar table at ``table_dir`` (of one load if given)."""
-    rows = committed.committed_rows(spark, table_dir, "bars")
-    if rows is None:
+    layouts = [committed.committed_rows(spark, table_dir, name) for name in ("bars", "loads")]
+    parts = [rows.select("load_id", *INGEST_COLUMNS) for rows in layouts if rows is not None]
+    if not parts:
         raise FileNotFoundError(f"no committed bars under {table_dir}")
+    rows = reduce(DataFrame.unionByName, parts)
     if load_id is not None:
         rows = rows.filter(F.col("load_id") == load_id)
     return rows.select(*INGEST_COLUMNS)
@@ -364,7 +371,7 @@ def ingest_batches(
             in_batch = in_batch & (F.col("landed_at") < F.lit(end))
         batch_files = files.filter(in_batch)
         batch_lines = lines.join(batch_files.select("file_id"), "file_id", "left_semi")
-        ingest(spark, batch_lines, batch_files, ingest_dir, headers)
+        ingest(spark, batch_lines, batch_files, ingest_dir, headers, by_symbol=False)
         yield
 
 

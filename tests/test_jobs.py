@@ -98,6 +98,19 @@ def test_upsert_in_batches_equals_one_load(spark, landed, scratch):
     assert rows[("XYZ", "2015-01-05")]["close"] == 1.75  # same landing time: the larger line id wins
 
 
+def test_loads_to_be_merged_take_no_file_for_each_symbol_and_year(spark, landed, scratch):
+    lines, files = prices.lines(spark, landed), tables.price_files(spark, landed)
+    root, table = os.path.join(scratch, "current"), os.path.join(scratch, "both")
+    jobs.upsert_batches(spark, lines, files, root, 3)
+    assert not [name for _, names, _ in os.walk(f"{root}/ingest") for name in names if name.startswith("symbol=")]
+    # loads of both layouts make one table
+    jobs.ingest(spark, lines.filter(F.col("file_id") <= 2), files, table)
+    load_id = jobs.ingest(spark, lines, files, table, by_symbol=False)
+    expected = jobs.loaded(jobs.judged_bars(lines), files)
+    assert spark_rows(jobs.committed_bars(spark, table)) == spark_rows(expected)
+    assert spark_rows(jobs.committed_bars(spark, table, load_id)) == spark_rows(expected.filter(F.col("file_id") > 2))
+
+
 def test_an_uncommitted_version_is_not_read(spark, landed, scratch):
     lines, files = prices.lines(spark, landed), tables.price_files(spark, landed)
     root = os.path.join(scratch, "current")
