@@ -70,7 +70,10 @@ def load_files(
         new = new.join(done.select("path"), "path", "left_anti")
     # a stop may have set a file aside twice
     new = new.groupBy("path").agg(F.first("content").alias("content"), F.max("waited").alias("waited"))
-    batch = with_landing_rows(new, files, line_ids).persist(StorageLevel.DISK_ONLY)
+    new = new.persist(StorageLevel.DISK_ONLY)  # opens each file once
+    batch = with_landing_rows(new, files, line_ids)
+    # a ready file goes on as its lines
+    batch = batch.withColumn("content", F.when(~F.col("ready"), F.col("content"))).persist(StorageLevel.DISK_ONLY)
     late = batch.filter(~F.col("ready") & ~F.col("waited")).select("path", "content")
     ready = batch.filter("ready")
     lines = ready.select("file_id", "symbol", "ids", F.posexplode("lines").alias("line_no", "line_text")).select(
@@ -88,6 +91,7 @@ def load_files(
     finally:
         judged.unpersist()
         batch.unpersist()
+        new.unpersist()
 
 
 def start_landed_files(

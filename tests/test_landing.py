@@ -92,6 +92,22 @@ def test_file_waits_for_its_rows_and_a_restart_repeats_nothing(spark, scratch):
     at.assert_whole()
 
 
+def test_a_landed_file_is_opened_once(spark, scratch):
+    at, opened = Landing(spark, scratch), spark.sparkContext.accumulator(0)
+    at.known = at.numbered = set(FILES)
+
+    def read(content):
+        opened.add(1)
+        return content
+
+    arrived = spark.createDataFrame([(f"feed/{i}.csv", "".join(line + "\n" for line in FILES[i][1])) for i in FILES], "path string, content string")
+    arrived = arrived.select("path", F.udf(read, "string").asNondeterministic()("content").alias("content"))
+    line_ids = at.lines().select("file_id", "line_no", "line_id")
+    landing.load_files(spark, arrived, at.manifest(), line_ids, f"{scratch}/out")
+    at.assert_whole()
+    assert opened.value == len(FILES)
+
+
 @pytest.fixture
 def both(spark, scratch):
     """The same files as a folder and as tables."""
