@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.functions.numbers import decimal_parts, exact_mean, is_finite, is_number, is_wide, mean_of_sums
+from barworks.operators.load import BAR_VALUES
 
 PRICES = ["high", "low", "close"]
+PRICES_TYPE = "struct<high: double, low: double, close: double>"
 KEYS = ["symbol", "year"]
 INF = float("inf")
 # how many closes there are of each kind, and the sums of the plain ones
@@ -21,21 +23,27 @@ SUMS = ["first_sum", "rest_sum"]
 STATS = [*COUNTS, *SUMS, "avg_close", "widest"]
 
 
-def bar_changes(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """What merging ``batch`` changes: symbol, trade_date, before (null for a new date) and after.
+def merge_with_changes(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
+    """Merge loaded rows as `merge_bars` does, and keep what they change.
 
-    ``current`` is the table before the merge and ``batch`` one bar per symbol and
-    date; the later landed one of both stays.  Bars that stay, or come again with the same prices, are no change.
+    ``changed`` marks the bars that are new or have other prices than in ``current``, and ``before``
+    holds their earlier prices (null for a new date).  Bars that stay, or come again with the same prices, are no change.
     """
-    order, values = F.struct("landed_at", "line_id"), F.struct(*PRICES)
-    keys = ["symbol", "trade_date"]
-    new = batch.select(*keys, values.alias("after"), order.alias("new_order"))
-    if current is None:
-        return new.select(*keys, F.lit(None).cast(new.schema["after"].dataType).alias("before"), "after")
-    old = current.select(*keys, values.alias("before"), order.alias("old_order"))
-    both = new.join(old, keys, "left")
-    wins = F.col("old_order").isNull() | (F.col("new_order") > F.col("old_order"))
-    return both.filter(wins & ~F.col("before").eqNullSafe(F.col("after"))).select(*keys, "before", "after")
+    keys, prices = ["symbol", "trade_date"], F.struct(*PRICES)
+    rows = incoming.select(*keys, *BAR_VALUES, F.lit(1).cast("bigint").alias("n_versions"), F.lit(None).cast(PRICES_TYPE).alias("before"))
+    if current is not None:
+        rows = current.select(*keys, *BAR_VALUES, "n_versions", prices.alias("before")).unionByName(rows)
+    merged = rows.groupBy(*keys).agg(
+        F.max_by(F.struct(*BAR_VALUES), F.struct("landed_at", "line_id")).alias("_bar"),
+        F.sum("n_versions").alias("n_versions"), F.max("before").alias("before"),  # at most one row has it
+    ).select(*keys, "_bar.*", "n_versions", "before", F.year("trade_date").alias("year"))
+    changed = ~F.col("before").eqNullSafe(prices)
+    return merged.withColumn("changed", changed).withColumn("before", F.when(F.col("changed"), F.col("before")))
+
+
+def bar_changes(merged: DataFrame) -> DataFrame:
+    """What a merge changed: symbol, trade_date, the prices before (null for a new date) and after."""
+    return merged.filter("changed").select("symbol", "trade_date", "before", F.struct(*PRICES).alias("after"))
 
 
 def _widest(swing: Column, trade_date: Column) -> Column:

@@ -1,7 +1,8 @@
 """Yearly figures that follow the current bars load by load.
 
-Each load of files passes three tables, in this order: the change log gets what the load
-changes, the current bars are merged, and the yearly figures take the changes over.  Every
+Each load of files passes three tables, in this order: it is merged into the current bars, the
+change log gets what the merge changed, and the yearly figures take the changes over.  The merge
+notes the changes in the version that it writes, so bars are read and compared once per load.  Every
 table records the load together with its rows, so a run that stopped anywhere
 is continued without applying a load twice or leaving one out.
 """
@@ -11,12 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.operators.changes import KEYS, STATS, bar_changes, follow_changes, readable, yearly_stats
-from barworks.operators.load import merge_bars
+from barworks.operators.changes import KEYS, PRICES_TYPE, STATS, bar_changes, follow_changes, merge_with_changes, readable, yearly_stats
 from barworks.plans import jobs, prices
 from barworks.session import new_folder
 from barworks.sources import committed, tables
 
+# what the change log takes from merged bars
+MERGED = f"symbol string, trade_date date, high double, low double, close double, changed boolean, before {PRICES_TYPE}"
 WHOLE_EVERY = 16  # updates, after which all figures are written, so that readers open no older ones
 
 
@@ -28,14 +30,10 @@ def _append(spark: SparkSession, rows: DataFrame, table_dir: str, load_id: str,
     committed.commit(spark, table_dir, attempt, about)
 
 
-def log_changes(spark: SparkSession, ingest_dir: str, bars_dir: str, log_dir: str, load_id: str) -> None:
-    """Write what merging load ``load_id`` into the current bars will change."""
-    batch = merge_bars(None, jobs.committed_bars(spark, ingest_dir, load_id))
-    current = committed.current_partitions(spark, bars_dir, "year")
-    if current is not None:
-        touched = [r[0] for r in batch.select("year").distinct().collect()]
-        current = current.filter(F.col("year").isin(touched))
-    _append(spark, bar_changes(current, batch), log_dir, load_id)
+def log_changes(spark: SparkSession, bars_dir: str, log_dir: str, load_id: str) -> None:
+    """Write what merging load ``load_id`` into the current bars has changed."""
+    merged = committed.version_of(spark, bars_dir, load_id, MERGED)
+    _append(spark, bar_changes(merged), log_dir, load_id)
 
 
 def logged_changes(spark: SparkSession, log_dir: str, load_id: str) -> DataFrame:
@@ -77,14 +75,14 @@ def update_stats(spark: SparkSession, changes: DataFrame, bars_dir: str, stats_d
 
 
 def follow_loads(spark: SparkSession, root: str) -> None:
-    """Take every load under ``root``/ingest through the change log, the current bars and the figures."""
+    """Take every load under ``root``/ingest through the current bars, the change log and the figures."""
     ingest_dir, log_dir, bars_dir, stats_dir = (f"{root}/{name}" for name in ("ingest", "changes", "current", "stats"))
     unlogged, unmerged = (set(jobs.waiting_loads(spark, ingest_dir, table)) for table in (log_dir, bars_dir))
     for load_id in jobs.waiting_loads(spark, ingest_dir, stats_dir):
-        if load_id in unlogged:
-            log_changes(spark, ingest_dir, bars_dir, log_dir, load_id)
         if load_id in unmerged:
-            jobs.upsert(spark, jobs.committed_bars(spark, ingest_dir, load_id), bars_dir, load_id)
+            jobs.upsert(spark, jobs.committed_bars(spark, ingest_dir, load_id), bars_dir, load_id, merge_with_changes)
+        if load_id in unlogged:
+            log_changes(spark, bars_dir, log_dir, load_id)
         update_stats(spark, logged_changes(spark, log_dir, load_id), bars_dir, stats_dir, load_id)
 
 

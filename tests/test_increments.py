@@ -6,6 +6,7 @@ import random
 import pytest
 
 from barworks.operators import changes
+from barworks.operators.load import INGEST_COLUMNS
 from barworks.plans import history, increments, prices
 from barworks.sources import committed, tables
 from tests.builders import write_landed
@@ -73,3 +74,18 @@ def test_a_stopped_run_is_continued(spark, landed, scratch, monkeypatch, step):
     assert run(spark, landed, scratch, 2) == full_build(spark, landed)
     log = committed.commits(spark, f"{scratch}/stats")
     assert log.count() == log.select("source_load").distinct().count()
+
+
+def test_a_merge_notes_what_it_changes(spark):
+    """Made-up bars: one stays, one is revised, one comes again with the same prices and one is new."""
+    def bars(*rows):
+        values = [(line, 1, "ABC", dt.date(2014, 3, day), 1.0, 3.0, 1.0, close, None, "9", dt.datetime(2024, line, 1)) for line, day, close in rows]
+        types = "bigint, bigint, string, date, double, double, double, double, double, string, timestamp".split(", ")
+        return spark.createDataFrame(values, ", ".join(f"{c} {t}" for c, t in zip(INGEST_COLUMNS, types)))
+
+    first = changes.merge_with_changes(None, bars((1, 1, 1.5), (1, 2, 2.0), (1, 3, float("nan"))))
+    merged = changes.merge_with_changes(first, bars((2, 2, 2.5), (2, 3, float("nan")), (2, 4, 1.0)))
+    found = changes.bar_changes(merged).selectExpr("day(trade_date)", "before.close", "after.close").collect()
+    assert sorted(map(tuple, found)) == [(2, 2.0, 2.5), (4, None, 1.0)]
+    assert changes.bar_changes(first).filter("before is null").count() == 3
+    assert {(r.trade_date.day, r.n_versions) for r in merged.collect()} == {(1, 1), (2, 2), (3, 2), (4, 1)}
