@@ -1,6 +1,7 @@
 """End-to-end jobs: outputs, strict settings, restarts and batch equivalence."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -165,6 +166,29 @@ def test_a_numeric_symbol_stays_text(spark, scratch):
     assert [r["symbol"] for r in jobs.upsert_daily_bars(spark, folder).collect()] == ["0700"]
 
 
+def test_numeric_symbols_beside_words_stay_text(spark, scratch):
+    folder, bar = os.path.join(scratch, "landed"), ["Date,Open,High,Low,Close,Volume", "2015-01-05,1,2,1,1.5,9"]
+    symbols = ["0700", "1.10", "2015-01-05", "ABC", None]
+    write_landed(spark, folder, {i: (symbol, bar) for i, symbol in enumerate(symbols)})
+    assert {r["symbol"] for r in jobs.ingest_price_files(spark, folder).collect()} == set(symbols)
+
+
+def test_one_task_writes_all_years_of_a_symbol(spark, scratch):
+    folder, table = os.path.join(scratch, "landed"), os.path.join(scratch, "bars")
+    header = "Date,Open,High,Low,Close,Volume"
+    write_landed(spark, folder, {1: ("ABC", [header, *[f"{year}-01-05,1,2,1,1.5,9" for year in range(2000, 2020)]])})
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # so few rows would all meet in one task
+    try:
+        jobs.ingest(spark, prices.lines(spark, folder), tables.price_files(spark, folder), table)
+    finally:
+        spark.conf.set(coalesce, before)
+    written = glob.glob(f"{table}/bars/symbol=ABC/year=*/part-*.parquet")
+    assert len(written) == 20
+    assert len({os.path.basename(path)[:len("part-00000")] for path in written}) == 1
+
+
 def test_strict_values_ignore_columns_that_a_file_does_not_have(spark, scratch):
     folder = os.path.join(scratch, "landed")
     write_landed(spark, folder, {1: ("ABC", ["date,close", "2015-01-05,1.5"])}, {1: dt.datetime(2024, 1, 5)})
